@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterstar.plans import cleaning, warehouse_reports
+from shelterstar.plans import cleaning, event_reports, quality, warehouse_reports
 from shelterstar.sources.tables import outcome_records
 
 # Reporting date used when a report is run without one, so results are reproducible.
@@ -111,3 +111,152 @@ def repeated_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted, typed export rows (lazy; ``run_clean_outcomes`` also writes and quarantines)."""
     return _clean(spark, base_dir)
+
+
+# -- event reports ---------------------------------------------------------------
+
+
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.outcome_events(outcome_records(spark, base_dir))
+
+
+def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.validate_outcomes(outcome_records(spark, base_dir))
+
+
+def adoption_rate_by_age_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adoption rate per animal type and age band at outcome."""
+    return event_reports.adoption_rate_by_age_group(_events(spark, base_dir))
+
+
+def age_at_outcome_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact age quantiles per animal and outcome type."""
+    return event_reports.age_at_outcome_by_type(_events(spark, base_dir))
+
+
+def birth_cohort_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcomes per birth-year cohort and animal type."""
+    return event_reports.birth_cohort_outcomes(_events(spark, base_dir))
+
+
+def breed_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome mix per primary breed."""
+    return event_reports.breed_outcome_rates(_events(spark, base_dir))
+
+
+def color_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per primary coat colour and animal type."""
+    return event_reports.color_breakdown(_events(spark, base_dir))
+
+
+def euthanasia_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly euthanasia rate with a trailing twelve-month rate."""
+    return event_reports.euthanasia_rate_trend(_events(spark, base_dir))
+
+
+def intact_at_outcome_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of outcomes of still-intact animals per type and year."""
+    return event_reports.intact_at_outcome_rate(_events(spark, base_dir))
+
+
+def sex_outcome_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproductive status and gender against outcome type."""
+    return event_reports.sex_outcome_crosstab(_events(spark, base_dir))
+
+
+def outcomes_per_animal_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many animals have one, two, three or more events."""
+    return event_reports.outcomes_per_animal_histogram(_events(spark, base_dir))
+
+
+def conflicting_animal_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Animal ids whose rows disagree on type, birth date or breed."""
+    return event_reports.conflicting_animal_attributes(_clean(spark, base_dir))
+
+
+def animal_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current record per animal."""
+    return event_reports.animal_master(_events(spark, base_dir))
+
+
+def latest_outcome_per_animal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each animal's latest outcome time and types."""
+    return event_reports.latest_outcome_per_animal(_events(spark, base_dir))
+
+
+def outcome_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered outcome types of animals with two or more events."""
+    return event_reports.outcome_sequences(_events(spark, base_dir))
+
+
+def time_between_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transitions between consecutive outcomes and their gaps."""
+    return event_reports.time_between_outcomes(_events(spark, base_dir))
+
+
+def return_after_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of adoptions followed by another outcome within 180 days."""
+    return event_reports.return_after_adoption(_events(spark, base_dir))
+
+
+def name_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most common names per animal type."""
+    return event_reports.name_popularity(_validated(spark, base_dir))
+
+
+def birth_after_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose birth date falls after the outcome date."""
+    return event_reports.birth_after_outcome(_clean(spark, base_dir))
+
+
+def age_text_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age text checked against the birth and outcome dates."""
+    return event_reports.age_text_consistency(_validated(spark, base_dir))
+
+
+def monthyear_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-year text checked against the outcome time."""
+    return event_reports.monthyear_mismatch(_clean(spark, base_dir))
+
+
+def approx_distinct_animals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct animals per type and year."""
+    return event_reports.approx_distinct_animals(_clean(spark, base_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate age quantiles per animal type."""
+    return event_reports.approx_age_quantiles(_events(spark, base_dir))
+
+
+def approx_top_breeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breeds holding at least one percent of rows."""
+    return event_reports.approx_top_breeds(outcome_records(spark, base_dir))
+
+
+# -- data quality of the raw exports ------------------------------------------------------
+
+
+def missing_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls and missing-value tokens per raw column."""
+    return quality.missing_value_profile(outcome_records(spark, base_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines that occur more than once."""
+    return quality.exact_duplicate_rows(outcome_records(spark, base_dir))
+
+
+def rejected_rows_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows per reason."""
+    return quality.rejected_rows_by_reason(outcome_records(spark, base_dir))
+
+
+def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows sitting in a file later than their outcome month."""
+    return quality.late_rows(outcome_records(spark, base_dir))
+
+
+def export_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load-monitoring summary per export file."""
+    return quality.export_file_summary(outcome_records(spark, base_dir))

@@ -4,9 +4,12 @@ from shelterstar.functions.measures import (
     age_band,
     as_of_column,
     calendar_age_key,
+    days_between,
     life_stage,
     percent_of,
     ratio,
+    strip_text,
+    wallclock_micros,
 )
 from shelterstar.functions.missing import MISSING_TOKENS, is_missing, is_token, null_if_missing
 from shelterstar.functions.parsing import (
@@ -25,6 +28,7 @@ __all__ = [
     "age_band",
     "as_of_column",
     "calendar_age_key",
+    "days_between",
     "is_missing",
     "is_token",
     "life_stage",
@@ -39,4 +43,6 @@ __all__ = [
     "percent_of",
     "ratio",
     "split_pieces",
+    "strip_text",
+    "wallclock_micros",
 ]

@@ -68,3 +68,21 @@ def percent_of(part: Column, whole: Column) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null when the whole is zero or null."""
     return F.when(whole != 0, part.cast("double") / whole.cast("double"))
+
+
+def wallclock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, independent of any time zone."""
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + clock + seconds
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Whole calendar days from ``start`` to ``end`` (dates or wall-clock timestamps)."""
+    return F.datediff(F.to_date(end), F.to_date(start))
+
+
+def strip_text(text: Column) -> Column:
+    """Text without surrounding white space (any Unicode white space)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")

@@ -90,12 +90,13 @@ def _typed(raw: DataFrame) -> dict[str, Column]:
         "reprod": F.get(sex, 0),
         "gender": F.get(sex, 1),
         "has_name": text["name"].isNotNull(),
+        "age_upon_outcome": text["age_upon_outcome"],
         "reasons": reasons,
     }
 
 
 def validate_outcomes(raw: DataFrame) -> DataFrame:
-    """Typed columns, ``has_name`` and ``reasons`` (empty when accepted) for every raw row.
+    """Typed columns, ``has_name``, the age text and ``reasons`` (empty when accepted) per raw row.
 
     Keeps ``source_file`` when the input has it. No row is dropped here.
     """
