@@ -11,9 +11,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelterstar.plans import cleaning, event_reports, quality, warehouse_reports
-from shelterstar.sources.tables import outcome_records
+from shelterstar.plans import api_pages as api
+from shelterstar.plans import cleaning, event_reports, quality, snapshots, star_b, warehouse_reports
+from shelterstar.plans.publish import read_current
+from shelterstar.sources.tables import api_pages, outcome_records, outcome_snapshots
+from shelterstar.workspace import run_dir
 
 # Reporting date used when a report is run without one, so results are reproducible.
 DEFAULT_AS_OF = date(2026, 12, 31)
@@ -260,3 +264,78 @@ def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load-monitoring summary per export file."""
     return quality.export_file_summary(outcome_records(spark, base_dir))
+
+
+# -- daily snapshots and star B -----------------------------------------------------
+
+# Snapshot day and page used when these reports run without parameters.
+DEFAULT_SNAPSHOT_DATE = date(2026, 12, 4)
+DEFAULT_RUN_DATE = date(2026, 12, 6)
+
+
+def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records added, removed, changed or ambiguous between consecutive snapshots."""
+    return snapshots.snapshot_diff(outcome_snapshots(spark, base_dir))
+
+
+def field_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields change between consecutive snapshots."""
+    return snapshots.field_change_counts(outcome_snapshots(spark, base_dir))
+
+
+def record_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records first appearing after the first snapshot, with their lateness."""
+    return snapshots.record_first_seen(outcome_snapshots(spark, base_dir))
+
+
+def snapshot_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated lines per landed snapshot."""
+    return snapshots.snapshot_duplicate_lines(outcome_snapshots(spark, base_dir))
+
+
+def animal_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 history of records across snapshots."""
+    return snapshots.animal_history_scd2(outcome_snapshots(spark, base_dir))
+
+
+def ordered_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Second page (offset 1000, limit 1000) of feed-000's snapshot of 2026-12-04."""
+    return snapshots.ordered_page(outcome_snapshots(spark, base_dir), "feed-000", DEFAULT_SNAPSHOT_DATE, 1000, 1000)
+
+
+def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and publish star B for 2026-12-04; return its resolved fact rows."""
+    root = run_dir(spark, "snapshot_refresh")
+    rows = outcome_snapshots(spark, base_dir).where(F.col("snapshot_date") == F.lit(DEFAULT_SNAPSHOT_DATE))
+    star_b.refresh_star_b(spark, rows, root)
+    tables = {t: read_current(spark, root, t) for t in star_b.STAR_B_TABLES}
+    return star_b.resolved_facts(tables)
+
+
+def snapshot_monthly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star B facts of 2026-12-04 per recorded year, month and outcome type."""
+    rows = outcome_snapshots(spark, base_dir).where(F.col("snapshot_date") == F.lit(DEFAULT_SNAPSHOT_DATE))
+    tables = star_b.build_star_b(star_b.validate_snapshot_rows(rows))
+    return (
+        star_b.resolved_facts(tables)
+        .groupBy("year_recorded", "month_recorded", "outcome_type")
+        .agg(F.count(F.lit(1)).alias("facts"))
+    )
+
+
+def snapshot_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract every landed day's API pages into a dated CSV snapshot; return the snapshot rows."""
+    pages = api_pages(spark, base_dir)
+    root = run_dir(spark, "snapshot_extract")
+    api.extract_snapshot(spark, pages, f"{root}/snapshots", f"{root}/quarantine")
+    return api.snapshot_extract(pages)
+
+
+def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health of each feed's daily API scan."""
+    return api.feed_fetch_health(api_pages(spark, base_dir))
+
+
+def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records served twice across a page boundary."""
+    return api.page_edge_repeats(api_pages(spark, base_dir))
