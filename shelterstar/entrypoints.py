@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterstar.plans import api_pages as api
-from shelterstar.plans import cleaning, event_reports, quality, snapshots, star_b, warehouse_reports
+from shelterstar.plans import (
+    cleaning,
+    event_reports,
+    quality,
+    snapshots,
+    star_b,
+    warehouse_jobs,
+    warehouse_reports,
+)
 from shelterstar.plans.publish import read_current
 from shelterstar.sources.tables import api_pages, outcome_records, outcome_snapshots
 from shelterstar.workspace import run_dir
@@ -339,3 +347,28 @@ def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records served twice across a page boundary."""
     return api.page_edge_repeats(api_pages(spark, base_dir))
+
+
+# -- loading star A ----------------------------------------------------------------------------
+
+
+def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all exports into an empty star A in a fresh folder; rows written per table."""
+    root = run_dir(spark, "warehouse_load")
+    return warehouse_jobs.warehouse_load(spark, _clean(spark, base_dir), root)
+
+
+def star_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load star A into a fresh folder and run its nine integrity checks."""
+    root = run_dir(spark, "star_integrity_checks")
+    warehouse_jobs.load_star_a(spark, _clean(spark, base_dir), root)
+    return warehouse_jobs.star_integrity_checks(spark, root)
+
+
+def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append all exports to a new star A file by file, then rerun (a no-op); the load ledger."""
+    root = run_dir(spark, "warehouse_incremental_load")
+    raw = outcome_records(spark, base_dir)
+    warehouse_jobs.incremental_load(spark, raw, root)
+    warehouse_jobs.incremental_load(spark, raw, root)
+    return warehouse_jobs.read_ledger(spark, root).drop("batch")

@@ -9,7 +9,7 @@ day or time yields null, which callers turn into a rejection reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted spellings of an outcome time in the monthly exports.
@@ -160,3 +160,106 @@ def month_number(text: Column) -> Column:
     for key, number in _MONTH_LOOKUP.items():
         entries += [F.lit(key), F.lit(number)]
     return F.try_element_at(F.create_map(*entries), F.lower(text))
+
+
+# -- staged parsing over a DataFrame ----------------------------------------------------------
+#
+# The column expressions above repeat their sub-expressions (the split pieces
+# feed the date and time checks several times), and Spark does not share
+# sub-expressions across the branches of a CASE. The functions below do the
+# same parsing as a few consecutive projections: one split and one shape test,
+# then the integer pieces, then the checks, so every piece is computed once
+# per row.
+
+
+def _ts_parts(df: DataFrame, text: Column, prefix: str) -> DataFrame:
+    form = (
+        F.when(text.rlike(US_12H), 1)
+        .when(text.rlike(US_24H), 2)
+        .when(text.rlike(ISO_DATETIME_MS), 3)
+        .when(text.rlike(ISO_DATETIME), 4)
+    )
+    return df.withColumn(f"{prefix}form", form).withColumn(
+        f"{prefix}p", F.when(F.col(f"{prefix}form").isNotNull(), F.split(text, "[-/ :T]"))
+    )
+
+
+def _ts_pieces(df: DataFrame, prefix: str) -> DataFrame:
+    form, p = F.col(f"{prefix}form"), F.col(f"{prefix}p")
+    us = form.isin(1, 2)
+    sec_text = F.when(form == 1, F.get(p, 5)).when(form == 2, F.lit("0")).otherwise(F.get(p, 5))
+    return df.select(
+        "*",
+        F.when(us, F.get(p, 2)).otherwise(F.get(p, 0)).try_cast("int").alias(f"{prefix}y"),
+        F.when(us, F.get(p, 0)).otherwise(F.get(p, 1)).try_cast("int").alias(f"{prefix}m"),
+        F.when(us, F.get(p, 1)).otherwise(F.get(p, 2)).try_cast("int").alias(f"{prefix}d"),
+        F.get(p, 3).try_cast("int").alias(f"{prefix}h"),
+        F.get(p, 4).try_cast("int").alias(f"{prefix}mi"),
+        F.substring(sec_text, 1, 2).try_cast("int").alias(f"{prefix}s"),
+        F.when(form >= 3, F.regexp_extract(F.element_at(p, -1), r"^\d{2}(\.\d+)?$", 0))
+        .otherwise(sec_text)
+        .try_cast("decimal(8,6)")
+        .alias(f"{prefix}secs"),
+        (F.get(p, 6) == "PM").alias(f"{prefix}pm"),
+    )
+
+
+def with_timestamp(df: DataFrame, text: Column, out: str, forms: str = "export") -> DataFrame:
+    """Add ``out``: the wall-clock time in ``text``, or null when it is not a real time.
+
+    ``forms="export"`` accepts ``M/d/yyyy h:mm:ss a``, ``M/d/yyyy H:mm`` and
+    ``yyyy-MM-ddTHH:mm:ss[.SSS]``; ``forms="iso"`` accepts
+    ``yyyy-MM-ddTHH:mm:ss[.fraction]`` only. Same results as
+    ``parse_export_timestamp`` and ``parse_iso_timestamp``.
+    """
+    pre = f"_{out}_"
+    staged = _ts_pieces(_ts_parts(df, text, pre), pre)
+    form = F.col(f"{pre}form")
+    allowed = form.isin(1, 2, 3) if forms == "export" else form.isin(3, 4)
+    y, m, d = F.col(f"{pre}y"), F.col(f"{pre}m"), F.col(f"{pre}d")
+    h12, mi, s = F.col(f"{pre}h"), F.col(f"{pre}mi"), F.col(f"{pre}s")
+    hour = F.when(form == 1, F.when(F.col(f"{pre}pm"), h12 % 12 + 12).otherwise(h12 % 12)).otherwise(h12)
+    hour_ok = F.when(form == 1, h12.between(1, 12)).otherwise(F.lit(True))
+    ok = allowed & _valid_date(y, m, d) & hour_ok & _valid_time(hour, mi, s)
+    value = F.when(ok, F.make_timestamp_ntz(y, m, d, hour, mi, F.col(f"{pre}secs")))
+    temps = [c for c in staged.columns if c.startswith(pre)]
+    return staged.withColumn(out, value).drop(*temps)
+
+
+def _date_parts(df: DataFrame, text: Column, prefix: str, forms: str) -> DataFrame:
+    if forms == "export":
+        form = F.when(text.rlike(US_DATE), 1).when(text.rlike(ISO_DATE_MIDNIGHT), 2)
+    else:
+        form = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), 2).when(text.rlike(ISO_DATETIME), 3)
+    return df.withColumn(f"{prefix}form", form).withColumn(
+        f"{prefix}p", F.when(F.col(f"{prefix}form").isNotNull(), F.split(text, "[-/ :T]"))
+    )
+
+
+def with_date(df: DataFrame, text: Column, out: str, forms: str = "export") -> DataFrame:
+    """Add ``out``: the calendar date in ``text``, or null when it is not a real date.
+
+    ``forms="export"`` accepts ``M/d/yyyy`` and an ISO date optionally at
+    midnight; ``forms="iso"`` accepts an ISO date or a valid ISO date-time
+    (its date is taken). Same results as ``parse_export_date`` and
+    ``parse_iso_date``.
+    """
+    pre = f"_{out}_"
+    staged = _date_parts(df, text, pre, forms)
+    form, p = F.col(f"{pre}form"), F.col(f"{pre}p")
+    staged = staged.select(
+        "*",
+        F.when(form == 1, F.get(p, 2)).otherwise(F.get(p, 0)).try_cast("int").alias(f"{pre}y"),
+        F.when(form == 1, F.get(p, 0)).otherwise(F.get(p, 1)).try_cast("int").alias(f"{pre}m"),
+        F.when(form == 1, F.get(p, 1)).otherwise(F.get(p, 2)).try_cast("int").alias(f"{pre}d"),
+        F.get(p, 3).try_cast("int").alias(f"{pre}h"),
+        F.get(p, 4).try_cast("int").alias(f"{pre}mi"),
+        F.substring(F.get(p, 5), 1, 2).try_cast("int").alias(f"{pre}s"),
+    )
+    y, m, d = F.col(f"{pre}y"), F.col(f"{pre}m"), F.col(f"{pre}d")
+    time_ok = F.when(form == 3, _valid_time(F.col(f"{pre}h"), F.col(f"{pre}mi"), F.col(f"{pre}s"))).otherwise(
+        F.lit(True)
+    )
+    value = F.when(form.isNotNull() & _valid_date(y, m, d) & time_ok, F.make_date(y, m, d))
+    temps = [c for c in staged.columns if c.startswith(pre)]
+    return staged.withColumn(out, value).drop(*temps)

@@ -15,13 +15,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelterstar.functions import (
-    null_if_missing,
-    parse_export_date,
-    parse_export_timestamp,
-    parse_int,
-    split_pieces,
-)
+from shelterstar.functions import null_if_missing, parse_int, split_pieces
+from shelterstar.functions.parsing import with_date, with_timestamp
 from shelterstar.functions.missing import MISSING_TOKENS
 from shelterstar.sources.tables import EXPORT_COLUMNS
 
@@ -58,40 +53,67 @@ def require_columns(df: DataFrame, columns) -> None:
         raise ValueError(f"input lacks required columns: {', '.join(missing)}")
 
 
-def _typed(raw: DataFrame) -> dict[str, Column]:
+def keep_parsing_below_filters() -> Column:
+    """A null array element that marks the reasons column as non-deterministic.
+
+    Filters on the reasons (accepted or rejected rows) would otherwise be
+    pushed below the parsing projections, copying every parsing expression
+    into the filter: the work is done twice and the generated code can exceed
+    the JVM's method size limit. Catalyst does not push a filter through a
+    projection with a non-deterministic column, so the filter stays above the
+    parsing. ``spark_partition_id()`` is never negative, so this adds nothing.
+    """
+    return F.when(F.spark_partition_id() < 0, F.lit("never"))
+
+
+def _typed_frame(raw: DataFrame) -> DataFrame:
+    """The raw rows as landed plus typed ``_t_*`` columns and ``reasons``.
+
+    Parsing runs as a few consecutive projections (see ``with_timestamp``), so
+    each piece of a date is computed once per row.
+    """
     text = {c: null_if_missing(F.col(c)) for c in EXPORT_COLUMNS}
-    my = split_pieces(text["monthyear"])
-    sex = split_pieces(text["sex_upon_outcome"])
-    ts = parse_export_timestamp(text["datetime"])
-    dob = parse_export_date(text["date_of_birth"])
-    year = parse_int(F.get(my, 1))
+    df = raw.select("*", *[text[c].alias(f"_t_{c}") for c in EXPORT_COLUMNS])
+    df = with_timestamp(df, F.col("_t_datetime"), "_t_ts")
+    df = with_date(df, F.col("_t_date_of_birth"), "_t_dob")
+    df = df.withColumn("_t_my", split_pieces(F.col("_t_monthyear"))).withColumn(
+        "_t_sex", split_pieces(F.col("_t_sex_upon_outcome"))
+    )
+    df = df.withColumn("_t_year", parse_int(F.get(F.col("_t_my"), 1)))
     reasons = F.array_compact(
         F.array(
-            F.when(text["datetime"].isNotNull() & ts.isNull(), F.lit("datetime")),
-            F.when(text["date_of_birth"].isNotNull() & dob.isNull(), F.lit("date_of_birth")),
+            F.when(F.col("_t_datetime").isNotNull() & F.col("_t_ts").isNull(), F.lit("datetime")),
+            F.when(F.col("_t_date_of_birth").isNotNull() & F.col("_t_dob").isNull(), F.lit("date_of_birth")),
             F.when(
-                (F.size(my) > 2) | (F.get(my, 1).isNotNull() & year.isNull()), F.lit("monthyear")
+                (F.size("_t_my") > 2) | (F.get(F.col("_t_my"), 1).isNotNull() & F.col("_t_year").isNull()),
+                F.lit("monthyear"),
             ),
-            F.when(F.size(sex) > 2, F.lit("sex_upon_outcome")),
+            F.when(F.size("_t_sex") > 2, F.lit("sex_upon_outcome")),
+            keep_parsing_below_filters(),
         )
     )
+    return df.withColumn("reasons", reasons)
+
+
+def _typed_columns() -> dict[str, Column]:
+    my, sex = F.col("_t_my"), F.col("_t_sex")
     return {
-        "animal_id": text["animal_id"],
-        "animal_name": F.coalesce(text["name"], F.lit(NAME_FILL)),
-        "timestmp": ts,
+        "animal_id": F.col("_t_animal_id"),
+        "animal_name": F.coalesce(F.col("_t_name"), F.lit(NAME_FILL)),
+        "timestmp": F.col("_t_ts"),
         "monthh": F.get(my, 0),
-        "yearr": year,
-        "dob": dob,
-        "outcome_type": text["outcome_type"],
-        "outcome_subtype": F.coalesce(text["outcome_subtype"], F.lit(SUBTYPE_FILL)),
-        "animal_type": text["animal_type"],
-        "breed": text["breed"],
-        "color": text["color"],
+        "yearr": F.col("_t_year"),
+        "dob": F.col("_t_dob"),
+        "outcome_type": F.col("_t_outcome_type"),
+        "outcome_subtype": F.coalesce(F.col("_t_outcome_subtype"), F.lit(SUBTYPE_FILL)),
+        "animal_type": F.col("_t_animal_type"),
+        "breed": F.col("_t_breed"),
+        "color": F.col("_t_color"),
         "reprod": F.get(sex, 0),
         "gender": F.get(sex, 1),
-        "has_name": text["name"].isNotNull(),
-        "age_upon_outcome": text["age_upon_outcome"],
-        "reasons": reasons,
+        "has_name": F.col("_t_name").isNotNull(),
+        "age_upon_outcome": F.col("_t_age_upon_outcome"),
+        "reasons": F.col("reasons"),
     }
 
 
@@ -102,7 +124,7 @@ def validate_outcomes(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, EXPORT_COLUMNS)
     extra = [F.col("source_file")] if "source_file" in raw.columns else []
-    return raw.select(*[c.alias(n) for n, c in _typed(raw).items()], *extra)
+    return _typed_frame(raw).select(*[c.alias(n) for n, c in _typed_columns().items()], *extra)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -123,7 +145,7 @@ def outcome_events(raw: DataFrame) -> DataFrame:
 def with_reasons(raw: DataFrame) -> DataFrame:
     """The raw rows as they are, plus their rejection ``reasons`` (empty when accepted)."""
     require_columns(raw, EXPORT_COLUMNS)
-    return raw.withColumn("reasons", _typed(raw)["reasons"])
+    return _typed_frame(raw).select(*raw.columns, "reasons")
 
 
 def write_clean_outcomes(raw: DataFrame, out_dir: str) -> dict[str, int]:

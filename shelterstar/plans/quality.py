@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterstar.functions import is_token, null_if_missing, parse_export_timestamp
+from shelterstar.functions import is_token, null_if_missing
+from shelterstar.functions.parsing import with_timestamp
 from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES, REASONS, validate_outcomes, with_reasons
 from shelterstar.sources.tables import EXPORT_COLUMNS
 
@@ -122,10 +123,13 @@ SELECT reason, COUNT(*) AS rows, COUNT(DISTINCT source_file) AS files FROM r GRO
 
 def late_rows(raw: DataFrame) -> DataFrame:
     """Rows that sit in an export file later than their outcome month, per file and lag in months."""
-    ts = parse_export_timestamp(null_if_missing(F.col("datetime")))
+    parsed = with_timestamp(
+        raw.select("source_file", null_if_missing(F.col("datetime")).alias("_text")), F.col("_text"), "_ts"
+    )
+    ts = F.col("_ts")
     lag = _file_month_index(F.col("source_file")) - (F.year(ts) * 12 + F.month(ts))
     return (
-        raw.select("source_file", lag.alias("lag_months"))
+        parsed.select("source_file", lag.alias("lag_months"))
         .where("lag_months > 0")
         .groupBy("source_file", "lag_months")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -19,11 +19,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelterstar.functions import parse_iso_date, parse_iso_timestamp, split_pieces
+from shelterstar.functions import split_pieces
+from shelterstar.functions.parsing import with_date, with_timestamp
 from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import checks
+from shelterstar.plans.cleaning import keep_parsing_below_filters
 from shelterstar.plans.publish import publish_tables
-from shelterstar.sources.tables import RECORD_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +49,25 @@ RESOLVED_FACT_COLUMNS: tuple[str, ...] = (
 
 def validate_snapshot_rows(rows: DataFrame) -> DataFrame:
     """Typed snapshot rows with a ``reasons`` array (empty when accepted); no row is dropped."""
-    ts = parse_iso_timestamp(F.col("datetime"))
-    dob = parse_iso_date(F.col("date_of_birth"))
-    sex = split_pieces(F.col("sex_upon_outcome"))
+    df = with_timestamp(rows, F.col("datetime"), "_ts", forms="iso")
+    df = with_date(df, F.col("date_of_birth"), "_dob", forms="iso")
+    df = df.withColumn("_sex", split_pieces(F.col("sex_upon_outcome")))
     reasons = F.array_compact(
         F.array(
             F.when(F.col("animal_type").isNull(), F.lit("animal_type")),
-            F.when(F.col("datetime").isNull() | ts.isNull(), F.lit("datetime")),
-            F.when(F.col("date_of_birth").isNotNull() & dob.isNull(), F.lit("date_of_birth")),
-            F.when(F.size(sex) > 2, F.lit("sex_upon_outcome")),
+            F.when(F.col("datetime").isNull() | F.col("_ts").isNull(), F.lit("datetime")),
+            F.when(F.col("date_of_birth").isNotNull() & F.col("_dob").isNull(), F.lit("date_of_birth")),
+            F.when(F.size("_sex") > 2, F.lit("sex_upon_outcome")),
+            keep_parsing_below_filters(),
         )
     )
-    return rows.select(
-        "*",
+    return df.select(
+        *rows.columns,
         F.coalesce(F.col("name"), F.lit(NAME_FILL)).alias("_name"),
-        dob.alias("_dob"),
-        ts.alias("_ts"),
-        F.get(sex, 0).alias("_reprod"),
-        F.get(sex, 1).alias("_gender"),
+        "_dob",
+        "_ts",
+        F.get(F.col("_sex"), 0).alias("_reprod"),
+        F.get(F.col("_sex"), 1).alias("_gender"),
         reasons.alias("reasons"),
     )
 
