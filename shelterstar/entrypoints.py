@@ -17,6 +17,7 @@ from shelterstar.plans import api_pages as api
 from shelterstar.plans import (
     cleaning,
     event_reports,
+    prediction,
     quality,
     snapshots,
     star_b,
@@ -372,3 +373,13 @@ def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse_jobs.incremental_load(spark, raw, root)
     warehouse_jobs.incremental_load(spark, raw, root)
     return warehouse_jobs.read_ledger(spark, root).drop("batch")
+
+
+def probable_same_animal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Animal ids that probably belong to the same animal, grouped transitively."""
+    return event_reports.probable_same_animal(_validated(spark, base_dir))
+
+
+def outcome_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted outcome types of events from 2024 on, trained on earlier years."""
+    return prediction.outcome_prediction(_events(spark, base_dir))

@@ -818,3 +818,60 @@ def approx_top_breeds(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("_rows") >= F.lit(share * total)).select(
         "breed", F.col("_rows").cast("double").alias("rows_estimate")
     )
+
+
+# -- identity resolution ----------------------------------------------------------------
+
+
+def probable_same_animal(validated: DataFrame) -> DataFrame:
+    """Groups of animal ids that share a name key, birth date, animal type and breed, taken transitively.
+
+    Only attribute keys carried by at least two ids can link anything, so the
+    others are dropped before the component search.
+    """
+    from shelterstar.operators.components import connected_components
+
+    key_cols = ["_name_key", "dob", "animal_type", "breed"]
+    rows = (
+        validated.filter(F.size("reasons") == 0)
+        .where("animal_id IS NOT NULL AND dob IS NOT NULL AND has_name AND animal_type IS NOT NULL AND breed IS NOT NULL")
+        .select("animal_id", name_key(F.col("animal_name")).alias("_name_key"), "dob", "animal_type", "breed")
+        .where("_name_key <> ''")
+        .distinct()
+    )
+    shared = rows.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_ids")).where("_ids > 1").drop("_ids")
+    edges = rows.join(shared, key_cols, "left_semi")
+    labels = connected_components(edges, "animal_id", key_cols)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        "animal_id", F.col("label").alias("cluster_id"), "cluster_size"
+    ).where("cluster_size > 1")
+
+
+PROBABLE_SAME_ANIMAL_SQL = (
+    W
+    + r""",
+r AS (
+  SELECT DISTINCT animal_id,
+    lower(regexp_replace(regexp_replace(animal_name, '^\s+|\s+$', '', 'g'), '^\*', '')) AS k, dob, animal_type, breed
+  FROM validated
+  WHERE NOT (bad_datetime OR bad_dob OR bad_monthyear OR bad_sex) AND animal_id IS NOT NULL AND dob IS NOT NULL
+    AND has_name AND animal_type IS NOT NULL AND breed IS NOT NULL
+),
+r2 AS (SELECT * FROM r WHERE k <> ''),
+pairs AS (
+  SELECT DISTINCT a.animal_id AS x, b.animal_id AS y FROM r2 a JOIN r2 b
+    ON a.k = b.k AND a.dob = b.dob AND a.animal_type = b.animal_type AND a.breed = b.breed
+   AND a.animal_id <> b.animal_id
+),
+reach AS (
+  WITH RECURSIVE walk(x, y) AS (
+    SELECT x, y FROM pairs
+    UNION
+    SELECT w.x, p.y FROM walk w JOIN pairs p ON p.x = w.y
+  )
+  SELECT x, y FROM walk
+),
+lab AS (SELECT x AS animal_id, least(x, MIN(y)) AS cluster_id FROM reach GROUP BY x)
+SELECT animal_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab"""
+)
