@@ -21,6 +21,7 @@ from shelterstar.plans import (
     quality,
     snapshots,
     star_b,
+    star_b_jobs,
     warehouse_jobs,
     warehouse_reports,
 )
@@ -383,3 +384,28 @@ def probable_same_animal(spark: SparkSession, base_dir: str) -> DataFrame:
 def outcome_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted outcome types of events from 2024 on, trained on earlier years."""
     return prediction.outcome_prediction(_events(spark, base_dir))
+
+
+def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily job for 2026-12-06, run twice (a rerun must not change anything); the resolved facts."""
+    root = run_dir(spark, "daily_refresh")
+    pages = api_pages(spark, base_dir)
+    star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE)
+    facts, _ = star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE)
+    return facts
+
+
+def snapshot_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star B for every landed snapshot date, then a rerun that skips them all; rows per date and table."""
+    root = run_dir(spark, "snapshot_backfill")
+    snaps = outcome_snapshots(spark, base_dir)
+    star_b_jobs.snapshot_backfill(spark, snaps, root)
+    return star_b_jobs.snapshot_backfill(spark, snaps, root)
+
+
+def incremental_star_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star B kept current by merging each snapshot date in order; fact rows with their first-loaded date."""
+    root = run_dir(spark, "incremental_star_merge")
+    snaps = outcome_snapshots(spark, base_dir)
+    star_b_jobs.incremental_star_merge(spark, snaps, root)
+    return star_b_jobs.incremental_star_merge(spark, snaps, root)

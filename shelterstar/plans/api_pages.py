@@ -183,6 +183,7 @@ def read_snapshot_csv(spark: SparkSession, snapshot_root: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(snapshot_root)
