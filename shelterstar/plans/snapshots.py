@@ -351,3 +351,66 @@ SELECT * FROM (
     age_upon_outcome, breed, color
   FROM outcome_snapshots WHERE feed = 'feed-000' AND snapshot_date = DATE '2026-12-04'
 ) WHERE pos > 1000 AND pos <= 2000"""
+
+
+FIELD_CHANGE_COUNTS_SQL = (
+    "WITH diff AS (" + SNAPSHOT_DIFF_SQL + "),\n"
+    + """rows AS (SELECT DISTINCT * FROM outcome_snapshots),
+pairs AS (
+  SELECT c.feed, c.from_date, c.to_date, """
+    + ", ".join(f"o.{f} AS o_{f}, n.{f} AS n_{f}" for f in CHANGE_FIELDS)
+    + """
+  FROM diff c
+  JOIN rows o ON o.feed = c.feed AND o.snapshot_date = c.from_date
+    AND o.animal_id IS NOT DISTINCT FROM c.animal_id AND o.datetime IS NOT DISTINCT FROM c.datetime
+  JOIN rows n ON n.feed = c.feed AND n.snapshot_date = c.to_date
+    AND n.animal_id IS NOT DISTINCT FROM c.animal_id AND n.datetime IS NOT DISTINCT FROM c.datetime
+  WHERE c.change = 'changed'
+),
+flags AS ("""
+    + "\n  UNION ALL ".join(
+        f"SELECT feed, from_date, to_date, '{f}' AS field FROM pairs WHERE o_{f} IS DISTINCT FROM n_{f}"
+        for f in CHANGE_FIELDS
+    )
+    + """
+)
+SELECT feed, from_date, to_date, field, COUNT(*) AS records FROM flags GROUP BY ALL"""
+)
+
+ANIMAL_HISTORY_SCD2_SQL = (
+    """
+WITH rows AS (SELECT DISTINCT * FROM outcome_snapshots),
+multi AS (
+  SELECT DISTINCT feed, animal_id, datetime FROM rows
+  GROUP BY feed, snapshot_date, animal_id, datetime HAVING COUNT(*) > 1
+),
+single AS (
+  SELECT r.* FROM rows r WHERE NOT EXISTS (
+    SELECT 1 FROM multi m WHERE m.feed = r.feed AND m.animal_id IS NOT DISTINCT FROM r.animal_id
+      AND m.datetime IS NOT DISTINCT FROM r.datetime)
+),
+dates AS (
+  SELECT feed, snapshot_date, row_number() OVER (PARTITION BY feed ORDER BY snapshot_date) AS i
+  FROM (SELECT DISTINCT feed, snapshot_date FROM outcome_snapshots)
+),
+s AS (SELECT single.*, d.i, row(""" + ", ".join(VALUE_FIELDS) + """) AS vals FROM single JOIN dates d USING (feed, snapshot_date)),
+m AS (
+  SELECT *, lag(i) OVER w AS pi, lag(vals) OVER w AS pv FROM s
+  WINDOW w AS (PARTITION BY feed, animal_id, datetime ORDER BY i)
+),
+st AS (SELECT *, CASE WHEN pi IS NULL OR pi <> i - 1 OR pv IS DISTINCT FROM vals THEN 1 ELSE 0 END AS start FROM m),
+v AS (
+  SELECT *, SUM(start) OVER (PARTITION BY feed, animal_id, datetime ORDER BY i ROWS UNBOUNDED PRECEDING) AS ver
+  FROM st
+),
+g AS (
+  SELECT feed, animal_id, datetime, ver, MIN(snapshot_date) AS valid_from, MAX(i) AS end_i, """
+    + ", ".join(f"ANY_VALUE({f}) AS {f}" for f in VALUE_FIELDS)
+    + """
+  FROM v GROUP BY feed, animal_id, datetime, ver
+)
+SELECT g.feed, g.animal_id, g.datetime, g.valid_from, d.snapshot_date AS valid_to, d.snapshot_date IS NULL AS is_current,
+  g.name, g.outcome_type, g.sex_upon_outcome, g.animal_type, g.breed, g.color, g.date_of_birth, g.monthyear,
+  g.age_upon_outcome
+FROM g LEFT JOIN dates d ON d.feed = g.feed AND d.i = g.end_i + 1"""
+)

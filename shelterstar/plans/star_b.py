@@ -205,3 +205,31 @@ def refresh_star_b(spark: SparkSession, rows: DataFrame, root: str) -> dict[str,
     counts["rejected"] = int(obs.get["rows"])
     log.info("star B refreshed: %s", counts)
     return counts
+
+
+# DuckDB: accepted rows of one snapshot day, typed the way ``validate_snapshot_rows`` does.
+SNAPSHOT_ACCEPTED_CTES = r"""
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(datetime, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+      THEN try_strptime(datetime, ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END AS ts,
+    CASE WHEN regexp_matches(date_of_birth, '^\d{4}-\d{2}-\d{2}$')
+           THEN CAST(try_strptime(date_of_birth, '%Y-%m-%d') AS DATE)
+         WHEN regexp_matches(date_of_birth, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+           THEN CAST(try_strptime(date_of_birth, ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) AS DATE) END AS dob
+  FROM outcome_snapshots WHERE snapshot_date = DATE '2026-12-04'
+),
+accepted AS (
+  SELECT * FROM typed
+  WHERE animal_type IS NOT NULL AND ts IS NOT NULL AND (date_of_birth IS NULL OR dob IS NOT NULL)
+    AND coalesce(len(string_split(sex_upon_outcome, ' ')), 0) <= 2
+)"""
+
+SNAPSHOT_MONTHLY_OUTCOMES_SQL = (
+    "WITH "
+    + SNAPSHOT_ACCEPTED_CTES
+    + """
+SELECT CAST(year(ts) AS SMALLINT) AS year_recorded, CAST(month(ts) AS SMALLINT) AS month_recorded, outcome_type,
+  COUNT(*) AS facts
+FROM accepted GROUP BY ALL"""
+)

@@ -63,6 +63,9 @@ CASES = {
     "record_first_seen": (ep.record_first_seen, sn.RECORD_FIRST_SEEN_SQL),
     "snapshot_duplicate_lines": (ep.snapshot_duplicate_lines, sn.SNAPSHOT_DUPLICATE_LINES_SQL),
     "ordered_page": (ep.ordered_page, sn.ORDERED_PAGE_SQL),
+    "field_change_counts": (ep.field_change_counts, sn.FIELD_CHANGE_COUNTS_SQL),
+    "animal_history_scd2": (ep.animal_history_scd2, sn.ANIMAL_HISTORY_SCD2_SQL),
+    "probable_same_animal": (ep.probable_same_animal, er.PROBABLE_SAME_ANIMAL_SQL),
     "snapshot_extract": (ep.snapshot_extract, api.SNAPSHOT_EXTRACT_SQL),
     "feed_fetch_health": (ep.feed_fetch_health, api.FEED_FETCH_HEALTH_SQL),
     "page_edge_repeats": (ep.page_edge_repeats, api.PAGE_EDGE_REPEATS_SQL),
