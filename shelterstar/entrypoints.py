@@ -122,9 +122,15 @@ def repeated_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse_reports.repeated_event_keys(_clean(spark, base_dir))
 
 
+def _write_clean(spark: SparkSession, base_dir: str, job: str) -> tuple[str, DataFrame]:
+    root = run_dir(spark, job)
+    cleaning.write_clean_outcomes(outcome_records(spark, base_dir), f"{root}/clean")
+    return root, cleaning.read_accepted(spark, f"{root}/clean")
+
+
 def clean_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted, typed export rows (lazy; ``run_clean_outcomes`` also writes and quarantines)."""
-    return _clean(spark, base_dir)
+    """Clean the exports into a fresh folder (accepted rows, quarantined rejects); the accepted rows."""
+    return _write_clean(spark, base_dir, "clean_outcomes")[1]
 
 
 # -- event reports ---------------------------------------------------------------
@@ -356,15 +362,15 @@ def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all exports into an empty star A in a fresh folder; rows written per table."""
-    root = run_dir(spark, "warehouse_load")
-    return warehouse_jobs.warehouse_load(spark, _clean(spark, base_dir), root)
+    root, accepted = _write_clean(spark, base_dir, "warehouse_load")
+    return warehouse_jobs.warehouse_load(spark, accepted, f"{root}/star")
 
 
 def star_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load star A into a fresh folder and run its nine integrity checks."""
-    root = run_dir(spark, "star_integrity_checks")
-    warehouse_jobs.load_star_a(spark, _clean(spark, base_dir), root)
-    return warehouse_jobs.star_integrity_checks(spark, root)
+    root, accepted = _write_clean(spark, base_dir, "star_integrity_checks")
+    warehouse_jobs.load_star_a(spark, accepted, f"{root}/star")
+    return warehouse_jobs.star_integrity_checks(spark, f"{root}/star")
 
 
 def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:

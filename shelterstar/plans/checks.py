@@ -64,15 +64,24 @@ SUMMARY_SCHEMA = T.StructType(
 def run_checks(spark: SparkSession, checks: list[Check], offending_dir: str | None = None) -> DataFrame:
     """Count each check's violations; write offending rows of failed checks under ``offending_dir``.
 
-    The summary has one row per check, so it is built on the driver from the
-    counts (one number per check).
+    All counts come from one job: the offending rows of every check are
+    tagged with the check's number, unioned and counted per number. The
+    summary has one row per check, so it is built on the driver from those
+    counts.
     """
+    tagged = None
+    for i, check in enumerate(checks):
+        part = check.offending.select(F.lit(i).alias("_check"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {}
+    if tagged is not None:
+        counts = {r["_check"]: int(r["n"]) for r in tagged.groupBy("_check").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for i, check in enumerate(checks):
-        violations = check.offending.count()
-        if violations and offending_dir:
-            check.offending.write.mode("overwrite").parquet(f"{offending_dir}/check_{i:02d}")
+        violations = counts.get(i, 0)
         if violations:
             log.warning("check failed: %s (%d rows)", check.name, violations)
-        rows.append((check.name, int(violations), violations == 0))
+            if offending_dir:
+                check.offending.write.mode("overwrite").parquet(f"{offending_dir}/check_{i:02d}")
+        rows.append((check.name, violations, violations == 0))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

@@ -149,31 +149,50 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 
 
 def write_clean_outcomes(raw: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write accepted rows to ``out_dir/accepted`` and quarantine the rest in ``out_dir/rejected``.
+    """Validate the rows once and write them under ``out_dir``, split into accepted and rejected.
 
-    Rejected rows keep their raw text, ``source_file`` and the reasons.
-    Returns the accepted and rejected counts, observed while writing.
+    One pass writes every row with its raw text, typed columns and reasons,
+    partitioned by ``status``; ``read_accepted`` and ``read_rejected`` read
+    the two halves (the other half is pruned). Returns the accepted and
+    rejected counts, observed while writing.
     """
     require_columns(raw, EXPORT_COLUMNS)
-    ok_obs, bad_obs = Observation("accepted"), Observation("rejected")
-    (
-        clean_outcomes(raw)
-        .observe(ok_obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .parquet(f"{out_dir}/accepted")
+    typed = _typed_frame(raw)
+    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+    out = typed.select(
+        *raw.columns,
+        *[c.alias(f"clean_{n}") for n, c in _typed_columns().items() if n in CLEAN_COLUMNS],
+        "reasons",
+        status.alias("status"),
     )
+    obs = Observation("clean_outcomes")
     (
-        with_reasons(raw)
-        .filter(F.size("reasons") > 0)
-        .observe(bad_obs, F.count(F.lit(1)).alias("rows"))
+        out.observe(
+            obs,
+            F.sum((F.col("status") == "accepted").cast("long")).alias("accepted"),
+            F.sum((F.col("status") == "rejected").cast("long")).alias("rejected"),
+        )
         .write.mode("overwrite")
-        .parquet(f"{out_dir}/rejected")
+        .partitionBy("status")
+        .parquet(f"{out_dir}/rows")
     )
-    counts = {"accepted": int(ok_obs.get["rows"]), "rejected": int(bad_obs.get["rows"])}
+    counts = {k: int(obs.get[k] or 0) for k in ("accepted", "rejected")}
     log.info("clean_outcomes: %(accepted)d accepted, %(rejected)d rejected", counts)
     return counts
 
 
+def read_accepted(spark, out_dir: str) -> DataFrame:
+    """Accepted rows written by ``write_clean_outcomes``, in the cleaned staging shape."""
+    rows = spark.read.parquet(f"{out_dir}/rows").where(F.col("status") == "accepted")
+    return rows.select(*[F.col(f"clean_{c}").alias(c) for c in CLEAN_COLUMNS])
+
+
+def read_rejected(spark, out_dir: str) -> DataFrame:
+    """Quarantined rows written by ``write_clean_outcomes``: raw text, ``source_file`` and reasons."""
+    rows = spark.read.parquet(f"{out_dir}/rows").where(F.col("status") == "rejected")
+    return rows.select(*[c for c in rows.columns if not c.startswith("clean_") and c != "status"])
+
+
 def _sql_null_if_missing(col: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
     return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END AS {col}"

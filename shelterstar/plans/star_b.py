@@ -25,6 +25,7 @@ from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import checks
 from shelterstar.plans.cleaning import keep_parsing_below_filters
 from shelterstar.plans.publish import publish_tables
+from shelterstar.workspace import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +188,9 @@ def refresh_star_b(spark: SparkSession, rows: DataFrame, root: str) -> dict[str,
     on the written tables; only then does the new version become current.
     Returns rows written per table and the rejected count.
     """
-    validated = validate_snapshot_rows(rows)
+    shared_dir(spark)
+    # every table and the rejects read the validated rows; type them once
+    validated = validate_snapshot_rows(rows).checkpoint()
     tables = build_star_b(validated)
 
     def check(written: dict[str, DataFrame], version_dir: str) -> None:
