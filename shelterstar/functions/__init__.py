@@ -8,6 +8,7 @@ from shelterstar.functions.measures import (
     life_stage,
     percent_of,
     ratio,
+    run_date_in_zone,
     strip_text,
     wallclock_micros,
 )
@@ -42,6 +43,7 @@ __all__ = [
     "parse_iso_timestamp",
     "percent_of",
     "ratio",
+    "run_date_in_zone",
     "split_pieces",
     "strip_text",
     "wallclock_micros",

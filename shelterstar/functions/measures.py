@@ -86,3 +86,15 @@ def days_between(start: Column, end: Column) -> Column:
 def strip_text(text: Column) -> Column:
     """Text without surrounding white space (any Unicode white space)."""
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def run_date_in_zone(zone: str = "America/Denver", at: Column | None = None) -> Column:
+    """The calendar date in ``zone`` of a run time (default: now), as ISO text ``yyyy-MM-dd``.
+
+    The conversion goes through ``convert_timezone`` to a wall-clock time, so
+    the result does not depend on the session time zone.
+    """
+    moment = at if at is not None else F.current_timestamp()
+    session_wall_clock = moment.cast("timestamp_ntz")
+    local = F.convert_timezone(F.current_timezone(), F.lit(zone), session_wall_clock)
+    return F.to_date(local).cast("string")

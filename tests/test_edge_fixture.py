@@ -91,3 +91,15 @@ def test_cumulative_timestamps(clean):
 def test_cumulative_outcomes(clean):
     totals = [r.cumulative_total for r in wr.cumulative_outcomes(clean).collect()]
     assert totals == [1, 2, 3, 7, 8, 10, 11, 12, 13]
+
+
+def test_loaded_tables_match_declared_schemas(spark, clean, tmp_path):
+    from shelterstar.schemas import STAR_A_SCHEMAS, reset_table
+
+    root = str(tmp_path / "typed")
+    star_a.load_star_a(spark, clean, root)
+    for name, schema in STAR_A_SCHEMAS.items():
+        written = spark.read.parquet(f"{root}/{name}").schema
+        assert [(f.name, f.dataType) for f in written] == [(f.name, f.dataType) for f in schema]
+    empty = reset_table(spark, "outcome_dim", f"{root}/outcome_dim")
+    assert empty.count() == 0 and empty.columns == ["outcome_dim_key", "outcome_type", "outcome_subtype"]

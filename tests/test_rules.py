@@ -105,3 +105,20 @@ def test_approx_top_breeds_threshold(spark, odd):
     got = {r.breed: r.rows_estimate for r in ep.approx_top_breeds(spark, odd).collect()}
     assert {b for b, c in exact.items() if c >= 0.01 * n} <= got.keys()
     assert all(exact[b] >= 0.009 * n and abs(got[b] - exact[b]) <= 0.001 * n for b in got)
+
+
+def test_run_date_in_zone_is_session_independent(spark):
+    from datetime import datetime, timezone
+
+    from shelterstar.functions import run_date_in_zone
+
+    instant = F.lit(datetime(2026, 12, 5, 3, 0, tzinfo=timezone.utc))  # 2026-12-04 20:00 in Denver
+    original = spark.conf.get("spark.sql.session.timeZone")
+    got = []
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got.append(spark.range(1).select(run_date_in_zone("America/Denver", instant)).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert got == ["2026-12-04"] * 3
