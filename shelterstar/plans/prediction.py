@@ -25,7 +25,7 @@ from shelterstar.workspace import shared_dir
 
 SPLIT_DATE = date(2024, 1, 1)
 
-# Feature combinations, most specific first; the last one always applies.
+# Feature combinations, most specific first; the empty one (overall mode) always applies.
 LEVELS: tuple[tuple[str, ...], ...] = (
     ("animal_type", "reprod", "gender", "named", "age_band", "breed_key"),
     ("animal_type", "reprod", "gender", "named", "age_band"),
@@ -58,14 +58,27 @@ def _level_table(train: DataFrame, keys: tuple[str, ...], level: int, min_suppor
     counts = train.groupBy(*keys, "outcome_type").agg(F.count(F.lit(1)).alias("_n"))
     best = top_k_per_group(counts, list(keys), [F.desc("_n"), F.asc("outcome_type")], 1, "_r")
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    joined = best.join(totals, list(keys), "inner") if keys else best.crossJoin(totals)
-    return joined.where(F.col("_total") >= (min_support if keys else 1)).select(
-        *keys,
-        F.col("outcome_type").alias(f"_pred{level}"),
-        (F.col("_n") / F.col("_total")).alias(f"_prob{level}"),
+    return (
+        best.join(totals, list(keys))
+        .where(F.col("_total") >= min_support)
+        .select(
+            *keys,
+            F.col("outcome_type").alias(f"_pred{level}"),
+            (F.col("_n") / F.col("_total")).alias(f"_prob{level}"),
+        )
     )
 
 
+def _overall_mode(train: DataFrame) -> tuple[str | None, float | None]:
+    """The most frequent training outcome and its share (one row, read on the driver)."""
+    counts = train.groupBy("outcome_type").agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.desc("_n"), F.asc("outcome_type")).first()
+    if top is None:
+        return None, None
+    total = counts.agg(F.sum("_n")).first()[0]
+    return top["outcome_type"], top["_n"] / total
+
+
 def outcome_prediction(events: DataFrame, split: date = SPLIT_DATE, min_support: int = 20) -> DataFrame:
     """One row per test event (outcome time on or after ``split``) with the predicted outcome type."""
     shared_dir(events.sparkSession)
@@ -74,20 +87,17 @@ def outcome_prediction(events: DataFrame, split: date = SPLIT_DATE, min_support:
     train = e.where(F.col("timestmp") < F.lit(split))
     test = e.where(F.col("timestmp") >= F.lit(split))
     scored = test
-    for level, keys in enumerate(LEVELS):
+    levels = [k for k in LEVELS if k]
+    for level, keys in enumerate(levels):
         table = _level_table(train, keys, level, min_support)
-        if keys:
-            renamed = table.select(
-                *[F.col(k).alias(f"_k{level}_{k}") for k in keys], f"_pred{level}", f"_prob{level}"
-            )
-            cond = [F.col(k).eqNullSafe(F.col(f"_k{level}_{k}")) for k in keys]
-            scored = scored.join(renamed, cond, "left").drop(*[f"_k{level}_{k}" for k in keys])
-        else:
-            scored = scored.join(F.broadcast(table), how="left")
-    preds = [F.col(f"_pred{i}") for i in range(len(LEVELS))]
-    probs = [F.col(f"_prob{i}") for i in range(len(LEVELS))]
+        renamed = table.select(*[F.col(k).alias(f"_k{level}_{k}") for k in keys], f"_pred{level}", f"_prob{level}")
+        cond = [F.col(k).eqNullSafe(F.col(f"_k{level}_{k}")) for k in keys]
+        scored = scored.join(renamed, cond, "left").drop(*[f"_k{level}_{k}" for k in keys])
+    mode, share = _overall_mode(train)
+    preds = [F.col(f"_pred{i}") for i in range(len(levels))] + [F.lit(mode).cast("string")]
+    probs = [F.col(f"_prob{i}") for i in range(len(levels))] + [F.lit(share).cast("double")]
     prob = probs[-1]
-    for i in reversed(range(len(LEVELS) - 1)):
+    for i in reversed(range(len(levels))):
         prob = F.when(preds[i].isNotNull(), probs[i]).otherwise(prob)
     return scored.select(
         "animal_id",

@@ -5,8 +5,19 @@ import pytest
 from shelterstar import entrypoints as ep
 
 PLANNED = [
-    "top_months", "cat_age_distribution", "animal_master", "time_between_outcomes", "outcome_sequences",
-    "snapshot_diff", "animal_history_scd2", "feed_fetch_health", "name_popularity", "busiest_days",
+    "animals_by_type", "multi_outcome_animals", "top_months", "top_months_by_year", "cat_age_distribution",
+    "age_group_distribution", "cumulative_timestamps", "cumulative_outcomes", "monthly_outcome_counts",
+    "busiest_days", "hourly_weekday_profile", "daily_counts_moving_average", "outcome_subtype_shares",
+    "monthly_type_pivot", "year_over_year_change", "unmatched_fact_rows", "repeated_event_keys",
+    "adoption_rate_by_age_group", "age_at_outcome_by_type", "birth_cohort_outcomes", "breed_outcome_rates",
+    "color_breakdown", "euthanasia_rate_trend", "intact_at_outcome_rate", "sex_outcome_crosstab",
+    "outcomes_per_animal_histogram", "conflicting_animal_attributes", "animal_master",
+    "latest_outcome_per_animal", "outcome_sequences", "time_between_outcomes", "return_after_adoption",
+    "name_popularity", "birth_after_outcome", "age_text_consistency", "monthyear_mismatch",
+    "approx_distinct_animals", "approx_age_quantiles", "missing_value_profile", "exact_duplicate_rows",
+    "rejected_rows_by_reason", "late_rows", "export_file_summary", "snapshot_diff", "field_change_counts",
+    "record_first_seen", "snapshot_duplicate_lines", "animal_history_scd2", "ordered_page",
+    "snapshot_monthly_outcomes", "feed_fetch_health", "page_edge_repeats",
 ]
 
 

@@ -122,3 +122,12 @@ def test_run_date_in_zone_is_session_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert got == ["2026-12-04"] * 3
+
+
+def test_prediction_beats_the_animal_type_baseline(spark, odd):
+    from shelterstar.plans import prediction
+
+    events = ep._events(spark, odd)
+    scored = prediction.outcome_prediction(events)
+    assert scored.where("probability < 0 OR probability > 1 OR predicted_outcome IS NULL").count() == 0
+    assert prediction.accuracy(scored) > prediction.baseline_accuracy(events)
