@@ -108,7 +108,7 @@ def monthly_type_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def year_over_year_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Facts per year and outcome type with the change from the previous year."""
+    """Facts per outcome type and year with the change from the previous year, in percent."""
     return warehouse_reports.year_over_year_change(_clean(spark, base_dir))
 
 
@@ -361,7 +361,7 @@ def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load all exports into an empty star A in a fresh folder; rows written per table."""
+    """Clean the exports and load them into an empty star A in a fresh folder; the resolved fact rows."""
     root, accepted = _write_clean(spark, base_dir, "warehouse_load")
     return warehouse_jobs.warehouse_load(spark, accepted, f"{root}/star")
 
@@ -374,12 +374,12 @@ def star_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append all exports to a new star A file by file, then rerun (a no-op); the load ledger."""
+    """Append all exports to a new star A in file-ordered batches, then rerun (a no-op); the resolved facts."""
     root = run_dir(spark, "warehouse_incremental_load")
     raw = outcome_records(spark, base_dir)
-    warehouse_jobs.incremental_load(spark, raw, root)
-    warehouse_jobs.incremental_load(spark, raw, root)
-    return warehouse_jobs.read_ledger(spark, root).drop("batch")
+    warehouse_jobs.incremental_load(spark, raw, root, warehouse_jobs.FILES_PER_BATCH)
+    warehouse_jobs.incremental_load(spark, raw, root, warehouse_jobs.FILES_PER_BATCH)
+    return warehouse_jobs.incremental_facts(spark, root)
 
 
 def probable_same_animal(spark: SparkSession, base_dir: str) -> DataFrame:

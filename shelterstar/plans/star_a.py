@@ -142,28 +142,35 @@ def _write(df: DataFrame, path: str, mode: str) -> int:
     return int(obs.get["rows"])
 
 
-def load_star_a(spark: SparkSession, clean: DataFrame, out_dir: str) -> dict[str, int]:
-    """Load cleaned rows into an empty star A under ``out_dir``; return rows per table.
-
-    Staging and the three dimensions are written first. The fact is then
-    built from the written tables, so it references exactly the stored keys
-    and its plan starts from files rather than from the whole cleaning
-    lineage.
+def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, int]:
+    """Load cleaned rows into an empty star A published under ``root``; return rows per table.
+
+    The tables are written as a new version: staging and the three
+    dimensions first, then the fact, built from the written tables so it
+    references exactly the stored keys. The primary-key and foreign-key
+    checks then run on the written tables, and only if they pass is the
+    version committed (see ``publish``). The count of staging rows without a
+    fact is reported as ``staging_without_fact``.
     """
+    from shelterstar.plans import checks
+    from shelterstar.plans.publish import commit, new_version_id
+
+    version = new_version_id()
+    out_dir = f"{root}/versions/{version}"
     counts: dict[str, int] = {}
     staging = with_dense_keys(clean.select(*STAGING_COLUMNS), "temp_key")
     counts["temp_table"] = _write(staging, f"{out_dir}/temp_table", "overwrite")
     staged = spark.read.parquet(f"{out_dir}/temp_table")
     animal = staged.select(F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS)
     counts["animal_dim_info"] = _write(animal, f"{out_dir}/animal_dim_info", "overwrite")
-    outcome_dim = with_dense_keys(
-        staged.select("outcome_type", "outcome_subtype").distinct(), "outcome_dim_key", rows_unique=True
-    )
-    counts["outcome_dim"] = _write(outcome_dim, f"{out_dir}/outcome_dim", "overwrite")
     timing_dim = with_dense_keys(
         staged.select("monthh", "yearr").distinct(), "time_dim_key", rows_unique=True
     )
     counts["timing_dim"] = _write(timing_dim, f"{out_dir}/timing_dim", "overwrite")
+    outcome_dim = with_dense_keys(
+        staged.select("outcome_type", "outcome_subtype").distinct(), "outcome_dim_key", rows_unique=True
+    )
+    counts["outcome_dim"] = _write(outcome_dim, f"{out_dir}/outcome_dim", "overwrite")
     fact = build_outcome_fact(
         staged,
         spark.read.parquet(f"{out_dir}/animal_dim_info"),
@@ -171,12 +178,44 @@ def load_star_a(spark: SparkSession, clean: DataFrame, out_dir: str) -> dict[str
         spark.read.parquet(f"{out_dir}/timing_dim"),
     )
     counts["outcome_fact"] = _write(fact, f"{out_dir}/outcome_fact", "overwrite")
+    star = _read_version(spark, out_dir)
+    gating = [c for c in star_a_key_checks(star)]
+    summary = checks.run_checks(spark, gating, f"{out_dir}/offending")
+    failed = [r["check"] for r in summary.collect() if not r["passed"]]
+    if failed:
+        raise ValueError(f"star A checks failed, version {version} not published: {failed}")
+    commit(spark, root, version)
+    counts["staging_without_fact"] = int(
+        staged.where(" OR ".join(f"{c} IS NULL" for c in FACT_JOIN_COLUMNS)).count()
+    )
     log.info("star A loaded: %s", counts)
     return counts
 
 
-def read_star_a(spark: SparkSession, out_dir: str) -> StarA:
-    """The five tables of a star A written by ``load_star_a``."""
+def star_a_key_checks(star: StarA) -> list:
+    """Primary keys of the five tables and the three foreign keys of the fact."""
+    from shelterstar.plans import checks
+
+    return [
+        checks.primary_key("temp_table", star.temp_table, "temp_key"),
+        checks.primary_key("animal_dim_info", star.animal_dim_info, "animal_dim_key"),
+        checks.primary_key("outcome_dim", star.outcome_dim, "outcome_dim_key"),
+        checks.primary_key("timing_dim", star.timing_dim, "time_dim_key"),
+        checks.primary_key("outcome_fact", star.outcome_fact, "outcomesfact_key"),
+        checks.foreign_key(
+            "outcome_fact", star.outcome_fact, "outcome_dim_key", "outcome_dim", star.outcome_dim, "outcome_dim_key"
+        ),
+        checks.foreign_key(
+            "outcome_fact", star.outcome_fact, "animal_dim_key", "animal_dim_info", star.animal_dim_info,
+            "animal_dim_key",
+        ),
+        checks.foreign_key(
+            "outcome_fact", star.outcome_fact, "time_dim_key", "timing_dim", star.timing_dim, "time_dim_key"
+        ),
+    ]
+
+
+def _read_version(spark: SparkSession, out_dir: str) -> StarA:
     return StarA(
         *(
             spark.read.parquet(f"{out_dir}/{name}")
@@ -185,4 +224,39 @@ def read_star_a(spark: SparkSession, out_dir: str) -> StarA:
     )
 
 
+def read_star_a(spark: SparkSession, root: str) -> StarA:
+    """The committed current version of a star A published by ``load_star_a``."""
+    from shelterstar.plans.publish import current_version
+
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no star A has been published under {root}")
+    return _read_version(spark, f"{root}/versions/{version}")
+
+
+FACT_RESOLVED_COLUMNS: tuple[str, ...] = (
+    "outcomesfact_key",
+    "outcome_dim_key",
+    "animal_dim_key",
+    "time_dim_key",
+    "animal_id",
+    "animal_type",
+    "timestmp",
+    "outcome_type",
+    "outcome_subtype",
+    "monthh",
+    "yearr",
+)
+
+
+def resolved_facts(star: StarA) -> DataFrame:
+    """Fact rows with their keys and the natural values the keys resolve to."""
+    return (
+        star.outcome_fact.join(star.animal_dim_info.select("animal_dim_key", *EVENT_KEY), "animal_dim_key")
+        .join(star.outcome_dim, "outcome_dim_key")
+        .join(star.timing_dim, "time_dim_key")
+        .select(*FACT_RESOLVED_COLUMNS)
+    )
+
+
 assert set(STAGING_COLUMNS) == set(CLEAN_COLUMNS)

@@ -21,6 +21,7 @@ from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import api_pages as api
 from shelterstar.plans import checks
 from shelterstar.plans.publish import commit, committed_versions, read_current
+from shelterstar.schemas import STAR_B_SCHEMAS
 from shelterstar.plans.star_b import (
     RESOLVED_FACT_COLUMNS,
     STAR_B_TABLES,
@@ -139,18 +140,20 @@ def backfill_report(spark: SparkSession, root: str) -> DataFrame:
     counts = None
     for name in STAR_B_TABLES:
         per = (
-            spark.read.parquet(f"{root}/tables/{name}")
+            spark.read.schema(T.StructType(STAR_B_SCHEMAS[name].fields + [T.StructField("snapshot_date", T.DateType())]))
+            .parquet(f"{root}/tables/{name}")
             .where(F.col("snapshot_date").cast("string").isin(done))
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("table_name", F.lit(name))
         )
         counts = per if counts is None else counts.unionByName(per)
-    rejected_path = f"{root}/tables/rejected"
-    if _path_exists(spark, rejected_path):
-        rejected = spark.read.parquet(rejected_path).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rejected"))
-    else:
-        rejected = spark.createDataFrame([], "snapshot_date date, rejected long")
+    rejected = (
+        spark.read.schema("feed string, snapshot_date date")
+        .parquet(f"{root}/tables/rejected")
+        .groupBy("snapshot_date")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
     return counts.join(rejected, "snapshot_date", "left").select(
         "snapshot_date", "table_name", "rows", F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import checks
-from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES, validate_outcomes
+from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES, validate_outcomes, with_reasons
 from shelterstar.plans.publish import new_version_id
 from shelterstar.plans.star_a import (
     ANIMAL_COLUMNS,
@@ -31,6 +31,7 @@ from shelterstar.plans.star_a import (
     StarA,
     load_star_a,
     read_star_a,
+    resolved_facts,
 )
 from shelterstar.plans.warehouse_reports import STAR_A_FACT_CTES
 
@@ -41,13 +42,23 @@ LOAD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def warehouse_load(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
-    """Load cleaned rows into an empty star A under ``out_dir``; one report row per table."""
-    counts = load_star_a(spark, clean, out_dir)
+def warehouse_load(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+    """Load cleaned rows into an empty star A published under ``root``; the fact rows, resolved.
+
+    Rows written per table and staging rows without a fact are logged by
+    ``load_star_a``; ``load_report`` gives them as a table.
+    """
+    load_star_a(spark, clean, root)
+    return resolved_facts(read_star_a(spark, root))
+
+
+def load_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """Rows written per table (and staging rows without a fact) as a small table."""
     return spark.createDataFrame(sorted(counts.items()), LOAD_REPORT_SCHEMA)
 
 
-WAREHOUSE_LOAD_SQL = (
+# DuckDB: rows per table after a load (the counts ``load_star_a`` reports).
+LOAD_ROW_COUNTS_SQL = (
     "WITH "
     + STAR_A_FACT_CTES
     + """
@@ -83,10 +94,10 @@ def star_a_checks(star: StarA) -> list[checks.Check]:
     ]
 
 
-def star_integrity_checks(spark: SparkSession, star_dir: str) -> DataFrame:
-    """Run the star A checks on the tables under ``star_dir``; offending rows go to ``star_dir/_offending``."""
-    star = read_star_a(spark, star_dir)
-    return checks.run_checks(spark, star_a_checks(star), f"{star_dir}/offending")
+def star_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nine star A checks on the star published under ``root``; offending rows go to ``root/offending``."""
+    star = read_star_a(spark, root)
+    return checks.run_checks(spark, star_a_checks(star), f"{root}/offending")
 
 
 STAR_INTEGRITY_CHECKS_SQL = (
@@ -125,6 +136,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 INCREMENTAL_TABLES: tuple[str, ...] = ("temp_table", "animal_dim_info", "outcome_dim", "timing_dim", "outcome_fact")
+# Export files loaded per committed batch by the registered incremental job.
+FILES_PER_BATCH = 64
 KEY_OF = {
     "temp_table": "temp_key",
     "animal_dim_info": "animal_dim_key",
@@ -164,17 +177,33 @@ def _next_key(df: DataFrame | None, key: str) -> int:
     return int(top or 0) + 1
 
 
-def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Append the export files of ``raw`` that are not in the ledger to the star A under ``root``.
+def incremental_load(
+    spark: SparkSession, raw: DataFrame, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Append the export files of ``raw`` not yet in the ledger to the star A under ``root``.
 
-    Returns the ledger rows of this run's batch (empty when nothing was pending).
+    Pending files are taken in ascending name order, ``files_per_batch`` at a
+    time (default: all of them in one batch). Each batch is committed on its
+    own, so a stop loses at most the batch in progress, which the next run
+    loads again. Returns the ledger rows written by this run.
     """
-    batch = new_version_id()
     done = read_ledger(spark, root).select("source_file")
-    pending = raw.join(done, "source_file", "left_anti")
-    if pending.isEmpty():
+    names = raw.select("source_file").distinct().join(done, "source_file", "left_anti")
+    pending = sorted(r[0] for r in names.collect())
+    if not pending:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    validated = validate_outcomes(pending)
+    size = files_per_batch or len(pending)
+    batches = []
+    for i in range(0, len(pending), size):
+        files = pending[i : i + size]
+        batches.append(_load_batch(spark, raw.where(F.col("source_file").isin(files)), root))
+    return read_ledger(spark, root).where(F.col("batch").isin(batches))
+
+
+def _load_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
+    """Load one batch of export files; commit it by appending its ledger rows last. Returns the batch id."""
+    batch = new_version_id()
+    validated = validate_outcomes(rows)
     clean = validated.where(F.size("reasons") == 0).select("source_file", *STAGING_COLUMNS)
 
     existing = {t: read_committed(spark, root, t) for t in INCREMENTAL_TABLES}
@@ -184,8 +213,12 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     def append(table: str, df: DataFrame) -> None:
         df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{out}/{table}")
 
+    def this_batch(table: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/{table}").where(F.col("batch") == batch).drop("batch")
+
+    append("rejected", with_reasons(rows).where(F.size("reasons") > 0))
     append("temp_table", staging)
-    staged = spark.read.parquet(f"{out}/temp_table").where(F.col("batch") == batch).drop("batch")
+    staged = this_batch("temp_table")
     append("animal_dim_info", staged.select("source_file", F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS))
 
     for table, cols in (("outcome_dim", ["outcome_type", "outcome_subtype"]), ("timing_dim", ["monthh", "yearr"])):
@@ -193,20 +226,19 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
         if existing[table] is not None:
             known = existing[table].select(*cols)
             values = values.join(known, [values[c].eqNullSafe(known[c]) for c in cols], "left_anti")
-        append(table, with_dense_keys(values, KEY_OF[table], start=_next_key(existing[table], KEY_OF[table]), rows_unique=True))
-
-    dims = {t: read_committed(spark, root, t) for t in ("outcome_dim", "timing_dim")}
-    new_dims = {
-        t: spark.read.parquet(f"{out}/{t}").where(F.col("batch") == batch).drop("batch") for t in dims
-    }
-    outcome_dim = new_dims["outcome_dim"] if dims["outcome_dim"] is None else dims["outcome_dim"].unionByName(new_dims["outcome_dim"])
-    timing_dim = new_dims["timing_dim"] if dims["timing_dim"] is None else dims["timing_dim"].unionByName(new_dims["timing_dim"])
-    animal = spark.read.parquet(f"{out}/animal_dim_info").where(F.col("batch") == batch).drop("batch")
+        start = _next_key(existing[table], KEY_OF[table])
+        append(table, with_dense_keys(values, KEY_OF[table], start=start, rows_unique=True))
+
+    def whole(table: str) -> DataFrame:
+        new = this_batch(table)
+        return new if existing[table] is None else existing[table].unionByName(new)
+
     keyed = (
         staged.select("temp_key", "source_file", *EVENT_KEY, "outcome_type", "outcome_subtype", "monthh", "yearr")
-        .join(outcome_dim, ["outcome_type", "outcome_subtype"])
-        .join(timing_dim, ["monthh", "yearr"])
+        .join(whole("outcome_dim"), ["outcome_type", "outcome_subtype"])
+        .join(whole("timing_dim"), ["monthh", "yearr"])
     )
+    animal = this_batch("animal_dim_info")
     pairs = keyed.join(
         animal.select("animal_dim_key", "source_file", *EVENT_KEY), ["source_file", *EVENT_KEY]
     ).select("source_file", "temp_key", "animal_dim_key", "outcome_dim_key", "time_dim_key")
@@ -219,7 +251,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     ).select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key", "source_file")
     append("outcome_fact", fact)
 
-    files = pending.select("source_file").distinct()
+    files = rows.select("source_file").distinct()
     per_file = (
         files.join(
             validated.groupBy("source_file").agg(
@@ -230,9 +262,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
             "left",
         )
         .join(
-            spark.read.parquet(f"{out}/outcome_fact").where(F.col("batch") == batch).groupBy("source_file").agg(
-                F.count(F.lit(1)).alias("fact_rows")
-            ),
+            this_batch("outcome_fact").groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows")),
             "source_file",
             "left",
         )
@@ -246,7 +276,34 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     )
     per_file.write.mode("append").parquet(f"{root}/ledger")
     log.info("incremental load: committed batch %s", batch)
-    return read_ledger(spark, root).where(F.col("batch") == batch)
+    return batch
+
+
+INCREMENTAL_FACT_COLUMNS: tuple[str, ...] = (
+    "outcomesfact_key",
+    "source_file",
+    "animal_id",
+    "animal_type",
+    "timestmp",
+    "outcome_type",
+    "outcome_subtype",
+    "monthh",
+    "yearr",
+)
+
+
+def incremental_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Committed facts of an incrementally loaded star A, resolved, with the file of their batch."""
+    fact = read_committed(spark, root, "outcome_fact")
+    if fact is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in INCREMENTAL_FACT_COLUMNS))
+    animal = read_committed(spark, root, "animal_dim_info").select("animal_dim_key", *EVENT_KEY)
+    return (
+        fact.join(animal, "animal_dim_key")
+        .join(read_committed(spark, root, "outcome_dim"), "outcome_dim_key")
+        .join(read_committed(spark, root, "timing_dim"), "time_dim_key")
+        .select(*INCREMENTAL_FACT_COLUMNS)
+    )
 
 
 # DuckDB: the ledger after loading every export file, where a file's facts pair only its own rows.

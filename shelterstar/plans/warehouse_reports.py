@@ -487,37 +487,31 @@ FROM fact GROUP BY 1, 2"""
 
 
 def year_over_year_change(clean: DataFrame) -> DataFrame:
-    """Facts per year and outcome type, with the previous calendar year's count and the change.
+    """Facts per outcome type and year, with the previous calendar year's facts and the change in percent.
 
-    The previous year is ``yearr - 1`` exactly; when it has no facts of that type,
-    ``prev_outcomes`` is 0 and ``pct_change`` is null.
+    The previous year is ``yearr - 1`` exactly; when it has no facts of that
+    type, ``prev_facts`` is 0 and ``change_pct`` is null.
     """
-    counts = weighted_facts(clean).groupBy("yearr", "outcome_type").agg(_facts_sum().alias("outcomes"))
-    prev = counts.select(
-        (F.col("yearr") + 1).alias("yearr"), "outcome_type", F.col("outcomes").alias("prev_outcomes")
+    counts = weighted_facts(clean).groupBy("outcome_type", "yearr").agg(_facts_sum().alias("facts"))
+    prev = counts.select("outcome_type", (F.col("yearr") + 1).alias("yearr"), F.col("facts").alias("prev_facts"))
+    joined = counts.join(prev, ["outcome_type", "yearr"], "left").withColumn(
+        "prev_facts", F.coalesce(F.col("prev_facts"), F.lit(0)).cast("long")
     )
-    joined = counts.join(prev, ["yearr", "outcome_type"], "left").withColumn(
-        "prev_outcomes", F.coalesce(F.col("prev_outcomes"), F.lit(0)).cast("long")
-    )
-    return joined.select(
-        "yearr",
-        "outcome_type",
-        "outcomes",
-        "prev_outcomes",
-        (F.col("outcomes") - F.col("prev_outcomes")).alias("change"),
-        ratio(F.col("outcomes") - F.col("prev_outcomes"), F.col("prev_outcomes")).alias("pct_change"),
+    change = F.when(
+        F.col("prev_facts") != 0,
+        (F.col("facts") - F.col("prev_facts")).cast("double") * 100.0 / F.col("prev_facts").cast("double"),
     )
+    return joined.select("outcome_type", "yearr", "facts", "prev_facts", change.alias("change_pct"))
 
 
 YEAR_OVER_YEAR_CHANGE_SQL = (
     "WITH "
     + STAR_A_FACT_CTES
     + """,
-counts AS (SELECT yearr, outcome_type, COUNT(*) AS outcomes FROM fact GROUP BY 1, 2)
-SELECT c.yearr, c.outcome_type, c.outcomes, coalesce(p.outcomes, 0) AS prev_outcomes,
-  c.outcomes - coalesce(p.outcomes, 0) AS change,
-  CASE WHEN coalesce(p.outcomes, 0) = 0 THEN NULL
-       ELSE (c.outcomes - p.outcomes) / CAST(p.outcomes AS DOUBLE) END AS pct_change
+counts AS (SELECT outcome_type, yearr, COUNT(*) AS facts FROM fact GROUP BY 1, 2)
+SELECT c.outcome_type, c.yearr, c.facts, coalesce(p.facts, 0) AS prev_facts,
+  CASE WHEN coalesce(p.facts, 0) = 0 THEN NULL
+       ELSE 100.0 * (c.facts - p.facts) / CAST(p.facts AS DOUBLE) END AS change_pct
 FROM counts c LEFT JOIN counts p ON p.yearr = c.yearr - 1 AND p.outcome_type = c.outcome_type"""
 )
 
@@ -525,6 +519,10 @@ FROM counts c LEFT JOIN counts p ON p.yearr = c.yearr - 1 AND p.outcome_type = c
 # -- load diagnostics ----------------------------------------------------------
 
 
+# Join columns of the fact, in the order unmatched rows list them.
+UNMATCHED_ORDER: tuple[str, ...] = ("outcome_type", "monthh", "yearr", "animal_id", "animal_type", "timestmp")
+
+
 def unmatched_fact_rows(clean: DataFrame) -> DataFrame:
     """Staging rows without an outcome fact, grouped by which join columns are null.
 
@@ -533,7 +531,7 @@ def unmatched_fact_rows(clean: DataFrame) -> DataFrame:
     own animal row), so every unmatched row has at least one.
     """
     null_list = F.concat_ws(
-        ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in FACT_JOIN_COLUMNS]
+        ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in UNMATCHED_ORDER]
     )
     return (
         clean.select(null_list.alias("null_columns"))
@@ -549,12 +547,12 @@ UNMATCHED_FACT_ROWS_SQL = (
     + """,
 labelled AS (
   SELECT concat_ws(',',
-    CASE WHEN animal_id IS NULL THEN 'animal_id' END,
-    CASE WHEN animal_type IS NULL THEN 'animal_type' END,
-    CASE WHEN timestmp IS NULL THEN 'timestmp' END,
     CASE WHEN outcome_type IS NULL THEN 'outcome_type' END,
     CASE WHEN monthh IS NULL THEN 'monthh' END,
-    CASE WHEN yearr IS NULL THEN 'yearr' END) AS null_columns
+    CASE WHEN yearr IS NULL THEN 'yearr' END,
+    CASE WHEN animal_id IS NULL THEN 'animal_id' END,
+    CASE WHEN animal_type IS NULL THEN 'animal_type' END,
+    CASE WHEN timestmp IS NULL THEN 'timestmp' END) AS null_columns
   FROM clean
 )
 SELECT null_columns, COUNT(*) AS rows FROM labelled WHERE null_columns <> '' GROUP BY 1"""

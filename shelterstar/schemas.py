@@ -11,8 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+_TYPES: dict[str, T.DataType] = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "SMALLINT": T.ShortType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """``"name TYPE, name TYPE"`` as a StructType of nullable fields (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 STAR_A_SCHEMAS: dict[str, T.StructType] = {

@@ -2,7 +2,10 @@
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
 (a shared file system path visible to every executor), never under a
-machine-local temporary folder. Each run takes a fresh sub-folder.
+machine-local temporary folder. When a session does not name one, the
+folder ``_checkpoints`` under the session's warehouse directory (the
+cluster's table storage) is used and set as the checkpoint folder. Each run
+takes a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -14,13 +17,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder (set from the warehouse directory when unset)."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -58,7 +58,11 @@ def test_load_row_counts(spark, clean, tmp_path):
         "outcome_dim": 6,
         "timing_dim": 8,
         "outcome_fact": 13,
+        "staging_without_fact": 1,
     }
+    facts = star_a.resolved_facts(star_a.read_star_a(spark, str(tmp_path / "star")))
+    assert facts.count() == 13 and facts.select("outcomesfact_key").distinct().count() == 13
+    assert facts.where("animal_id = 'A07'").count() == 4
     summary = {r["check"]: r["violations"] for r in warehouse_jobs.star_integrity_checks(spark, str(tmp_path / "star")).collect()}
     assert summary.pop("animal_dim_info natural key") == 2
     assert set(summary.values()) == {0} and len(summary) == 8
@@ -98,8 +102,9 @@ def test_loaded_tables_match_declared_schemas(spark, clean, tmp_path):
 
     root = str(tmp_path / "typed")
     star_a.load_star_a(spark, clean, root)
+    star = star_a.read_star_a(spark, root)
     for name, schema in STAR_A_SCHEMAS.items():
-        written = spark.read.parquet(f"{root}/{name}").schema
+        written = getattr(star, name).schema
         assert [(f.name, f.dataType) for f in written] == [(f.name, f.dataType) for f in schema]
-    empty = reset_table(spark, "outcome_dim", f"{root}/outcome_dim")
+    empty = reset_table(spark, "outcome_dim", f"{root}/empty_outcome_dim")
     assert empty.count() == 0 and empty.columns == ["outcome_dim_key", "outcome_type", "outcome_subtype"]

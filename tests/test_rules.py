@@ -131,3 +131,20 @@ def test_prediction_beats_the_animal_type_baseline(spark, odd):
     scored = prediction.outcome_prediction(events)
     assert scored.where("probability < 0 OR probability > 1 OR predicted_outcome IS NULL").count() == 0
     assert prediction.accuracy(scored) > prediction.baseline_accuracy(events)
+
+
+def test_incremental_load_matches_per_file_counts_and_reruns_add_nothing(spark, odd, tmp_path):
+    from shelterstar.oracle import duckdb_rows, normalise
+    from shelterstar.plans import warehouse_jobs
+
+    raw = ep.outcome_records(spark, odd)
+    root = str(tmp_path / "inc")
+    first = warehouse_jobs.incremental_load(spark, raw, root, files_per_batch=100)
+    assert first.select("batch").distinct().count() == 2
+    assert warehouse_jobs.incremental_load(spark, raw, root, files_per_batch=100).count() == 0
+    ledger = warehouse_jobs.read_ledger(spark, root).drop("batch")
+    _, want = duckdb_rows(warehouse_jobs.INCREMENTAL_LOAD_LEDGER_SQL, odd)
+    assert normalise([tuple(r) for r in ledger.collect()]) == normalise(want)
+    facts = warehouse_jobs.incremental_facts(spark, root)
+    assert facts.count() == sum(r.fact_rows for r in ledger.collect())
+    assert facts.select("outcomesfact_key").distinct().count() == facts.count()
