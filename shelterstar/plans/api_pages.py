@@ -339,3 +339,47 @@ SELECT r.feed, r.snapshot_date, r.page_offset, r.repeats, json_extract_string(c.
 FROM rep r LEFT JOIN canon c ON c.feed = r.feed AND c.snapshot_date = r.snapshot_date
   AND c.page_offset = r.page_offset AND c.position = 0"""
 )
+
+
+def extract_api_snapshot(
+    spark: SparkSession,
+    url: str,
+    snapshot_root: str,
+    limit: int = 50_000,
+    order: str = "animal_id",
+    offset_bound: int = OFFSET_BOUND,
+    zone: str = "America/Denver",
+) -> str:
+    """Read the API page by page on the executors and file the rows under today's date in ``zone``.
+
+    The rows go to the headed CSV snapshot dataset, partitioned by
+    ``snapshot_date``; rerunning on the same day replaces only that day's
+    partition. Returns the snapshot date used.
+    """
+    from shelterstar.functions import run_date_in_zone
+    from shelterstar.sources.paged_api import register
+
+    register(spark)
+    day = spark.range(1).select(run_date_in_zone(zone)).first()[0]
+    rows = (
+        spark.read.format("paged_json")
+        .option("url", url)
+        .option("limit", limit)
+        .option("order", order)
+        .option("offset_bound", offset_bound)
+        .load()
+    )
+    feed = F.lit(url.split("?")[0])
+    (
+        rows.select(feed.alias("feed"), F.lit(day).cast("date").alias("snapshot_date"), *RECORD_FIELDS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .option("header", True)
+        .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(snapshot_root)
+    )
+    return day
