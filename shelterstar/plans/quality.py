@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from shelterstar.functions import is_token, null_if_missing
 from shelterstar.functions.parsing import with_timestamp
-from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES, REASONS, validate_outcomes, with_reasons
+from shelterstar.plans.cleaning import (
+    CLEAN_OUTCOMES_CTES,
+    keep_parsing_below_filters,
+    validate_outcomes,
+    with_reasons,
+)
 from shelterstar.sources.tables import EXPORT_COLUMNS
 
 W = "WITH " + CLEAN_OUTCOMES_CTES
@@ -128,6 +133,8 @@ def late_rows(raw: DataFrame) -> DataFrame:
     )
     ts = F.col("_ts")
     lag = _file_month_index(F.col("source_file")) - (F.year(ts) * 12 + F.month(ts))
+    # keep the lag filter above the parsing projections (see keep_parsing_below_filters)
+    lag = F.when(keep_parsing_below_filters().isNull(), lag)
     return (
         parsed.select("source_file", lag.alias("lag_months"))
         .where("lag_months > 0")
@@ -184,12 +191,3 @@ SELECT source_file, COUNT(*) AS rows, COUNT(*) FILTER (WHERE ok) AS accepted,
   COUNT(*) FILTER (WHERE ok AND year(timestmp) * 12 + month(timestmp) < file_month) AS late_rows
 FROM v GROUP BY 1"""
 )
-
-__all__ = [
-    "REASONS",
-    "exact_duplicate_rows",
-    "export_file_summary",
-    "late_rows",
-    "missing_value_profile",
-    "rejected_rows_by_reason",
-]

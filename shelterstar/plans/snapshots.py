@@ -19,9 +19,6 @@ KEY: tuple[str, ...] = ("feed", "animal_id", "datetime")
 VALUE_FIELDS: tuple[str, ...] = tuple(c for c in RECORD_FIELDS if c not in ("animal_id", "datetime"))
 ROW_COLUMNS: tuple[str, ...] = ("feed",) + RECORD_FIELDS
 
-SNAPSHOTS_VIEW = "outcome_snapshots"
-
-
 def _null_safe_on(left: str, right: str, cols) -> Column:
     cond = None
     for c in cols:
@@ -252,7 +249,6 @@ def animal_history_scd2(snapshots: DataFrame) -> DataFrame:
     indexed_dates = dates.withColumn(
         "_i", F.row_number().over(Window.partitionBy("feed").orderBy("snapshot_date"))
     )
-    last_index = indexed_dates.groupBy("feed").agg(F.max("_i").alias("_last"))
     per_key = Window.partitionBy(*KEY).orderBy("_i")
     values = F.struct(*[F.col(c) for c in VALUE_FIELDS])
     marked = (
@@ -287,7 +283,6 @@ def animal_history_scd2(snapshots: DataFrame) -> DataFrame:
             *[F.col("_vals").getField(c).alias(c) for c in CHANGE_FIELDS],
         )
     )
-    del last_index
     return out.select(
         "feed",
         "animal_id",

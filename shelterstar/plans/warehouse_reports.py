@@ -28,13 +28,7 @@ from shelterstar.functions import (
 from shelterstar.operators.running import running_total
 from shelterstar.operators.topk import top_k_per_group
 from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES
-from shelterstar.plans.star_a import (
-    EVENT_KEY,
-    FACT_JOIN_COLUMNS,
-    animals_with_facts,
-    event_key_counts,
-    weighted_facts,
-)
+from shelterstar.plans.star_a import EVENT_KEY, animals_with_facts, weighted_facts
 
 # DuckDB: the outcome facts of star A, one row per fact, with the outcome and
 # timing columns of the staging row and the animal columns of the matched

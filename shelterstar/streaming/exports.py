@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterstar.plans import api_pages as api
-from shelterstar.plans.cleaning import CLEAN_COLUMNS, validate_outcomes
+from shelterstar.plans.cleaning import validate_outcomes
 from shelterstar.sources.tables import EXPORT_COLUMNS, RECORD_FIELDS
 
 log = logging.getLogger(__name__)
@@ -221,5 +221,3 @@ def star_load(spark: SparkSession, folder: str, root: str, files_per_trigger: in
     _run(q)
     return warehouse_jobs.read_ledger(spark, f"{root}/star")
 
-
-__all__ = ["CLEAN_COLUMNS", "dedupe_exports", "late_window_counts", "outcome_counts", "page_ingest", "star_load"]
