@@ -51,7 +51,7 @@ def _facts_sum() -> F.Column:
     return F.sum("k").cast("long")
 
 
-# -- the original five reports and their variants ---------------------------------
+# -- warehouse reports: animals, months, life stages, running counts --------------
 
 
 def animals_by_type(clean: DataFrame) -> DataFrame:

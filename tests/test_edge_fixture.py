@@ -1,4 +1,4 @@
-"""Twelve export rows built to hit each edge of the load and the five original reports.
+"""Twelve export rows built to hit each edge of the load and the core warehouse reports.
 
 The rows are made up for the test. Reporting date 2024-01-15.
 """
