@@ -136,9 +136,13 @@ def animals_with_facts(clean: DataFrame) -> DataFrame:
     return clean.select(*ANIMAL_COLUMNS).join(good_keys, list(EVENT_KEY), "left_semi")
 
 
-def _write(df: DataFrame, path: str, mode: str) -> int:
+def _write(df: DataFrame, path: str, mode: str, **metrics) -> int | dict[str, int]:
+    """Write ``df`` and return its row count (and any extra ``metrics``), observed while writing."""
     obs = Observation(path.rsplit("/", 1)[-1])
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    extra = [expr.alias(name) for name, expr in metrics.items()]
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode(mode).parquet(path)
+    if metrics:
+        return {k: int(v or 0) for k, v in obs.get.items()}
     return int(obs.get["rows"])
 
 
@@ -159,7 +163,9 @@ def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, i
     out_dir = f"{root}/versions/{version}"
     counts: dict[str, int] = {}
     staging = with_dense_keys(clean.select(*STAGING_COLUMNS), "temp_key")
-    counts["temp_table"] = _write(staging, f"{out_dir}/temp_table", "overwrite")
+    without_fact = F.sum(F.expr(" OR ".join(f"{c} IS NULL" for c in FACT_JOIN_COLUMNS)).cast("long"))
+    written = _write(staging, f"{out_dir}/temp_table", "overwrite", staging_without_fact=without_fact)
+    counts["temp_table"] = written["rows"]
     staged = spark.read.parquet(f"{out_dir}/temp_table")
     animal = staged.select(F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS)
     counts["animal_dim_info"] = _write(animal, f"{out_dir}/animal_dim_info", "overwrite")
@@ -179,15 +185,12 @@ def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, i
     )
     counts["outcome_fact"] = _write(fact, f"{out_dir}/outcome_fact", "overwrite")
     star = _read_version(spark, out_dir)
-    gating = [c for c in star_a_key_checks(star)]
-    summary = checks.run_checks(spark, gating, f"{out_dir}/offending")
+    summary = checks.run_checks(spark, star_a_key_checks(star), f"{out_dir}/offending")
     failed = [r["check"] for r in summary.collect() if not r["passed"]]
     if failed:
         raise ValueError(f"star A checks failed, version {version} not published: {failed}")
     commit(spark, root, version)
-    counts["staging_without_fact"] = int(
-        staged.where(" OR ".join(f"{c} IS NULL" for c in FACT_JOIN_COLUMNS)).count()
-    )
+    counts["staging_without_fact"] = written["staging_without_fact"]
     log.info("star A loaded: %s", counts)
     return counts
 
