@@ -26,6 +26,7 @@ from shelterstar.plans import (
     warehouse_reports,
 )
 from shelterstar.plans.publish import read_current
+from shelterstar.sources import jdbc
 from shelterstar.sources.tables import api_pages, outcome_records, outcome_snapshots
 from shelterstar.workspace import run_dir
 
@@ -392,12 +393,37 @@ def outcome_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     return prediction.outcome_prediction(_events(spark, base_dir))
 
 
+def jdbc_publisher(spark: SparkSession):
+    """A publish step for ``daily_refresh`` when ``spark.shelterstar.jdbc.url`` is set, else ``None``.
+
+    ``spark.shelterstar.jdbc.user``, ``.password`` and ``.driver`` are passed on
+    as connection properties when present.
+    """
+    url = spark.conf.get("spark.shelterstar.jdbc.url", None)
+    if not url:
+        return None
+    props = {}
+    for name in ("user", "password", "driver"):
+        value = spark.conf.get(f"spark.shelterstar.jdbc.{name}", None)
+        if value:
+            props[name] = value
+
+    def publish(tables: dict[str, DataFrame]):
+        return jdbc.publish_jdbc(spark, tables, url, props).collect()
+
+    return publish
+
+
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily job for 2026-12-06, run twice (a rerun must not change anything); the resolved facts."""
+    """The daily job for 2026-12-06, run twice (a rerun must not change anything); the resolved facts.
+
+    Publishes to the database named by ``spark.shelterstar.jdbc.url`` when it is set.
+    """
     root = run_dir(spark, "daily_refresh")
     pages = api_pages(spark, base_dir)
-    star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE)
-    facts, _ = star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE)
+    publish = jdbc_publisher(spark)
+    star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE, publish)
+    facts, _ = star_b_jobs.daily_refresh(spark, pages, root, DEFAULT_RUN_DATE, publish)
     return facts
 
 
