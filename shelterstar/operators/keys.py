@@ -5,15 +5,17 @@ A global ``row_number()`` sends every row to one task. Instead:
 1. Exact copies are collapsed first (``groupBy`` of all columns with a count,
    which Spark combines map-side), so a group of identical rows, however
    large, is one row with a multiplicity.
-2. Distinct rows are hashed into a fixed number of buckets. The per-bucket
-   totals form a table of at most ``buckets`` rows, so broadcasting their
-   running offsets has a proven size bound.
-3. Inside each bucket a window (partitioned by bucket, ordered by the row's
-   own columns) numbers the rows; adding the bucket offset makes the keys
-   dense and unique across the table.
-4. Each distinct row is expanded back into its copies with consecutive keys.
-   Copies beyond ``COPY_CHUNK`` are generated in chunks that are spread over
-   tasks, so one hot group never lands in a single task.
+2. A group with more than ``COPY_CHUNK`` copies is cut into chunks of at most
+   that many copies; every other row is one chunk.
+3. Chunks are hashed (row values and chunk number) into a fixed number of
+   buckets. The per-bucket totals form a table of at most ``buckets`` rows,
+   so broadcasting their running offsets has a proven size bound.
+4. Inside each bucket a window (partitioned by bucket, ordered by the row's
+   own columns and chunk number) gives each chunk its first key; adding the
+   bucket offset makes the keys dense and unique across the table.
+5. Each chunk is expanded into its copies with consecutive keys. The chunks
+   of one hot group sit in different buckets, so their copies are generated
+   by many tasks.
 
 The numbering depends only on the data (hash and sort of the row's values),
 not on partitioning, so a rerun gives the same keys; identical rows are
@@ -57,62 +59,43 @@ def with_dense_keys(
 
     ``order_by`` (default: all columns) picks the hash and the order inside a
     bucket; the remaining columns break ties. Set ``rows_unique`` when no two
-    rows are identical, to skip the copy-collapsing aggregation.
+    rows are identical, to skip collapsing and expanding copies.
     ``start`` continues the keys of a table being appended to.
     """
     cols = list(df.columns)
     order = list(order_by or cols) + [c for c in cols if c not in (order_by or cols)]
     if rows_unique:
-        distinct = df.withColumn("_copies", F.lit(1).cast("long"))
+        chunks = df.select(*cols, F.lit(0).cast("long").alias("_chunk"), F.lit(1).cast("long").alias("_n"))
     else:
-        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct = distinct.withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
+        copies = F.col("_copies")
+        chunk_no = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / COPY_CHUNK).cast("long")))
+        chunks = (
+            df.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .select(*cols, "_copies", chunk_no.alias("_chunk"))
+            .select(
+                *cols,
+                "_chunk",
+                F.least(F.lit(COPY_CHUNK).cast("long"), copies - F.col("_chunk") * COPY_CHUNK).alias("_n"),
+            )
+        )
+    bucketed = chunks.withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order], F.col("_chunk")), F.lit(buckets))
     )
-    sizes = distinct.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    sizes = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_size"))
     offsets = bucket_offsets(sizes, "_bucket", "_size")
     before = (
         Window.partitionBy("_bucket")
-        .orderBy(*_order(order))
+        .orderBy(*_order(order), F.col("_chunk"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    start_col = F.lit(int(start))
-    numbered = distinct.join(F.broadcast(offsets), "_bucket").withColumn(
+    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
         "_first",
-        start_col.cast("long")
-        + F.col("_offset")
-        + F.coalesce(F.sum("_copies").over(before), F.lit(0)),
+        F.lit(int(start)).cast("long") + F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)),
     )
     if rows_unique:
         return numbered.select(F.col("_first").alias(key), *cols)
-    return expand_copies(numbered, "_first", "_copies", key, cols)
-
-
-def expand_copies(df: DataFrame, first: str, copies: str, key: str, cols: list[str]) -> DataFrame:
-    """One row per copy, keyed ``first, first + 1, ..., first + copies - 1``.
-
-    Rows with up to ``COPY_CHUNK`` copies expand in place. Larger groups are
-    first cut into chunks that are redistributed round-robin, so their copies
-    are generated by many tasks.
-    """
-    m, f = F.col(copies), F.col(first)
-    small = df.filter(m <= COPY_CHUNK).select(
-        *cols, f.alias("_from"), m.alias("_n")
-    )
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / COPY_CHUNK).cast("long")))
-    large = (
-        df.filter(m > COPY_CHUNK)
-        .select(*cols, f, m, chunk.alias("_chunk"))
-        .select(
-            *cols,
-            (f + F.col("_chunk") * COPY_CHUNK).alias("_from"),
-            F.least(F.lit(COPY_CHUNK).cast("long"), m - F.col("_chunk") * COPY_CHUNK).alias("_n"),
-        )
-        .repartition("_from")
-    )
-    pieces = small.unionByName(large)
     offset = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1))
-    return pieces.select(*cols, "_from", offset.alias("_i")).select(
-        (F.col("_from") + F.col("_i")).alias(key), *cols
+    return numbered.select(*cols, "_first", offset.alias("_i")).select(
+        (F.col("_first") + F.col("_i")).alias(key), *cols
     )
-
