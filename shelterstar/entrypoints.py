@@ -414,6 +414,11 @@ def jdbc_publisher(spark: SparkSession):
     return publish
 
 
+def outcome_prediction_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of the outcome predictor per outcome type, and its overall accuracy."""
+    return prediction.evaluate_predictions(prediction.outcome_prediction(_events(spark, base_dir)))
+
+
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily job for 2026-12-06, run twice (a rerun must not change anything); the resolved facts.
 

@@ -125,3 +125,42 @@ def baseline_accuracy(events: DataFrame, split: date = SPLIT_DATE) -> float:
 def accuracy(predictions: DataFrame) -> float:
     row = predictions.agg(F.avg((F.col("actual_outcome") == F.col("predicted_outcome")).cast("double"))).first()
     return float(row[0] or 0.0)
+
+
+EVALUATION_OVERALL = "(all outcomes)"
+
+
+def evaluate_predictions(predictions: DataFrame) -> DataFrame:
+    """Per actual outcome type: test events, predictions made, correct ones, precision and recall.
+
+    A last row, outcome ``(all outcomes)``, holds the totals and the overall
+    accuracy in both rate columns.
+    """
+    correct = F.col("actual_outcome") == F.col("predicted_outcome")
+    actual = predictions.groupBy(F.col("actual_outcome").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum(correct.cast("long")).alias("correct")
+    )
+    predicted = predictions.groupBy(F.col("predicted_outcome").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("predicted")
+    )
+    per = actual.join(predicted, "outcome", "full").select(
+        "outcome",
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        F.coalesce("predicted", F.lit(0)).cast("long").alias("predicted"),
+        F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
+    )
+    overall = per.agg(
+        F.lit(EVALUATION_OVERALL).alias("outcome"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("predicted").cast("long").alias("predicted"),
+        F.sum("correct").cast("long").alias("correct"),
+    )
+    both = per.unionByName(overall)
+    return both.select(
+        "outcome",
+        "events",
+        "predicted",
+        "correct",
+        F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).alias("precision"),
+        F.when(F.col("events") > 0, F.col("correct") / F.col("events")).alias("recall"),
+    )

@@ -48,8 +48,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     idle; a round-robin repartition fixes that. Large inputs already have at
     least as many splits as cores and are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the cluster context keep the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

@@ -148,3 +148,15 @@ def test_incremental_load_matches_per_file_counts_and_reruns_add_nothing(spark,
     facts = warehouse_jobs.incremental_facts(spark, root)
     assert facts.count() == sum(r.fact_rows for r in ledger.collect())
     assert facts.select("outcomesfact_key").distinct().count() == facts.count()
+
+
+def test_prediction_evaluation_is_consistent(spark, odd):
+    from shelterstar.plans import prediction
+
+    events = ep._events(spark, odd)
+    scored = prediction.outcome_prediction(events)
+    rows = {r.outcome: r for r in prediction.evaluate_predictions(scored).collect()}
+    overall = rows.pop(prediction.EVALUATION_OVERALL)
+    assert overall.events == overall.predicted == scored.count()
+    assert overall.correct == sum(r.correct for r in rows.values())
+    assert abs(overall.recall - prediction.accuracy(scored)) < 1e-12
