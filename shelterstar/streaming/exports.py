@@ -125,8 +125,11 @@ def late_window_counts(
 ) -> tuple[DataFrame, int]:
     """Accepted outcomes per event day, closing a day once event time passes it by ``lateness``.
 
-    Rows that arrive after their day was closed are dropped; their number is
-    taken from the query's progress reports and returned with the counts.
+    The watermark (latest event time seen minus ``lateness``) advances between
+    micro-batches; a row older than the previous batch's watermark is dropped,
+    and a day is written once the watermark passes its end. The number of
+    dropped rows is taken from the query's progress reports and returned with
+    the counts.
     """
     validated = validate_outcomes(read_export_stream(spark, folder, files_per_trigger))
     daily = (

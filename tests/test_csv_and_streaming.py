@@ -59,7 +59,8 @@ def _land(spark, folder, files):
 
     start = len(os.listdir(folder)) if os.path.isdir(folder) else 0
     for i, (name, rows) in enumerate(files, start=start):
-        df = spark.createDataFrame([r + (name,) for r in rows], list(EXPORT_COLUMNS) + ["source_file"])
+        schema = ", ".join(f"{c} string" for c in list(EXPORT_COLUMNS) + ["source_file"])
+        df = spark.createDataFrame([r + (name,) for r in rows], schema)
         out = os.path.join(folder, f"f{i:03d}")
         df.coalesce(1).write.parquet(out)
         for f in os.listdir(out):
@@ -94,3 +95,28 @@ def test_clean_rows_written_once_split_by_status(spark, tmp_path):
     assert cleaning.read_accepted(spark, str(tmp_path / "clean")).count() == 2
     rejected = cleaning.read_rejected(spark, str(tmp_path / "clean")).first()
     assert rejected.reasons == ["sex_upon_outcome"] and rejected.source_file == "f.csv"
+
+
+def test_late_window_counts_drop_only_rows_past_the_limit(spark, tmp_path):
+    import datetime as dt
+
+    def row(i, when):
+        # made-up accepted export row at the given time
+        return (f"A{i}", "Rex", when.strftime("%m/%d/%Y %I:%M:%S %p"), when.strftime("%b %Y"), "05/01/2020",
+                "Adoption", None, "Dog", "Neutered Male", "3 years", "Boxer", "Brown")
+
+    start = dt.datetime(2023, 1, 1, 10, 0, 0)
+    first = [row(i, start + dt.timedelta(days=i)) for i in range(5)]
+    second = [row(10, start + dt.timedelta(days=60))]
+    third = [row(11, start + dt.timedelta(days=61))]
+    fourth = [row(12, start + dt.timedelta(days=1))]
+    folder = str(tmp_path / "landing")
+    for name, rows in (("01", first), ("03", second), ("04", third), ("05", fourth)):
+        _land(spark, folder, [(f"site00/outcomes_2023_{name}.csv", rows)])
+    daily, dropped = exports.late_window_counts(spark, folder, str(tmp_path / "late"), lateness="10 days", files_per_trigger=1)
+    counts = {r.day.isoformat(): r.outcomes for r in daily.collect()}
+    # a row is late once it is older than the previous micro-batch's watermark: the watermark
+    # reaches 2023-02-20 with the second file, so the 2023-01-02 row of the fourth file is dropped;
+    # the closed January days are complete and the March days are still open
+    assert counts == {f"2023-01-0{d}": 1 for d in range(1, 6)}
+    assert dropped == 1

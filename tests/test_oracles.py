@@ -77,3 +77,29 @@ CASES = {
 def test_matches_duckdb(spark, odd, name):
     fn, sql = CASES[name]
     assert diff(fn(spark, odd), sql, odd) == ""
+
+
+def test_warehouse_load_facts_match_the_fact_join(spark, odd):
+    # surrogate keys are open, so compare the natural values each fact resolves to
+    facts = ep.warehouse_load(spark, odd).drop("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key")
+    sql = (
+        "WITH "
+        + wr.STAR_A_FACT_CTES
+        + "\nSELECT animal_id, animal_type, timestmp, outcome_type, outcome_subtype, monthh, yearr FROM fact"
+    )
+    assert diff(facts, sql, odd) == ""
+
+
+def test_incremental_load_facts_match_per_file_fact_join(spark, odd):
+    facts = ep.warehouse_incremental_load(spark, odd).drop("outcomesfact_key")
+    sql = (
+        "WITH "
+        + cleaning.CLEAN_OUTCOMES_CTES
+        + """,
+v AS (SELECT * FROM validated WHERE NOT (bad_datetime OR bad_dob OR bad_monthyear OR bad_sex))
+SELECT s.source_file, a.animal_id, a.animal_type, a.timestmp, s.outcome_type, s.outcome_subtype, s.monthh, s.yearr
+FROM v s JOIN v a ON s.source_file = a.source_file AND s.animal_id = a.animal_id
+  AND s.animal_type = a.animal_type AND s.timestmp = a.timestmp
+WHERE s.outcome_type IS NOT NULL AND s.monthh IS NOT NULL AND s.yearr IS NOT NULL"""
+    )
+    assert diff(facts, sql, odd) == ""
