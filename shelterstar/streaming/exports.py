@@ -18,6 +18,7 @@ schedule as an incremental batch job or adapted to a continuous trigger.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,30 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def outcome_counts(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 8) -> DataFrame:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries inside this block with ``partitions`` state-store partitions.
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (later restarts keep
+    the checkpointed number), and every micro-batch runs one task per
+    partition. Sessions tuned for large batch shuffles would make each small
+    micro-batch pay for hundreds of tasks, so the streaming jobs size their
+    state to the cluster's cores unless told otherwise. The session setting
+    is restored when the block ends.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def outcome_counts(
+    spark: SparkSession, folder: str, root: str, files_per_trigger: int = 8, partitions: int | None = None
+) -> DataFrame:
     """Running counts of accepted rows per (yearr, monthh, outcome_type); rejected rows quarantined.
 
     Returns the counts table after all available files are processed.
@@ -78,27 +102,28 @@ def outcome_counts(spark: SparkSession, folder: str, root: str, files_per_trigge
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/counts")
 
-    q1 = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{root}/checkpoints/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        validated.where(F.size("reasons") > 0)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q1 = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", f"{root}/checkpoints/counts")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q2 = (
+            validated.where(F.size("reasons") > 0)
+            .writeStream.format("parquet")
+            .option("path", f"{root}/quarantine")
+            .option("checkpointLocation", f"{root}/checkpoints/quarantine")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q1)
     _run(q2)
     return spark.read.parquet(f"{root}/counts")
 
 
-def dedupe_exports(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def dedupe_exports(spark: SparkSession, folder: str, root: str, partitions: int | None = None) -> DataFrame:
     """Each distinct export line once, with the first file it arrived in.
 
     Files are taken one per trigger in arrival order, so the first copy seen
@@ -109,19 +134,25 @@ def dedupe_exports(spark: SparkSession, folder: str, root: str) -> DataFrame:
     first = rows.dropDuplicates(list(EXPORT_COLUMNS)).select(
         *EXPORT_COLUMNS, F.col("source_file").alias("first_file")
     )
-    q = (
-        first.writeStream.format("parquet")
-        .option("path", f"{root}/distinct")
-        .option("checkpointLocation", f"{root}/checkpoints/distinct")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            first.writeStream.format("parquet")
+            .option("path", f"{root}/distinct")
+            .option("checkpointLocation", f"{root}/checkpoints/distinct")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
     return spark.read.parquet(f"{root}/distinct")
 
 
 def late_window_counts(
-    spark: SparkSession, folder: str, root: str, lateness: str = "30 days", files_per_trigger: int = 4
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    lateness: str = "30 days",
+    files_per_trigger: int = 4,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Accepted outcomes per event day, closing a day once event time passes it by ``lateness``.
 
@@ -140,14 +171,15 @@ def late_window_counts(
         .agg(F.count(F.lit(1)).alias("outcomes"))
         .select(F.to_date(F.col("w.start")).alias("day"), "outcomes")
     )
-    q = (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/daily")
-        .option("checkpointLocation", f"{root}/checkpoints/daily")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            daily.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", f"{root}/daily")
+            .option("checkpointLocation", f"{root}/checkpoints/daily")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
     dropped = 0
     for progress in q.recentProgress:
@@ -157,7 +189,9 @@ def late_window_counts(
     return spark.read.parquet(f"{root}/daily"), dropped
 
 
-def page_ingest(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 4) -> DataFrame:
+def page_ingest(
+    spark: SparkSession, folder: str, root: str, files_per_trigger: int = 4, partitions: int | None = None
+) -> DataFrame:
     """Records of each good page fetch, once per page, appended to the snapshot dataset by date.
 
     A page is identified by feed, extract day and offset; a repeated good
@@ -179,23 +213,24 @@ def page_ingest(spark: SparkSession, folder: str, root: str, files_per_trigger:
     records = good.select(
         "feed", "snapshot_date", "page_offset", F.explode("objects").alias("object")
     ).select("feed", "snapshot_date", "page_offset", *api.record_fields(F.col("object")))
-    q1 = (
-        records.writeStream.format("parquet")
-        .partitionBy("snapshot_date")
-        .option("path", f"{root}/snapshots")
-        .option("checkpointLocation", f"{root}/checkpoints/snapshots")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        classified.where(F.col("reason").isNotNull())
-        .drop("objects")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q1 = (
+            records.writeStream.format("parquet")
+            .partitionBy("snapshot_date")
+            .option("path", f"{root}/snapshots")
+            .option("checkpointLocation", f"{root}/checkpoints/snapshots")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q2 = (
+            classified.where(F.col("reason").isNotNull())
+            .drop("objects")
+            .writeStream.format("parquet")
+            .option("path", f"{root}/quarantine")
+            .option("checkpointLocation", f"{root}/checkpoints/quarantine")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q1)
     _run(q2)
     return spark.read.parquet(f"{root}/snapshots").select(
@@ -203,7 +238,9 @@ def page_ingest(spark: SparkSession, folder: str, root: str, files_per_trigger:
     )
 
 
-def star_load(spark: SparkSession, folder: str, root: str, files_per_trigger: int = 64) -> DataFrame:
+def star_load(
+    spark: SparkSession, folder: str, root: str, files_per_trigger: int = 64, partitions: int | None = None
+) -> DataFrame:
     """Append each micro-batch of export files to star A with the ledger-based incremental load.
 
     A replayed batch finds its files in the ledger and adds nothing, so the
@@ -212,15 +249,16 @@ def star_load(spark: SparkSession, folder: str, root: str, files_per_trigger: in
     from shelterstar.plans import warehouse_jobs
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse_jobs.incremental_load(spark, batch, f"{root}/star")
-
-    q = (
-        read_export_stream(spark, folder, files_per_trigger)
-        .writeStream.foreachBatch(load)
-        .option("checkpointLocation", f"{root}/checkpoints/star")
-        .trigger(availableNow=True)
-        .start()
-    )
+        warehouse_jobs.incremental_load(batch.sparkSession, batch, f"{root}/star")
+
+    with state_partitions(spark, partitions):
+        q = (
+            read_export_stream(spark, folder, files_per_trigger)
+            .writeStream.foreachBatch(load)
+            .option("checkpointLocation", f"{root}/checkpoints/star")
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
     return warehouse_jobs.read_ledger(spark, f"{root}/star")
 
