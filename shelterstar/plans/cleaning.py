@@ -151,17 +151,20 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 def write_clean_outcomes(raw: DataFrame, out_dir: str) -> dict[str, int]:
     """Validate the rows once and write them under ``out_dir``, split into accepted and rejected.
 
-    One pass writes every row with its raw text, typed columns and reasons,
-    partitioned by ``status``; ``read_accepted`` and ``read_rejected`` read
-    the two halves (the other half is pruned). Returns the accepted and
+    One pass writes every row partitioned by ``status``: rejected rows with
+    their raw text and reasons, accepted rows with their typed columns;
+    ``read_accepted`` and ``read_rejected`` read the two halves (the other
+    half is pruned). Returns the accepted and
     rejected counts, observed while writing.
     """
     require_columns(raw, EXPORT_COLUMNS)
     typed = _typed_frame(raw)
     status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+    ok = F.size("reasons") == 0
+    # rejected rows keep their raw text, accepted rows their typed values; the other half is null
     out = typed.select(
-        *raw.columns,
-        *[c.alias(f"clean_{n}") for n, c in _typed_columns().items() if n in CLEAN_COLUMNS],
+        *[F.when(~ok, F.col(c)).alias(c) if c != "source_file" else F.col(c) for c in raw.columns],
+        *[F.when(ok, c).alias(f"clean_{n}") for n, c in _typed_columns().items() if n in CLEAN_COLUMNS],
         "reasons",
         status.alias("status"),
     )
