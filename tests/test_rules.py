@@ -160,3 +160,17 @@ def test_prediction_evaluation_is_consistent(spark, odd):
     assert overall.events == overall.predicted == scored.count()
     assert overall.correct == sum(r.correct for r in rows.values())
     assert abs(overall.recall - prediction.accuracy(scored)) < 1e-12
+
+
+def test_deep_page_path_matches_top_k_path(spark, odd, monkeypatch):
+    from datetime import date
+
+    from shelterstar.plans import snapshots
+
+    snaps = ep.outcome_snapshots(spark, odd)
+    day = date(2026, 12, 4)
+    shallow = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
+    monkeypatch.setattr(snapshots, "TOP_K_PAGE_LIMIT", 10)
+    deep = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
+    assert len(shallow) == len(deep) > 0
+    assert sorted(shallow) == sorted(deep)
