@@ -174,3 +174,24 @@ def test_deep_page_path_matches_top_k_path(spark, odd, monkeypatch):
     deep = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
     assert len(shallow) == len(deep) > 0
     assert sorted(shallow) == sorted(deep)
+
+
+def test_probable_same_animal_links_transitively(spark):
+    from shelterstar.plans import event_reports
+
+    # made-up rows: A2 matches A1 as "Rex", and A3 matches A2 as "*Bo "; A9 stands alone
+    def raw_row(animal_id, name, dob):
+        return (animal_id, name, "07/04/2023 05:30:00 PM", "Jul 2023", dob, "Adoption", None, "Dog",
+                "Neutered Male", "3 years", "Boxer", "Brown", "f.csv")
+
+    rows = [
+        raw_row("A1", "Rex", "05/01/2020"),
+        raw_row("A2", " rex", "05/01/2020"),
+        raw_row("A2", "Bo", "06/02/2019"),
+        raw_row("A3", "*Bo ", "06/02/2019"),
+        raw_row("A9", "Rex", "01/01/2018"),
+    ]
+    schema = ", ".join(f"{c} string" for c in list(EXPORT_COLUMNS) + ["source_file"])
+    validated = cleaning.validate_outcomes(spark.createDataFrame(rows, schema))
+    got = {r.animal_id: (r.cluster_id, r.cluster_size) for r in event_reports.probable_same_animal(validated).collect()}
+    assert got == {"A1": ("A1", 3), "A2": ("A1", 3), "A3": ("A1", 3)}
