@@ -120,3 +120,12 @@ def test_late_window_counts_drop_only_rows_past_the_limit(spark, tmp_path):
     # the closed January days are complete and the March days are still open
     assert counts == {f"2023-01-0{d}": 1 for d in range(1, 6)}
     assert dropped == 1
+
+
+def test_csv_keeps_quoted_line_breaks(spark, tmp_path):
+    # made-up row whose name holds a line break inside quotes
+    row = ("A7", "Two\nLines", "07/04/2023 05:30:00 PM", "Jul 2023", "05/01/2020", "Adoption", "", "Dog",
+           "Neutered Male", "3 years", "Boxer", "Brown")
+    _write_csv(str(tmp_path / "outcomes_2023_07.csv"), list(EXPORT_HEADER), [row, ROWS[0]])
+    got = {r.animal_id: r for r in read_export_csv(spark, str(tmp_path)).collect()}
+    assert len(got) == 2 and got["A7"].name == "Two\nLines" and got["A7"].source_file == "outcomes_2023_07.csv"
