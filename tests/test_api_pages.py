@@ -61,3 +61,18 @@ def test_missing_page_fails_only_that_scan(spark):
     pages = _pages(spark, 3).where("page_offset <> 2")
     assert api.snapshot_extract(pages, offset_bound=5).count() == 0
     assert api.feed_fetch_health(pages, offset_bound=5).first().complete is False
+
+
+def test_snapshot_csv_round_trip_is_exact(spark, odd, tmp_path):
+    from shelterstar.sources.tables import api_pages
+
+    pages = api_pages(spark, odd)
+    root = str(tmp_path / "snap")
+    api.extract_snapshot(spark, pages, root + "/snapshots", root + "/quarantine")
+    written = api.read_snapshot_csv(spark, root + "/snapshots")
+    expected = api.snapshot_extract(pages)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+    quarantined = spark.read.schema("fetch_id bigint, snapshot_date date").parquet(root + "/quarantine")
+    assert quarantined.count() == pages.where("http_status <> 200").count() + (
+        api.classify_fetches(pages).where("reason = 'malformed'").count()
+    )
