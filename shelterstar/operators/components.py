@@ -12,6 +12,7 @@ when no label changed (one count per round comes back to the driver).
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from shelterstar.workspace import shared_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, item: str, key_cols: list[str], max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, item: str, key_cols: list[str]) -> DataFrame:
     """``(item, label)`` for every item in ``edges``; ``label`` is the smallest item of its component.
 
     ``edges`` has one row per (item, key) link; keys are the ``key_cols``.
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, item: str, key_cols: list[str], max_r
     shared_dir(edges.sparkSession)
     links = edges.select(F.col(item).alias("_item"), *key_cols).distinct().checkpoint()
     labels = links.select("_item").distinct().withColumn("_label", F.col("_item")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         key_label = links.join(labels, "_item").groupBy(*key_cols).agg(F.min("_label").alias("_klabel"))
         pulled = links.join(key_label, key_cols).groupBy("_item").agg(F.min("_klabel").alias("_new"))
         jumped = pulled.alias("a").join(
@@ -45,7 +46,4 @@ def connected_components(edges: DataFrame, item: str, key_cols: list[str], max_r
         labels = new
         log.info("components round %d: %d labels changed", round_no, changed)
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_item").alias(item), F.col("_label").alias("label"))
+            return labels.select(F.col("_item").alias(item), F.col("_label").alias("label"))
