@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelterstar.llm.batches import map_rows
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 # The word pattern that byte-level vocabularies of this family split texts with before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,10 +104,11 @@ class ForcedBoundaryEncoder:
 
     def _encode(self, fragments: list[str]) -> list[bytes]:
         if self.ranked is not None:
-            encode = self.ranked.encode
-            return [np.array(encode(f, allowed_special="all"), dtype="<u4").tobytes() for f in fragments]
+            plain, special = self.ranked.encode_ordinary, self.ranked.special_tokens_set
+            ids = (self.ranked.encode(f, allowed_special="all") if any(s in f for s in special) else plain(f) for f in fragments)
+            return [array("I", i).tobytes() for i in ids]
         found = self.library.encode_batch_fast(fragments, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def decode_batch(self, ids: list[np.ndarray]) -> list[str]:
         return self.library.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)

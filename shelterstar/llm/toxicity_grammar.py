@@ -188,7 +188,10 @@ def fit(sample: DataFrame) -> ToxicityModel:
     candidates = {r["entry"]: r["places"] for r in _best(places.where(F.col("places") >= PLACES), 20 * LEXICON)}
 
     def clean_texts(piece: pa.RecordBatch) -> dict[str, list]:
-        seen = Counter(e for t in piece.column(0).to_pylist() for e in {e for e, _ in entries(t)} if e in candidates)
+        seen: Counter = Counter()
+        for text in piece.column(0).to_pylist():
+            words = set(WORD.findall(text.lower()))
+            seen.update({e for w in words for e in (f"{w}$", *(w[:n] for n in STEMS if n <= len(w))) if e in candidates})
         return {"entry": list(seen), "n": list(seen.values())}
 
     common = map_rows(clean, "entry string, n long", clean_texts).groupBy("entry").agg(F.sum("n").alias("n"))
