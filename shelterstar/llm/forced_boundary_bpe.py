@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelterstar.llm.batches import map_rows
 
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
 # The word pattern that byte-level vocabularies of this family split texts with before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

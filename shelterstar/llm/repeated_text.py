@@ -32,7 +32,7 @@ LENGTH = 50
 GRAM = 16
 STEP = 10
 # Bytes of text in a batch of documents, windows in a run, and bytes that are merged at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 RUN_WINDOWS = 200
 MERGE_BYTES = 1 << 20
 CHUNK = 1 << 16

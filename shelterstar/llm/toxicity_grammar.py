@@ -184,7 +184,7 @@ def fit(sample: DataFrame) -> ToxicityModel:
         found = {e for t in piece.column(0).to_pylist() for e in entries(t)}
         return {"entry": [e for e, _ in found], "before": [b for _, b in found]}
 
-    places = map_rows(toxic, "entry string, before string", toxic_places).distinct().groupBy("entry").agg(F.count(F.lit(1)).alias("places"))
+    places = map_rows(toxic, "entry string, before string", toxic_places, rows=32).distinct().groupBy("entry").agg(F.count(F.lit(1)).alias("places"))
     candidates = {r["entry"]: r["places"] for r in _best(places.where(F.col("places") >= PLACES), 20 * LEXICON)}
 
     def clean_texts(piece: pa.RecordBatch) -> dict[str, list]:
