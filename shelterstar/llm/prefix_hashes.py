@@ -125,12 +125,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fingerprints of every text, of its edit with the next document, and how alike they are.
 
     Documents are taken in ascending id order; the first follows the last. They are dealt to ``parts``
-    id ranges (the session's shuffle partitions when not given), and the first document of each range is also sent
+    id ranges (four times the session's shuffle partitions when not given), and the first document of each range is also sent
     to the range before it, so one shuffle of the texts brings all neighbours together.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = rows.where("id is not null").select("id")
     cuts = ids.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []
     cuts = sorted(set(cuts))
