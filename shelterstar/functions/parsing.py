@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted spellings of an outcome time in the monthly exports.
-US_12H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"  # M/d/yyyy h:mm:ss a
-US_24H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"  # M/d/yyyy H:mm
-ISO_DATETIME_MS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?$"  # yyyy-MM-ddTHH:mm:ss[.SSS]
+US_12H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M\z"  # M/d/yyyy h:mm:ss a
+US_24H = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"  # M/d/yyyy H:mm
+ISO_DATETIME_MS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?\z"  # yyyy-MM-ddTHH:mm:ss[.SSS]
 # Accepted spellings of a birth date in the monthly exports.
-US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"  # M/d/yyyy
-ISO_DATE_MIDNIGHT = r"^\d{4}-\d{2}-\d{2}(T00:00:00(\.000)?)?$"  # yyyy-MM-dd[T00:00:00[.SSS]]
+US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"  # M/d/yyyy
+ISO_DATE_MIDNIGHT = r"^\d{4}-\d{2}-\d{2}(T00:00:00(\.000)?)?\z"  # yyyy-MM-dd[T00:00:00[.SSS]]
 # ISO 8601 as served by the outcomes API: a date, optionally with a time.
-ISO_DATE_OPT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_DATE_OPT_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
-INTEGER = r"^[+-]?\d{1,10}$"
+INTEGER = r"^[+-]?\d+\z"
 
 
 def _piece(parts: Column, i: int) -> Column:
@@ -117,7 +117,7 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Integer text (optional sign, digits only) that fits a 32-bit int, else null."""
-    value = F.when(text.rlike(INTEGER), text.cast("long"))
+    value = F.when(text.rlike(INTEGER), text.try_cast("long"))
     return F.when(value.between(-(2**31), 2**31 - 1), value.cast("int"))
 
 

@@ -32,7 +32,18 @@ PAGE_KEY: tuple[str, ...] = ("feed", "snapshot_date", "page_offset")
 
 def classify_fetches(pages: DataFrame) -> DataFrame:
     """Every fetch with its parsed objects (null unless good) and a quarantine ``reason``."""
-    objects = F.from_json(F.col("body"), PAGE_SCHEMA)
+    body = F.col("body")
+    # one JSON value that is an array: text before or after it would break one of the two wrappings
+    one_array = (
+        (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        & (F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))) == F.array(F.lit("v")))
+        & F.json_array_length(body).isNotNull()
+    )
+    # an array with elements that are no objects is valid; its objects are the records
+    mixed = F.filter(
+        F.transform(F.from_json(body, "array<string>"), lambda x: F.from_json(x, PAGE_SCHEMA.elementType)), lambda x: x.isNotNull()
+    )
+    objects = F.when(one_array, F.coalesce(F.from_json(body, PAGE_SCHEMA), mixed))
     status_ok = F.col("http_status") == 200
     return pages.select(
         "*",

@@ -160,7 +160,7 @@ FROM events WHERE dob IS NOT NULL AND outcome_type IS NOT NULL GROUP BY 1, 2"""
 def primary_breed(breed: F.Column) -> F.Column:
     """Breed up to its first '/', without one trailing ' Mix', then stripped; case kept."""
     first = F.split(breed, "/", 2).getItem(0)
-    return strip_text(F.regexp_replace(first, " Mix$", ""))
+    return strip_text(F.regexp_replace(first, r" Mix\z", ""))
 
 
 def breed_outcome_rates(events: DataFrame, min_animals: int = 50) -> DataFrame:
@@ -688,7 +688,7 @@ SELECT animal_id, animal_type, timestmp, dob,
 FROM clean WHERE dob IS NOT NULL AND timestmp IS NOT NULL AND dob > CAST(timestmp AS DATE)"""
 )
 
-AGE_TEXT = r"^-?\d{1,9} (day|week|month|year)s?$"
+AGE_TEXT = r"^-?\d+ (day|week|month|year)s?\z"
 # Length in days of each unit of the age text.
 AGE_UNIT_DAYS: tuple[tuple[str, int], ...] = (("day", 1), ("week", 7), ("month", 30), ("year", 365))
 
@@ -698,7 +698,7 @@ def age_text_consistency(validated: DataFrame) -> DataFrame:
     ok = validated.filter(F.size("reasons") == 0)
     text = F.col("age_upon_outcome")
     parts = F.split(text, " ")
-    number = F.get(parts, 0).try_cast("long")
+    number = F.get(parts, 0).try_cast("decimal(38,0)")
     unit = F.regexp_replace(F.get(parts, 1), "s$", "")
     unit_days = F.lit(None).cast("int")
     for name, days in reversed(AGE_UNIT_DAYS):
@@ -707,7 +707,7 @@ def age_text_consistency(validated: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("dob").isNull() | F.col("timestmp").isNull(), "no_dates")
         .when(text.isNull() | ~text.rlike(AGE_TEXT), "unparsed")
-        .when(number == F.floor(actual / unit_days), "consistent")
+        .when(F.coalesce(number == F.floor(actual / unit_days), F.lit(False)), "consistent")
         .otherwise("inconsistent")
     )
     return ok.groupBy("animal_type", status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
@@ -718,7 +718,7 @@ AGE_TEXT_CONSISTENCY_SQL = (
     + r""",
 v AS (
   SELECT animal_type, dob, timestmp, age_upon_outcome AS t,
-    TRY_CAST(string_split(age_upon_outcome, ' ')[1] AS BIGINT) AS num,
+    TRY_CAST(string_split(age_upon_outcome, ' ')[1] AS DECIMAL(38, 0)) AS num,
     CASE regexp_replace(string_split(age_upon_outcome, ' ')[2], 's$', '')
       WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30 WHEN 'year' THEN 365 END AS unit_days
   FROM validated
@@ -726,7 +726,7 @@ v AS (
 )
 SELECT animal_type,
   CASE WHEN dob IS NULL OR timestmp IS NULL THEN 'no_dates'
-       WHEN t IS NULL OR NOT regexp_matches(t, '^-?\d{1,9} (day|week|month|year)s?$') THEN 'unparsed'
+       WHEN t IS NULL OR NOT regexp_matches(t, '^-?\d+ (day|week|month|year)s?$') THEN 'unparsed'
        WHEN num = floor(datediff('day', dob, CAST(timestmp AS DATE)) / unit_days) THEN 'consistent'
        ELSE 'inconsistent' END AS status,
   COUNT(*) AS rows

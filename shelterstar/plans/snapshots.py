@@ -305,30 +305,20 @@ def animal_history_scd2(snapshots: DataFrame) -> DataFrame:
 # Columns that order a snapshot page after animal_id and datetime, in table order.
 PAGE_ORDER: tuple[str, ...] = ("animal_id", "datetime") + VALUE_FIELDS
 
-# Pages that end within this many rows of the start are taken with a bounded top-k.
-TOP_K_PAGE_LIMIT = 1_000_000
-
 
 def ordered_page(
     snapshots: DataFrame, feed: str, snapshot_date, offset: int, limit: int
 ) -> DataFrame:
     """One slice of a feed's snapshot in API order (binary text order, nulls last), with positions.
 
-    Each task keeps only its best ``offset + limit`` rows (a bounded top-k) as
-    long as that is at most ``TOP_K_PAGE_LIMIT``; deeper pages number every
-    row of the day with an order-preserving range partitioning instead.
+    The day's rows are partitioned by ranges of that order and numbered within
+    them, so shallow and deep pages take the same plan.
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must be non-negative")
     day = snapshots.where((F.col("feed") == feed) & (F.col("snapshot_date") == F.lit(snapshot_date)))
     order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
     cols = list(RECORD_FIELDS)
-    if offset + limit <= TOP_K_PAGE_LIMIT:
-        page = day.select(*cols).orderBy(*order).offset(offset).limit(limit)
-        numbered = page.withColumn(
-            "pos", (F.row_number().over(Window.orderBy(*order)) + offset).cast("long")
-        )
-        return numbered.select("pos", *cols)
     from shelterstar.operators.positions import with_positions
 
     positioned = with_positions(day.select(*cols), order, "pos")

@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,46 +229,40 @@ def _grow_dimension(spark, old: DataFrame | None, values: DataFrame, key: str, c
 def merge_day(spark: SparkSession, state: DataFrame | None, day_rows: DataFrame, day: date) -> DataFrame:
     """The merge state after applying one day's accepted rows to ``state``.
 
-    Per record key (feed, animal_id, datetime text): unchanged keys keep their
-    rows; a key with one row on both sides whose values changed is updated in
-    place (same key, first-loaded date kept); every other difference (added,
-    removed, or several rows) replaces the key's rows, new rows taking new keys.
-    Rows are compared as multisets, so repeated lines are kept exactly.
+    Per record key (feed, animal_id, datetime text) the distinct rows of both
+    sides are compared. Equal ones keep their surrogate keys; a key with one
+    distinct row on either side that differs is updated in place; for any other
+    difference all its rows are replaced. Copies of a row are numbered and
+    matched one to one, so only extra copies are added or removed.
     """
     new = day_rows.select(*MERGE_KEY, *MERGE_VALUES)
     if state is None:
         keyed = with_dense_keys(new, "_key")
         return keyed.withColumn("first_loaded", F.lit(day)).select(*STATE_COLUMNS)
-    old = state
-    both = (
-        old.select(*MERGE_KEY, *MERGE_VALUES, F.lit(1).alias("_o"), F.lit(0).alias("_n"))
-        .unionByName(new.select(*MERGE_KEY, *MERGE_VALUES, F.lit(0).alias("_o"), F.lit(1).alias("_n")))
-        .groupBy(*MERGE_KEY, *MERGE_VALUES)
-        .agg(F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
-    )
-    per_key = both.groupBy(*MERGE_KEY).agg(
-        F.sum("_o").alias("_old_rows"),
-        F.sum("_n").alias("_new_rows"),
-        F.sum((F.col("_o") != F.col("_n")).cast("int")).alias("_differs"),
-    )
-    kind = (
-        F.when(F.col("_differs") == 0, "same")
-        .when((F.col("_old_rows") == 1) & (F.col("_new_rows") == 1), "update")
+    row = [*MERGE_KEY, *MERGE_VALUES]
+    old_rows = state.groupBy(*row).agg(F.lit(1).alias("_o"), F.lit(0).alias("_n"))
+    new_rows = new.groupBy(*row).agg(F.lit(0).alias("_o"), F.lit(1).alias("_n"))
+    distinct = old_rows.unionByName(new_rows).groupBy(*row).agg(F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
+    kinds = distinct.groupBy(*MERGE_KEY).agg(
+        F.when(F.sum((F.col("_o") != F.col("_n")).cast("int")) == 0, "same")
+        .when((F.sum("_o") == 1) & (F.sum("_n") == 1), "update")
         .otherwise("replace")
+        .alias("_kind")
     )
-    kinds = per_key.select(*MERGE_KEY, kind.alias("_kind"))
-    null_safe = [old[c].eqNullSafe(kinds[c]) for c in MERGE_KEY]
-    old_k = old.join(kinds, null_safe, "left").drop(*[kinds[c] for c in MERGE_KEY])
-    kept = old_k.where("_kind = 'same'").select(*STATE_COLUMNS)
-    updated_keys = old_k.where("_kind = 'update'").select(*MERGE_KEY, "_key", "first_loaded")
-    updates = new.join(updated_keys, [new[c].eqNullSafe(updated_keys[c]) for c in MERGE_KEY]).select(
-        "_key", *[new[c] for c in MERGE_KEY], *MERGE_VALUES, "first_loaded"
-    )
-    replace_keys = kinds.where("_kind = 'replace'").select(*MERGE_KEY)
-    inserted = new.join(replace_keys, [new[c].eqNullSafe(replace_keys[c]) for c in MERGE_KEY], "left_semi")
-    start = int(old.agg(F.max("_key")).first()[0] or 0) + 1
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        """Rows with their kind and ``_match``: equal on both sides for rows that keep their key."""
+        joined = rows.join(kinds.select(*[F.col(c).alias(f"_k_{c}") for c in MERGE_KEY], "_kind"), [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in MERGE_KEY])
+        copy = F.row_number().over(Window.partitionBy(*row).orderBy("_key" if "_key" in rows.columns else F.lit(1)))
+        values = F.when(F.col("_kind") == "same", F.to_json(F.struct(*MERGE_VALUES)))
+        return joined.withColumn("_match", F.struct(*MERGE_KEY, values.alias("_values"), copy.alias("_copy")))
+
+    known = numbered(state).where("_kind <> 'replace'").select("_match", "_key", "first_loaded")
+    matched = numbered(new).join(known, "_match", "left").select("_key", *row, "first_loaded")
+    inserted = matched.where("_key IS NULL").select(*row)
+    start = int(state.agg(F.max("_key")).first()[0] or 0) + 1
     inserts = with_dense_keys(inserted, "_key", start=start).withColumn("first_loaded", F.lit(day))
-    return kept.unionByName(updates).unionByName(inserts.select(*STATE_COLUMNS))
+    return matched.where("_key IS NOT NULL").select(*STATE_COLUMNS).unionByName(inserts.select(*STATE_COLUMNS))
 
 
 def incremental_star_merge(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:

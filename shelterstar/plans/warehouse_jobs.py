@@ -274,7 +274,8 @@ def _load_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
             F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
         )
     )
-    per_file.write.mode("append").parquet(f"{root}/ledger")
+    # one file, so that the batch becomes visible as a whole
+    per_file.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
     log.info("incremental load: committed batch %s", batch)
     return batch
 

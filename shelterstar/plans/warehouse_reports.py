@@ -487,7 +487,7 @@ def year_over_year_change(clean: DataFrame) -> DataFrame:
     type, ``prev_facts`` is 0 and ``change_pct`` is null.
     """
     counts = weighted_facts(clean).groupBy("outcome_type", "yearr").agg(_facts_sum().alias("facts"))
-    prev = counts.select("outcome_type", (F.col("yearr") + 1).alias("yearr"), F.col("facts").alias("prev_facts"))
+    prev = counts.select("outcome_type", (F.col("yearr").cast("long") + 1).alias("yearr"), F.col("facts").alias("prev_facts"))
     joined = counts.join(prev, ["outcome_type", "yearr"], "left").withColumn(
         "prev_facts", F.coalesce(F.col("prev_facts"), F.lit(0)).cast("long")
     )

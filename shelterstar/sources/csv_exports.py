@@ -8,8 +8,7 @@ positions named in that header pick the columns of that file's data lines.
 With ``multiLine`` on (needed for quoted line breaks) a file is never split
 between tasks, so within a file the header is the line with the lowest
 ``monotonically_increasing_id``. The header table has one row per file and
-is joined back to the lines; nothing is collected except the names of files
-whose header lacks a required column, which fail the read.
+is joined back to the lines. Files whose header lacks a required column fail the read.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from shelterstar.functions import null_if_missing
 from shelterstar.sources.tables import EXPORT_COLUMNS
+from shelterstar.workspace import run_dir
 
 # Header names of the export files and the column each one fills, in file order.
 EXPORT_HEADER: dict[str, str] = {
@@ -39,7 +39,14 @@ EXPORT_HEADER: dict[str, str] = {
     "Color": "color",
 }
 
-MAX_COLUMNS = 32
+
+
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """Fields of the widest header line; commas inside quotes only make the result larger."""
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder)
+    headers = text.where(F.col("value").contains(next(iter(EXPORT_HEADER))))
+    widest = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    return max(widest or 0, len(EXPORT_HEADER))
 
 
 def _relative(spark: SparkSession, folder: str) -> str:
@@ -48,14 +55,15 @@ def _relative(spark: SparkSession, folder: str) -> str:
     return path.toUri().getPath().rstrip("/")
 
 
-def read_export_csv(spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of the ``*.csv`` files under ``folder`` as the twelve export columns plus ``source_file``.
 
     Columns are bound by header name; a field that is empty or a missing-value
     token becomes null, every other field keeps its exact text (spaces,
     quotes, commas). ``source_file`` is the file's path relative to ``folder``.
-    Raises ``ValueError`` naming the files whose header lacks a required column.
+    Raises ``ValueError`` if a file's header lacks a required column; the error names a table of all such files.
     """
+    max_columns = _widest_header(spark, folder)
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     lines = (
         spark.read.schema(positional)
@@ -87,10 +95,14 @@ def read_export_csv(spark: SparkSession, folder: str, max_columns: int = MAX_COL
     missing = F.concat_ws(
         ", ", *[F.when(F.col(f"_pos_{col}") == 0, F.lit(name)) for name, col in EXPORT_HEADER.items()]
     )
-    bad = headers.select("_hfile", missing.alias("missing")).where("missing <> ''").limit(20).collect()
-    if bad:
-        detail = "; ".join(f"{r['_hfile']}: {r['missing']}" for r in bad)
-        raise ValueError(f"export files lack required header columns: {detail}")
+    bad = headers.select(F.col("_hfile").alias("source_file"), missing.alias("missing")).where("missing <> ''")
+    first_bad = bad.first()
+    if first_bad:
+        listed = run_dir(spark, "export_header_errors")
+        bad.write.parquet(listed)
+        raise ValueError(
+            f"export files lack required header columns, such as {first_bad['source_file']}: {first_bad['missing']}; all are listed in {listed}"
+        )
     d, h = lines.alias("d"), headers.alias("h")
     data = d.join(h, (F.col("d._file") == F.col("h._hfile")) & (F.col("d._line") > F.col("h._header_line")))
     root = _relative(spark, folder)

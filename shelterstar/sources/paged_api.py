@@ -16,7 +16,10 @@ Register once per session and read::
 
     register(spark)
     spark.read.format("paged_json").option("url", "https://host/resource.json?$limit={limit}"
-        "&$offset={offset}&$order={order}").option("limit", 50000).load()
+        "&$offset={offset}&$order={order}").option("limit", 50000).option("offset_bound", 1000000).load()
+
+``offset_bound`` is required. A full last page means that records lie beyond the bound, and fails
+the read. ``headers`` takes request headers as a JSON object.
 """
 
 from __future__ import annotations
@@ -44,7 +47,6 @@ FIELDS: tuple[str, ...] = (
 
 DEFAULT_LIMIT = 50_000
 DEFAULT_ORDER = "animal_id"
-DEFAULT_OFFSET_BOUND = 157_000
 
 
 class PageOffset(InputPartition):
@@ -57,7 +59,10 @@ class PagedJsonReader(DataSourceReader):
         self.url = options["url"]
         self.limit = int(options.get("limit", DEFAULT_LIMIT))
         self.order = options.get("order", DEFAULT_ORDER)
-        self.bound = int(options.get("offset_bound", DEFAULT_OFFSET_BOUND))
+        if "offset_bound" not in options:
+            raise ValueError("the option offset_bound is required: offsets at or beyond it are not read")
+        self.bound = int(options["offset_bound"])
+        self.headers = {"accept": "application/json"} | json.loads(options.get("headers", "{}"))
         self.timeout = float(options.get("timeout_seconds", 60))
 
     def partitions(self):
@@ -66,7 +71,7 @@ class PagedJsonReader(DataSourceReader):
     def _fetch(self, offset: int) -> str:
         address = self.url.format(offset=offset, limit=self.limit, order=self.order)
         if address.startswith(("http://", "https://")):
-            request = urllib.request.Request(address, headers={"accept": "application/json"})
+            request = urllib.request.Request(address, headers=self.headers)
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
                 if response.status != 200:
                     raise OSError(f"{address}: HTTP {response.status}")
@@ -79,6 +84,8 @@ class PagedJsonReader(DataSourceReader):
         records = json.loads(self._fetch(partition.offset))
         if not isinstance(records, list):
             raise ValueError(f"page at offset {partition.offset} is not a JSON array")
+        if partition.offset + self.limit >= self.bound and len(records) >= self.limit:
+            raise ValueError(f"the last planned page (offset {partition.offset}) is full: raise offset_bound ({self.bound})")
         for record in records:
             yield tuple(None if record.get(k) is None else str(record.get(k)) for k in FIELDS)
 

@@ -40,28 +40,10 @@ RECORD_FIELDS: tuple[str, ...] = (
 )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing and validation are the costly per-row work. A landed file with a
-    single row group is read by one task, which would leave the other cores
-    idle; a round-robin repartition fixes that. Large inputs already have at
-    least as many splits as cores and are returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without direct access to the cluster context keep the scan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One landed table as a DataFrame, spread over the cluster's cores when it is small."""
-    return spread_small_input(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One landed table as a DataFrame; ``partitions`` deals its rows out anew, for inputs of few large row groups."""
+    table = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return table.repartition(partitions) if partitions else table
 
 
 def outcome_records(spark: SparkSession, base_dir: str) -> DataFrame:

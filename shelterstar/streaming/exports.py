@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,12 @@ def dedupe_exports(spark: SparkSession, folder: str, root: str, partitions: int
     return spark.read.parquet(f"{root}/distinct")
 
 
+def _as_utc(wall_clock: Column) -> Column:
+    """A wall-clock time as the same time in UTC, whatever the session time zone."""
+    of_day = F.hour(wall_clock) * 3_600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
+    return F.timestamp_seconds(F.unix_date(wall_clock.cast("date")).cast("long") * 86_400 + of_day)
+
+
 def late_window_counts(
     spark: SparkSession,
     folder: str,
@@ -165,11 +171,11 @@ def late_window_counts(
     validated = validate_outcomes(read_export_stream(spark, folder, files_per_trigger))
     daily = (
         validated.where((F.size("reasons") == 0) & F.col("timestmp").isNotNull())
-        .select(F.col("timestmp").cast("timestamp").alias("event_time"))
+        .select(_as_utc(F.col("timestmp")).alias("event_time"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("outcomes"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "outcomes")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86_400).cast("int")).alias("day"), "outcomes")
     )
     with state_partitions(spark, partitions):
         q = (
@@ -190,13 +196,13 @@ def late_window_counts(
 
 
 def page_ingest(
-    spark: SparkSession, folder: str, root: str, files_per_trigger: int = 4, partitions: int | None = None
+    spark: SparkSession, folder: str, root: str, files_per_trigger: int = 4, offset_bound: int = api.OFFSET_BOUND
 ) -> DataFrame:
-    """Records of each good page fetch, once per page, appended to the snapshot dataset by date.
+    """Records of every complete page scan, kept equal to the batch extract of all fetches that have arrived.
 
-    A page is identified by feed, extract day and offset; a repeated good
-    fetch of the same page within the watermark delay is dropped. Failed and
-    malformed fetches go to the quarantine sink.
+    Each micro-batch lands its fetches under its own number, so a replayed batch replaces itself, and quarantines the failed and
+    malformed ones. The days that it touched are then extracted anew from all their landed fetches, by the same page choice as
+    the batch extract, and replace their partition of the snapshot dataset. Repeats and late fetches count however late they come.
     """
     fetches = (
         spark.readStream.schema(PAGE_SCHEMA)
@@ -204,38 +210,32 @@ def page_ingest(
         .option("recursiveFileLookup", True)
         .parquet(folder)
     )
-    classified = api.classify_fetches(fetches)
-    good = (
-        classified.where(F.col("reason").isNull() & (F.col("page_offset") < api.OFFSET_BOUND))
-        .withWatermark("fetched_at", "1 day")
-        .dropDuplicatesWithinWatermark(["feed", "snapshot_date", "page_offset"])
-    )
-    records = good.select(
-        "feed", "snapshot_date", "page_offset", F.explode("objects").alias("object")
-    ).select("feed", "snapshot_date", "page_offset", *api.record_fields(F.col("object")))
-    with state_partitions(spark, partitions):
-        q1 = (
-            records.writeStream.format("parquet")
+
+    def land(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{root}/fetches/batch={number}")
+        own = session.read.schema(PAGE_SCHEMA).parquet(f"{root}/fetches/batch={number}")
+        api.quarantined_fetches(api.classify_fetches(own)).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
+        landed = session.read.schema(PAGE_SCHEMA).parquet(f"{root}/fetches")
+        touched = landed.join(F.broadcast(own.select("snapshot_date").distinct()), "snapshot_date", "left_semi")
+        rows, _, _ = api.snapshot_rows(touched, offset_bound=offset_bound)
+        (
+            rows.select("feed", "snapshot_date", "page_offset", *RECORD_FIELDS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
-            .option("path", f"{root}/snapshots")
-            .option("checkpointLocation", f"{root}/checkpoints/snapshots")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q2 = (
-            classified.where(F.col("reason").isNotNull())
-            .drop("objects")
-            .writeStream.format("parquet")
-            .option("path", f"{root}/quarantine")
-            .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-            .trigger(availableNow=True)
-            .start()
+            .parquet(f"{root}/snapshots")
         )
-    _run(q1)
-    _run(q2)
-    return spark.read.parquet(f"{root}/snapshots").select(
-        "feed", "snapshot_date", "page_offset", *RECORD_FIELDS
+
+    _run(
+        fetches.writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{root}/checkpoints/pages")
+        .trigger(availableNow=True)
+        .start()
     )
+    columns = ["feed string", "page_offset long", *(f"{c} string" for c in RECORD_FIELDS), "snapshot_date date"]
+    snapshots = spark.read.schema(", ".join(columns)).parquet(f"{root}/snapshots")
+    return snapshots.select("feed", "snapshot_date", "page_offset", *RECORD_FIELDS)
 
 
 def star_load(

@@ -22,7 +22,7 @@ def _pages(folder, available, limit=2, bound=5):
     return os.path.join(folder, "page_{offset}.json")
 
 
-@pytest.mark.parametrize("available,expected", [(0, 0), (3, 3), (9, 6)])
+@pytest.mark.parametrize("available,expected", [(0, 0), (3, 3), (5, 5)])
 def test_paging_cases(spark, tmp_path, available, expected):
     register(spark)
     url = _pages(str(tmp_path / "pages"), available)
@@ -33,6 +33,14 @@ def test_paging_cases(spark, tmp_path, available, expected):
     assert all(r.outcome_type is None and r.name == 'Kiwi "K", Jr' for r in got)
 
 
+def test_full_last_page_fails_instead_of_losing_records(spark, tmp_path):
+    register(spark)
+    url = _pages(str(tmp_path / "pages"), 9)
+    rows = spark.read.format("paged_json").option("url", url).option("limit", 2).option("offset_bound", 5).load()
+    with pytest.raises(Exception, match="last planned page"):
+        rows.collect()
+
+
 def test_snapshot_extract_writes_one_dated_partition(spark, tmp_path):
     url = _pages(str(tmp_path / "pages"), 3)
     root = str(tmp_path / "snapshots")

@@ -162,18 +162,19 @@ def test_prediction_evaluation_is_consistent(spark, odd):
     assert abs(overall.recall - prediction.accuracy(scored)) < 1e-12
 
 
-def test_deep_page_path_matches_top_k_path(spark, odd, monkeypatch):
+def test_page_is_a_slice_of_the_sorted_rows(spark, odd):
     from datetime import date
 
     from shelterstar.plans import snapshots
 
     snaps = ep.outcome_snapshots(spark, odd)
     day = date(2026, 12, 4)
-    shallow = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
-    monkeypatch.setattr(snapshots, "TOP_K_PAGE_LIMIT", 10)
-    deep = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
-    assert len(shallow) == len(deep) > 0
-    assert sorted(shallow) == sorted(deep)
+    page = [tuple(r) for r in snapshots.ordered_page(snaps, "feed-000", day, 700, 300).collect()]
+    order = [F.col(c).asc_nulls_last() for c in snapshots.PAGE_ORDER]
+    rows = snaps.where((F.col("feed") == "feed-000") & (F.col("snapshot_date") == F.lit(day))).orderBy(*order)
+    expected = rows.select(*snapshots.RECORD_FIELDS).offset(700).limit(300).collect()
+    assert len(page) > 0
+    assert sorted(page) == [(701 + i, *r) for i, r in enumerate(expected)]
 
 
 def test_probable_same_animal_links_transitively(spark):
