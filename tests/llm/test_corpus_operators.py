@@ -213,7 +213,7 @@ def test_page_text_without_furniture_and_shared_lines(spark):
     made += [(6, None, None), (7, "x", ""), (8, "http://b.org/5", plain.format(5))]
     found = {r.id: r.text for r in page_differencing.extract_main_text(spark.createDataFrame(made, "page_id long, url string, html string"), ranges=1).collect()}
     assert found == {0: "A & 0\nOne two 0\nSame", 1: "A & 1\nOne two 1\nSame", 2: "A & 2\nOne two 2\nSame",
-                     3: "Text 3", 4: "Text 4", 5: "Text 5", 6: "", 7: "", 8: "Text 5"}
+                     3: "Text 3", 4: "Text 4", 5: "Text 5", 6: "", 7: "", 8: "Text 5"}
 
 
 def test_url_rules_and_models(spark):
@@ -262,7 +262,7 @@ def test_empty_tables(spark):
         page_differencing.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")),
         url_language_model.judge_urls(spark.createDataFrame([], "page_id long, url string")),
         embedding_groups.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")),
-    ]
+    ]
     assert [frame.count() for frame in empty] == [0] * len(empty)
     model = toxicity_grammar.fit(toxicity_grammar.labelled_sample(docs, spark.createDataFrame([], "doc_id long, toxic int")))
     assert toxicity_grammar.score_texts(docs, model).count() == 0 and toxicity_grammar.drop_toxic(docs, model).count() == 0
