@@ -44,7 +44,7 @@ def test_wide_csv_files_are_read(spark, tmp_path):
 
 def _snapshot_row(day, animal_id, name, outcome="Adoption"):
     return ("f", day, animal_id, name, "2023-07-04T17:30:00.000", "2023-07-01T00:00:00.000", "2020-01-01T00:00:00.000", outcome,
-            "Dog", "Neutered Male", "3 years", "Boxer", "Brown")
+            "Dog", "Neutered Male", "3 years", "Boxer", "Brown")
 
 
 def test_merge_keeps_the_keys_of_lines_landed_twice(spark, tmp_path):
