@@ -17,9 +17,11 @@ from shelterstar.plans import api_pages as api
 from shelterstar.plans import (
     cleaning,
     event_reports,
+    forecast,
     prediction,
     quality,
     snapshots,
+    star_a,
     star_b,
     star_b_jobs,
     warehouse_jobs,
@@ -32,6 +34,8 @@ from shelterstar.workspace import run_dir
 
 # Reporting date used when a report is run without one, so results are reproducible.
 DEFAULT_AS_OF = date(2026, 12, 31)
+# Start of the twelve months that the registered forecast covers; the recorded outcomes show how good it is.
+FORECAST_START = date(2025, 12, 1)
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,6 +387,18 @@ def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse_jobs.incremental_facts(spark, root)
 
 
+def stored_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and store star A, then answer the five standard reports from its stored tables alone."""
+    root, accepted = _write_clean(spark, base_dir, "stored_star_reports")
+    star_a.load_star_a(spark, accepted, f"{root}/star")
+    return warehouse_reports.stored_star_reports(star_a.read_star_a(spark, f"{root}/star"), DEFAULT_AS_OF)
+
+
+def outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected outcomes per animal type for the twelve months from ``FORECAST_START`` on."""
+    return forecast.outcome_forecast(_events(spark, base_dir), FORECAST_START)
+
+
 def probable_same_animal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Animal ids that probably belong to the same animal, grouped transitively."""
     return event_reports.probable_same_animal(_validated(spark, base_dir))

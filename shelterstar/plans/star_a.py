@@ -77,13 +77,11 @@ def build_star_a(clean: DataFrame) -> StarA:
     timing_dim = with_dense_keys(
         clean.select("monthh", "yearr").distinct(), "time_dim_key", rows_unique=True
     )
-    fact = build_outcome_fact(staging, animal, outcome_dim, timing_dim)
+    fact = number_facts(fact_pairs(staging, animal, outcome_dim, timing_dim))
     return StarA(staging, animal, outcome_dim, timing_dim, fact)
 
 
-def build_outcome_fact(
-    staging: DataFrame, animal: DataFrame, outcome_dim: DataFrame, timing_dim: DataFrame
-) -> DataFrame:
+def fact_pairs(staging: DataFrame, animal: DataFrame, outcome_dim: DataFrame, timing_dim: DataFrame) -> DataFrame:
     """Replace each staging row's natural keys by the three dimension keys.
 
     The two small dimensions are joined without a hint: Spark broadcasts them
@@ -96,9 +94,13 @@ def build_outcome_fact(
         .join(timing_dim, ["monthh", "yearr"])
         .select("temp_key", *EVENT_KEY, "outcome_dim_key", "time_dim_key")
     )
-    pairs = keyed.join(animal.select("animal_dim_key", *EVENT_KEY), list(EVENT_KEY)).select(
+    return keyed.join(animal.select("animal_dim_key", *EVENT_KEY), list(EVENT_KEY)).select(
         "temp_key", "animal_dim_key", "outcome_dim_key", "time_dim_key"
     )
+
+
+def number_facts(pairs: DataFrame) -> DataFrame:
+    """The fact rows of ``fact_pairs`` with their own dense key. Reads ``pairs`` twice."""
     return with_dense_keys(
         pairs, "outcomesfact_key", order_by=["temp_key", "animal_dim_key"], rows_unique=True
     ).select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key")
@@ -177,12 +179,15 @@ def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, i
         staged.select("outcome_type", "outcome_subtype").distinct(), "outcome_dim_key", rows_unique=True
     )
     counts["outcome_dim"] = _write(outcome_dim, f"{out_dir}/outcome_dim", "overwrite")
-    fact = build_outcome_fact(
+    pairs = fact_pairs(
         staged,
         spark.read.parquet(f"{out_dir}/animal_dim_info"),
         spark.read.parquet(f"{out_dir}/outcome_dim"),
         spark.read.parquet(f"{out_dir}/timing_dim"),
     )
+    # numbering reads the pairs twice; store them so that the join runs once
+    pairs.write.parquet(f"{out_dir}/fact_pairs")
+    fact = number_facts(spark.read.parquet(f"{out_dir}/fact_pairs"))
     counts["outcome_fact"] = _write(fact, f"{out_dir}/outcome_fact", "overwrite")
     star = _read_version(spark, out_dir)
     summary = checks.run_checks(spark, star_a_key_checks(star), f"{out_dir}/offending")

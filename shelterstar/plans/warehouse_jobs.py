@@ -10,19 +10,30 @@ only when its row is added to the ledger, which is the last write of the
 run; readers filter each table to committed batches. A run that stops
 before that leaves nothing visible, and the next run loads the same files
 again under a new batch id, so no row is lost or doubled.
+
+A corrected export file is sent again as a later delivery. Its batch replaces
+the file's earlier one: readers take a file's rows from its latest delivery
+in the ledger, so they see the old rows or the new ones. Keys of replaced
+rows are not used again.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import checks
-from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES, validate_outcomes, with_reasons
+from shelterstar.plans.cleaning import (
+    CLEAN_OUTCOMES_CTES,
+    read_accepted,
+    validate_outcomes,
+    with_reasons,
+    write_clean_outcomes,
+)
 from shelterstar.plans.publish import new_version_id
 from shelterstar.plans.star_a import (
     ANIMAL_COLUMNS,
@@ -34,6 +45,7 @@ from shelterstar.plans.star_a import (
     resolved_facts,
 )
 from shelterstar.plans.warehouse_reports import STAR_A_FACT_CTES
+from shelterstar.sources.csv_exports import read_export_csv
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +64,17 @@ def warehouse_load(spark: SparkSession, clean: DataFrame, root: str) -> DataFram
     return resolved_facts(read_star_a(spark, root))
 
 
+def load_export_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the headed export CSV files under ``folder`` into an empty star A under ``root/star``; the resolved facts.
+
+    All files are one load. Rejected rows stay under ``root/clean`` with their
+    file and reasons. A file that lacks a column fails the load before any
+    table is published.
+    """
+    write_clean_outcomes(read_export_csv(spark, folder), f"{root}/clean")
+    return warehouse_load(spark, read_accepted(spark, f"{root}/clean"), f"{root}/star")
+
+
 def load_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """Rows written per table (and staging rows without a fact) as a small table."""
     return spark.createDataFrame(sorted(counts.items()), LOAD_REPORT_SCHEMA)
@@ -133,6 +156,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("staging_rows", T.LongType(), False),
         T.StructField("rejected_rows", T.LongType(), False),
         T.StructField("fact_rows", T.LongType(), False),
+        T.StructField("delivery", T.IntegerType(), False),
+        T.StructField("replaced_rows", T.LongType(), False),
     ]
 )
 INCREMENTAL_TABLES: tuple[str, ...] = ("temp_table", "animal_dim_info", "outcome_dim", "timing_dim", "outcome_fact")
@@ -154,20 +179,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Committed files and batches of an incrementally loaded star A."""
+    """Every committed delivery of a file, with its batch, its rows and the staging rows that it replaced."""
     path = f"{root}/ledger"
     if not _exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).fillna({"delivery": 1, "replaced_rows": 0})
+
+
+def latest_deliveries(ledger: DataFrame) -> DataFrame:
+    """The ledger row of each file's latest delivery."""
+    latest = Window.partitionBy("source_file").orderBy(F.desc("delivery"))
+    return ledger.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+
 
+def read_committed(
+    spark: SparkSession, root: str, table: str, ledger: DataFrame | None = None, replaced: bool = False
+) -> DataFrame | None:
+    """A table of an incrementally loaded star, restricted to committed batches.
 
-def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """A table of an incrementally loaded star, restricted to committed batches."""
+    Rows of replaced deliveries are left out unless ``replaced`` is set.
+    Tables read with the same ``ledger`` belong to the same state of the star.
+    """
     path = f"{root}/tables/{table}"
     if not _exists(spark, path):
         return None
-    batches = read_ledger(spark, root).select("batch").distinct()
-    return spark.read.parquet(path).join(batches, "batch", "left_semi").drop("batch")
+    ledger = read_ledger(spark, root) if ledger is None else ledger
+    rows = spark.read.parquet(path)
+    if "source_file" in rows.columns and not replaced:
+        return rows.join(latest_deliveries(ledger), ["batch", "source_file"], "left_semi").drop("batch")
+    return rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
 
 
 def _next_key(df: DataFrame | None, key: str) -> int:
@@ -178,16 +218,19 @@ def _next_key(df: DataFrame | None, key: str) -> int:
 
 
 def incremental_load(
-    spark: SparkSession, raw: DataFrame, root: str, files_per_batch: int | None = None
+    spark: SparkSession, raw: DataFrame, root: str, files_per_batch: int | None = None, delivery: int = 1
 ) -> DataFrame:
     """Append the export files of ``raw`` not yet in the ledger to the star A under ``root``.
 
     Pending files are taken in ascending name order, ``files_per_batch`` at a
     time (default: all of them in one batch). Each batch is committed on its
     own, so a stop loses at most the batch in progress, which the next run
-    loads again. Returns the ledger rows written by this run.
+    loads again. Files sent again, corrected, are loaded with the next
+    ``delivery`` number and replace their earlier rows; a delivery already
+    loaded, or older than the one loaded, is skipped. Returns the ledger rows
+    written by this run.
     """
-    done = read_ledger(spark, root).select("source_file")
+    done = read_ledger(spark, root).where(F.col("delivery") >= delivery).select("source_file").distinct()
     names = raw.select("source_file").distinct().join(done, "source_file", "left_anti")
     pending = sorted(r[0] for r in names.collect())
     if not pending:
@@ -196,17 +239,26 @@ def incremental_load(
     batches = []
     for i in range(0, len(pending), size):
         files = pending[i : i + size]
-        batches.append(_load_batch(spark, raw.where(F.col("source_file").isin(files)), root))
+        batches.append(_load_batch(spark, raw.where(F.col("source_file").isin(files)), root, delivery))
     return read_ledger(spark, root).where(F.col("batch").isin(batches))
 
 
-def _load_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
+def _check_references(spark: SparkSession, fact: DataFrame, dimensions: dict[str, DataFrame], offending: str) -> None:
+    """Raise unless every key of ``fact`` is in its dimension."""
+    keys = [checks.foreign_key("outcome_fact", fact, KEY_OF[t], t, df, KEY_OF[t]) for t, df in dimensions.items()]
+    failed = [r["check"] for r in checks.run_checks(spark, keys, offending).collect() if not r["passed"]]
+    if failed:
+        raise ValueError(f"star A checks failed, batch not committed: {failed}")
+
+
+def _load_batch(spark: SparkSession, rows: DataFrame, root: str, delivery: int) -> str:
     """Load one batch of export files; commit it by appending its ledger rows last. Returns the batch id."""
     batch = new_version_id()
     validated = validate_outcomes(rows)
     clean = validated.where(F.size("reasons") == 0).select("source_file", *STAGING_COLUMNS)
 
-    existing = {t: read_committed(spark, root, t) for t in INCREMENTAL_TABLES}
+    ledger = read_ledger(spark, root)
+    existing = {t: read_committed(spark, root, t, ledger, replaced=True) for t in INCREMENTAL_TABLES}
     staging = with_dense_keys(clean, "temp_key", start=_next_key(existing["temp_table"], "temp_key"))
     out = f"{root}/tables"
 
@@ -250,6 +302,8 @@ def _load_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
         rows_unique=True,
     ).select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key", "source_file")
     append("outcome_fact", fact)
+    dimensions = {"outcome_dim": whole("outcome_dim"), "timing_dim": whole("timing_dim"), "animal_dim_info": animal}
+    _check_references(spark, this_batch("outcome_fact"), dimensions, f"{root}/offending/{batch}")
 
     files = rows.select("source_file").distinct()
     per_file = (
@@ -266,12 +320,19 @@ def _load_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
             "source_file",
             "left",
         )
+        .join(
+            latest_deliveries(ledger).select("source_file", F.col("staging_rows").alias("replaced_rows")),
+            "source_file",
+            "left",
+        )
         .select(
             "source_file",
             F.lit(batch).alias("batch"),
             F.coalesce("staging_rows", F.lit(0)).cast("long").alias("staging_rows"),
             F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"),
             F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
+            F.lit(delivery).alias("delivery"),
+            F.coalesce("replaced_rows", F.lit(0)).cast("long").alias("replaced_rows"),
         )
     )
     # one file, so that the batch becomes visible as a whole
@@ -295,18 +356,26 @@ INCREMENTAL_FACT_COLUMNS: tuple[str, ...] = (
 
 def incremental_facts(spark: SparkSession, root: str) -> DataFrame:
     """Committed facts of an incrementally loaded star A, resolved, with the file of their batch."""
-    fact = read_committed(spark, root, "outcome_fact")
+    ledger = read_ledger(spark, root)
+    fact = read_committed(spark, root, "outcome_fact", ledger)
     if fact is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in INCREMENTAL_FACT_COLUMNS))
-    animal = read_committed(spark, root, "animal_dim_info").select("animal_dim_key", *EVENT_KEY)
+    animal = read_committed(spark, root, "animal_dim_info", ledger).select("animal_dim_key", *EVENT_KEY)
     return (
         fact.join(animal, "animal_dim_key")
-        .join(read_committed(spark, root, "outcome_dim"), "outcome_dim_key")
-        .join(read_committed(spark, root, "timing_dim"), "time_dim_key")
+        .join(read_committed(spark, root, "outcome_dim", ledger), "outcome_dim_key")
+        .join(read_committed(spark, root, "timing_dim", ledger), "time_dim_key")
         .select(*INCREMENTAL_FACT_COLUMNS)
     )
 
 
+def delivered_facts(spark: SparkSession, root: str) -> DataFrame:
+    """``incremental_facts`` with the number of the delivery that each file's rows come from."""
+    deliveries = latest_deliveries(read_ledger(spark, root)).select("source_file", "delivery")
+    key, file, *values = INCREMENTAL_FACT_COLUMNS
+    return incremental_facts(spark, root).join(deliveries, "source_file").select(key, file, "delivery", *values)
+
+
 # DuckDB: the ledger after loading every export file, where a file's facts pair only its own rows.
 INCREMENTAL_LOAD_LEDGER_SQL = (
     "WITH "

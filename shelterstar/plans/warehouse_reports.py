@@ -13,8 +13,9 @@ written out; the tests compare the two.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterstar.functions import (
@@ -28,7 +29,7 @@ from shelterstar.functions import (
 from shelterstar.operators.running import running_total
 from shelterstar.operators.topk import top_k_per_group
 from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES
-from shelterstar.plans.star_a import EVENT_KEY, animals_with_facts, weighted_facts
+from shelterstar.plans.star_a import EVENT_KEY, StarA, animals_with_facts, weighted_facts
 
 # DuckDB: the outcome facts of star A, one row per fact, with the outcome and
 # timing columns of the staging row and the animal columns of the matched
@@ -581,3 +582,52 @@ groups AS (
 SELECT animal_id, animal_type, timestmp, rows, rows * good AS facts FROM groups"""
 )
 
+
+# -- the standard reports on a stored star ---------------------------------------------
+
+
+def stored_star_reports(star: StarA, as_of: date | str | None = None) -> DataFrame:
+    """The five standard reports of a stored star A as lines of one table: report, item, total, percentage."""
+    staged = star.temp_table
+
+    def lines(report: str, rows: DataFrame, item: Column, total: str, percentage: Column | None = None) -> DataFrame:
+        share = F.lit(None) if percentage is None else percentage
+        return rows.select(
+            F.lit(report).alias("report"),
+            item.cast("string").alias("item"),
+            F.col(total).cast("long").alias("total"),
+            share.cast("double").alias("percentage"),
+        )
+
+    # the text of a wall-clock time leaves out trailing zeros of the fraction
+    stamp = F.col("timestmp").cast("string")
+    millis = F.rpad(F.when(F.contains(stamp, F.lit(".")), stamp).otherwise(F.concat(stamp, F.lit("."))), 23, "0")
+    reports = [
+        lines("animals_by_type", animals_by_type(star.animal_dim_info), F.col("animal_type"), "number_of_animals"),
+        lines(
+            "multi_outcome_animals",
+            multi_outcome_animals(star.animal_dim_info),
+            F.lit(None),
+            "animals_with_multiple_outcomes",
+        ),
+        lines("top_months", top_months(staged), F.col("monthh"), "total_outcomes"),
+        lines(
+            "cat_age_distribution",
+            cat_age_distribution(staged, as_of),
+            F.col("catage"),
+            "total_cats",
+            F.col("percentage"),
+        ),
+        lines("cumulative_timestamps", cumulative_timestamps(staged), millis, "cumulative_total"),
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+STORED_STAR_REPORTS_SQL = f"""
+SELECT 'animals_by_type' AS report, animal_type AS item, number_of_animals AS total, CAST(NULL AS DOUBLE) AS percentage
+FROM ({ANIMALS_BY_TYPE_SQL})
+UNION ALL SELECT 'multi_outcome_animals', NULL, animals_with_multiple_outcomes, NULL FROM ({MULTI_OUTCOME_ANIMALS_SQL})
+UNION ALL SELECT 'top_months', monthh, total_outcomes, NULL FROM ({TOP_MONTHS_SQL})
+UNION ALL SELECT 'cat_age_distribution', catage, total_cats, percentage FROM ({CAT_AGE_DISTRIBUTION_SQL})
+UNION ALL SELECT 'cumulative_timestamps', strftime(timestmp, '%Y-%m-%d %H:%M:%S.%g'), cumulative_total, NULL
+FROM ({CUMULATIVE_TIMESTAMPS_SQL})"""

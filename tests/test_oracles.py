@@ -69,6 +69,7 @@ CASES = {
     "snapshot_extract": (ep.snapshot_extract, api.SNAPSHOT_EXTRACT_SQL),
     "feed_fetch_health": (ep.feed_fetch_health, api.FEED_FETCH_HEALTH_SQL),
     "page_edge_repeats": (ep.page_edge_repeats, api.PAGE_EDGE_REPEATS_SQL),
+    "stored_star_reports": (ep.stored_star_reports, wr.STORED_STAR_REPORTS_SQL),
     "star_integrity_checks": (ep.star_integrity_checks, wj.STAR_INTEGRITY_CHECKS_SQL),
 }
 
