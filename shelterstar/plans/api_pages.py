@@ -13,7 +13,9 @@ string maps, so a page's records never pass through the driver.
 
 from __future__ import annotations
 
+import json
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,6 +147,22 @@ def snapshot_rows(pages: DataFrame, snapshot_date=None, offset_bound: int = OFFS
 SNAPSHOT_COLUMNS: tuple[str, ...] = ("feed", "snapshot_date") + RECORD_FIELDS
 
 
+def write_snapshot_csv(rows: DataFrame, snapshot_root: str) -> None:
+    """Write snapshot rows to the headed CSV dataset, replacing only the days that they hold."""
+    (
+        rows.select(*SNAPSHOT_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .option("header", True)
+        .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(snapshot_root)
+    )
+
+
 def extract_snapshot(
     spark: SparkSession, pages: DataFrame, snapshot_root: str, quarantine_root: str, snapshot_date=None,
     offset_bound: int = OFFSET_BOUND,
@@ -168,19 +186,7 @@ def extract_snapshot(
         .partitionBy("snapshot_date")
         .parquet(quarantine_root)
     )
-    (
-        rows.sortWithinPartitions("feed", "page_offset", "position")
-        .select(*SNAPSHOT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(snapshot_root)
-    )
+    write_snapshot_csv(rows.sortWithinPartitions("feed", "page_offset", "position"), snapshot_root)
     report = rows.groupBy("feed", "snapshot_date").agg(F.count(F.lit(1)).alias("records"))
     return report
 
@@ -381,16 +387,51 @@ def extract_api_snapshot(
         .load()
     )
     feed = F.lit(url.split("?")[0])
-    (
-        rows.select(feed.alias("feed"), F.lit(day).cast("date").alias("snapshot_date"), *RECORD_FIELDS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(snapshot_root)
+    write_snapshot_csv(
+        rows.withColumns({"feed": feed, "snapshot_date": F.lit(day).cast("date")}), snapshot_root
     )
     return day
+
+
+def fetch_all_records(
+    spark: SparkSession,
+    urls: dict[str, str],
+    folder: str,
+    limit: int = 50_000,
+    headers: dict[str, str] | None = None,
+    order: str = "animal_id",
+) -> dict[str, int]:
+    """Request every record of each feed's API and store them as Parquet under ``folder``; records per feed.
+
+    ``urls`` maps a feed to its page address (see ``sources.paged_api``).
+    Pages are read in waves, one page per core at a time, and a feed is
+    finished once a whole wave of its pages is empty, so no number of records
+    is assumed. ``headers`` go with every request.
+    """
+    from shelterstar.sources.paged_api import register
+
+    register(spark)
+    span = limit * spark.sparkContext.defaultParallelism
+    records = dict.fromkeys(urls, 0)
+    active, start = list(urls), 0
+    while active:
+        pages = (
+            spark.read.format("paged_json")
+            .option("limit", limit)
+            .option("order", order)
+            .option("headers", json.dumps(headers or {}))
+            .option("offset_start", start)
+            .option("offset_bound", start + span)
+            .option("open_end", True)
+        )
+        wave = reduce(
+            DataFrame.unionByName,
+            [pages.option("url", urls[feed]).load().withColumn("feed", F.lit(feed)) for feed in active],
+        )
+        wave.write.parquet(f"{folder}/from_offset={start}")
+        found = spark.read.parquet(f"{folder}/from_offset={start}").groupBy("feed").count().collect()
+        active = [r["feed"] for r in found]
+        for r in found:
+            records[r["feed"]] += r["count"]
+        start += span
+    return records

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelterstar.functions import run_date_in_zone
 from shelterstar.operators.keys import with_dense_keys
 from shelterstar.plans import api_pages as api
 from shelterstar.plans import checks
-from shelterstar.plans.publish import commit, committed_versions, read_current
+from shelterstar.plans.publish import commit, committed_versions, new_version_id, read_current
 from shelterstar.plans.star_b import (
     STAR_B_TABLES,
     build_star_b,
@@ -79,6 +80,38 @@ def daily_refresh(
     return resolved_facts(tables), report
 
 
+def live_refresh(
+    spark: SparkSession,
+    urls: dict[str, str],
+    root: str,
+    limit: int = 50_000,
+    headers: dict[str, str] | None = None,
+    zone: str = "America/Denver",
+) -> tuple[DataFrame, dict[str, object]]:
+    """Request all records of the feeds in ``urls``, keep them as today's snapshot and rebuild star B from it.
+
+    Each step is retried once. A page that still fails, or is no JSON array,
+    fails the run before anything is replaced. Today is the date in ``zone``;
+    a rerun replaces only that day's snapshot. Returns the resolved fact rows,
+    and the records per feed and rows per table.
+    """
+    snapshots, star = f"{root}/snapshots", f"{root}/star_b"
+    day = spark.range(1).select(run_date_in_zone(zone).cast("date")).first()[0]
+
+    def fetch():
+        folder = f"{root}/fetched/{new_version_id()}"
+        records = api.fetch_all_records(spark, urls, folder, limit, headers)
+        fetched = spark.read.parquet(folder).withColumn("snapshot_date", F.lit(day))
+        api.write_snapshot_csv(fetched, snapshots)
+        return records
+
+    report = {"records": with_retry("fetch", fetch)}
+    rows = api.read_snapshot_csv(spark, snapshots).where(F.col("snapshot_date") == F.lit(day))
+    report["star_b"] = with_retry("star_b", lambda: refresh_star_b(spark, rows, star))
+    log.info("live refresh %s: %s", day, report)
+    return resolved_facts({t: read_current(spark, star, t) for t in STAR_B_TABLES}), report
+
+
 # -- backfill ----------------------------------------------------------------------------------
 
 BACKFILL_REPORT = T.StructType(

@@ -19,7 +19,8 @@ Register once per session and read::
         "&$offset={offset}&$order={order}").option("limit", 50000).option("offset_bound", 1000000).load()
 
 ``offset_bound`` is required. A full last page means that records lie beyond the bound, and fails
-the read. ``headers`` takes request headers as a JSON object.
+the read, unless ``open_end`` is set because the caller goes on reading from there with
+``offset_start``. ``headers`` takes request headers as a JSON object.
 """
 
 from __future__ import annotations
@@ -61,12 +62,14 @@ class PagedJsonReader(DataSourceReader):
         self.order = options.get("order", DEFAULT_ORDER)
         if "offset_bound" not in options:
             raise ValueError("the option offset_bound is required: offsets at or beyond it are not read")
+        self.start = int(options.get("offset_start", 0))
         self.bound = int(options["offset_bound"])
+        self.open_end = options.get("open_end", "false").lower() == "true"
         self.headers = {"accept": "application/json"} | json.loads(options.get("headers", "{}"))
         self.timeout = float(options.get("timeout_seconds", 60))
 
     def partitions(self):
-        return [PageOffset(o) for o in range(0, self.bound, self.limit)]
+        return [PageOffset(o) for o in range(self.start, self.bound, self.limit)]
 
     def _fetch(self, offset: int) -> str:
         address = self.url.format(offset=offset, limit=self.limit, order=self.order)
@@ -84,7 +87,7 @@ class PagedJsonReader(DataSourceReader):
         records = json.loads(self._fetch(partition.offset))
         if not isinstance(records, list):
             raise ValueError(f"page at offset {partition.offset} is not a JSON array")
-        if partition.offset + self.limit >= self.bound and len(records) >= self.limit:
+        if not self.open_end and partition.offset + self.limit >= self.bound and len(records) >= self.limit:
             raise ValueError(f"the last planned page (offset {partition.offset}) is full: raise offset_bound ({self.bound})")
         for record in records:
             yield tuple(None if record.get(k) is None else str(record.get(k)) for k in FIELDS)
