@@ -50,3 +50,21 @@ def test_snapshot_extract_writes_one_dated_partition(spark, tmp_path):
     assert day == again
     assert snap.where(F.col("snapshot_date") == F.lit(day)).count() == 3
     assert snap.select("name").distinct().first().name == 'Kiwi "K", Jr'
+
+
+def test_all_records_are_requested_until_the_answers_are_empty(spark, tmp_path):
+    span = 2 * spark.sparkContext.defaultParallelism
+    url = _pages(str(tmp_path / "long"), span + 3, bound=3 * span)
+    short = _pages(str(tmp_path / "short"), 1, bound=3 * span)
+    counts = api_pages.fetch_all_records(spark, {"long": url, "short": short}, str(tmp_path / "out"), limit=2)
+    assert counts == {"long": span + 3, "short": 1}
+    ids = spark.read.parquet(str(tmp_path / "out")).where("feed = 'long'").select("animal_id")
+    assert ids.distinct().count() == span + 3
+
+
+def test_a_malformed_answer_fails_the_fetch(spark, tmp_path):
+    url = _pages(str(tmp_path / "pages"), 3, bound=64)
+    with open(url.format(offset=2), "w", encoding="utf-8") as f:
+        f.write('[{"animal_id": ')  # cut off on purpose for the test
+    with pytest.raises(Exception):
+        api_pages.fetch_all_records(spark, {"feed": url}, str(tmp_path / "out"), limit=2)
