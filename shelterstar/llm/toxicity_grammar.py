@@ -124,7 +124,7 @@ class Lexicon:
     def __init__(self, insults: Iterable[str]):
         self.insults = frozenset(insults)
         self.fixed = {w: s for s, group in SYMBOLS.items() for w in group.split()}
-        self.starts = frozenset(w[: STEMS.start] for w in [*self.insults, *SYMBOLS["threat"].split()])
+        self.starts = frozenset(w.rstrip("$")[: STEMS.start] for w in [*self.insults, *SYMBOLS["threat"].split()])
 
     def symbol(self, word: str) -> str:
         if f"{word}$" in self.insults or any(word[:n] in self.insults for n in STEMS if n <= len(word)):

@@ -253,6 +253,13 @@ def test_grammar_marks_clauses():
     assert patterns("they will kill; kill time") == {"aimed threat": 1}
 
 
+def test_insults_of_three_letters_count():
+    # "zwk" is a made-up insult
+    model = toxicity_grammar.ToxicityModel(["zwk$"], toxicity_grammar.PATTERNS, 0.02)
+    assert model.lexicon.patterns("such a zwk") == {"insult": 1}
+    assert model.score("such a zwk") >= toxicity_grammar.THRESHOLD > model.score("such a zwkel")
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
