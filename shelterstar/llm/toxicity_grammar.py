@@ -12,8 +12,8 @@ What the machine matches are clause patterns such as "aimed insult" or "negated
 text's score combines the weights of its matched clauses as independent evidence; single words carry no score.
 
 The insults of the lexicon and the weights of the patterns are learned from labelled texts. A word, or the stem that
-several words begin with, is an insult if it stands in many different places of toxic texts and almost never in
-clean ones. The labelled texts are a sample of at most ``SAMPLE`` rows, so the lexicon and the weights are small and travel with the
+several words begin with, is an insult if it stands in many different places of toxic texts and the share of toxic texts
+that use it is ``RATIO`` times that of clean ones. Negated and reported uses do not count there; the weights of their patterns judge them. The labelled texts are a sample of at most ``SAMPLE`` rows, so the lexicon and the weights are small and travel with the
 task.
 
 Defined results: null and empty texts, and texts without a matched clause, get the base score, the share of
@@ -40,9 +40,13 @@ SAMPLE = 20_000
 LEXICON = 5_000
 # Different preceding words that an insult needs in toxic texts.
 PLACES = 4
+# How many times as large a share of toxic texts as of clean ones uses an insult, at least.
+RATIO = 100
 STEMS = range(4, 9)
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.!?;:\n]+")
+# Stands for every text where texts are counted by lexicon entry.
+ANY = ""
 # Function words of the grammar in English, German, French and Spanish.
 SYMBOLS = {
     "threat": "kill hurt destroy beat shoot burn töten umbringen schlagen tuer frapper matar golpear",
@@ -62,6 +66,8 @@ PATTERNS = {
     "negated aimed threat": 0.1,
     "reported aimed threat": 0.3,
 }
+NEGATIONS, REPORTS = (frozenset(SYMBOLS[s].split()) for s in ("negation", "report"))
+MARKERS = NEGATIONS | REPORTS
 PRIOR_TEXTS = 5.0
 SCOPE = 3
 
@@ -155,6 +161,24 @@ def entries(text: str) -> set[tuple[str, str]]:
     return found
 
 
+def used_words(text: str) -> set[str]:
+    """Words that ``text`` uses at least once without negating or reporting them."""
+    found: set[str] = set()
+    for clause in CLAUSE.split(text.lower()):
+        words = WORD.findall(clause)
+        if MARKERS.isdisjoint(words):
+            found.update(words)
+            continue
+        left = 0
+        for word in words:
+            if not left:
+                found.add(word)
+            left = SCOPE if word in NEGATIONS else max(0, left - 1)
+            if word in REPORTS:
+                break
+    return found
+
+
 class ToxicityModel:
     """Learned insults, pattern weights and base score."""
 
@@ -178,25 +202,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) ->
 
 def fit(sample: DataFrame) -> ToxicityModel:
     """Learn the lexicon and the weights from ``sample`` (``text``, ``toxic``), which is read three times."""
-    toxic, clean = (sample.where(F.col("toxic") == flag).select("text") for flag in (1, 0))
+    toxic = sample.where(F.col("toxic") == 1).select("text")
+    labelled = sample.select("text", F.col("toxic").cast("int"))
 
     def toxic_places(piece: pa.RecordBatch) -> dict[str, list]:
         found = {e for t in piece.column(0).to_pylist() for e in entries(t)}
         return {"entry": [e for e, _ in found], "before": [b for _, b in found]}
 
     places = map_rows(toxic, "entry string, before string", toxic_places, rows=32).distinct().groupBy("entry").agg(F.count(F.lit(1)).alias("places"))
-    candidates = {r["entry"]: r["places"] for r in _best(places.where(F.col("places") >= PLACES), 20 * LEXICON)}
+    candidates = dict.fromkeys(r["entry"] for r in _best(places.where(F.col("places") >= PLACES), 20 * LEXICON))
 
-    def clean_texts(piece: pa.RecordBatch) -> dict[str, list]:
+    def texts_with(piece: pa.RecordBatch) -> dict[str, list]:
         seen: Counter = Counter()
-        for text in piece.column(0).to_pylist():
-            words = set(WORD.findall(text.lower()))
-            seen.update({e for w in words for e in (f"{w}$", *(w[:n] for n in STEMS if n <= len(w))) if e in candidates})
-        return {"entry": list(seen), "n": list(seen.values())}
-
-    common = map_rows(clean, "entry string, n long", clean_texts).groupBy("entry").agg(F.sum("n").alias("n"))
-    in_clean = {r["entry"]: r["n"] for r in common.collect()}  # at most as many rows as candidates
-    kept = [e for e, n in candidates.items() if in_clean.get(e, 0) <= n / 100]
+        for text, flag in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist()):
+            found = {e for w in used_words(text) for e in (f"{w}$", *(w[:n] for n in STEMS if n <= len(w))) if e in candidates}
+            seen.update((e, flag) for e in (ANY, *found))
+        return {"entry": [e for e, _ in seen], "toxic": [t for _, t in seen], "n": list(seen.values())}
+
+    counts = map_rows(labelled, "entry string, toxic int, n long", texts_with).groupBy("entry", "toxic").agg(F.sum("n").alias("n"))
+    texts = {(r["entry"], r["toxic"]): r["n"] for r in counts.collect()}  # at most two rows per candidate
+    n = lambda entry, flag: texts.get((entry, flag), 0)
+    kept = [e for e in candidates if n(e, 1) and RATIO * n(e, 0) * n(ANY, 1) <= n(e, 1) * n(ANY, 0)]
     stems = {e for e in kept if not e.endswith("$")}
     insults = [e for e in kept if not any(e.rstrip("$")[:n] in stems for n in STEMS if n < len(e.rstrip("$")) + e.endswith("$"))][:LEXICON]
     return _weighted(sample, insults)

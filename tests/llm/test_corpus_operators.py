@@ -260,6 +260,19 @@ def test_insults_of_three_letters_count():
     assert model.score("such a zwk") >= toxicity_grammar.THRESHOLD > model.score("such a zwkel")
 
 
+def test_clean_texts_that_negate_report_or_rarely_use_an_insult_do_not_clear_it(spark):
+    # made-up texts with the made-up insults "zwick", "blorg" and "quamp"; "table" is an ordinary word
+    places = ["such", "what", "dumb", "real", "big"]
+    toxic = [f"{places[i % 5]} {('zwick', 'blorg', 'quamp')[i % 3]} at the {places[i % 5]} table" for i in range(60)]
+    clean = [f"plain words at the {places[i % 5]} table" for i in range(600)]
+    clean += ["nobody is not a zwick", "the paper wrote about some blorg", "the quamp stands here"]
+    rows = [(t, 1) for t in toxic] + [(t, 0) for t in clean]
+    model = toxicity_grammar.fit(spark.createDataFrame(rows, "text string, toxic int").checkpoint())
+    assert {model.lexicon.symbol(w) for w in ("zwick", "blorg", "quamp")} == {"insult"}
+    assert model.lexicon.symbol("table") == "other"
+    assert model.weights["negated insult"] < toxicity_grammar.THRESHOLD
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
