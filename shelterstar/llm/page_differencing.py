@@ -7,7 +7,8 @@ article does not.
 
 Two checks follow the alignment. Lines inside the page's ``article`` or ``main`` element stay even where a neighbour repeats them, and only they
 are the main text if the page has such an element. Lines in elements that are furniture by their tag, role or class (menus, footers, adverts,
-forms, reader comments, ...) go even where no neighbour repeats them.
+forms, reader comments, ...) go even where no neighbour repeats them. An ``article`` or ``main`` element inside a form, or inside a wrapper that only
+its class makes furniture, is wanted all the same, unless it is a comment or an advert.
 
 Pages are dealt to tasks by ranges of host and path, so a large host is spread over many tasks; a page at the edge of a
 range is compared with its neighbours inside the range.
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from shelterstar.llm.batches import arrow_schema, map_rows, pieces, record_batch
 from shelterstar.llm.url_language_model import host_of, path_of
 
-ARTICLE, FURNITURE, OTHER = 0, 1, 2
+# WRAPPER is furniture in which an article can start.
+ARTICLE, FURNITURE, OTHER, WRAPPER = 0, 1, 2, 3
 HIDDEN_TAGS = frozenset("head script style noscript template iframe svg select button textarea object canvas dialog".split())
 FURNITURE_TAGS = frozenset("nav footer aside form".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
@@ -38,6 +40,12 @@ FURNITURE_CLASS = re.compile(
     r"|notices?|popup|modal|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# What else the name of a piece of furniture may hold: "site-footer" is one, "has-sidebar" and "post-with-comments" are not.
+QUALIFIER = re.compile(
+    r"site|page|main|top|bottom|left|right|header|primary|secondary|mobile|global|user|reader|social|cookies?|list|items?|links?|buttons?|icons?|area|section"
+    r"|wrap|wrapper|container|box|bar|block|widget|slot|unit|form|body|text|content|thread|posts?|articles?|stories|\d+"
+)
+COMMENT_OR_ADVERT = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|disqus|related")
 REGION_TAGS = FURNITURE_TAGS | HIDDEN_TAGS | frozenset("article main header section div ul ol table details".split())
 BLOCK_TAGS = REGION_TAGS | frozenset(
     "body p h1 h2 h3 h4 h5 h6 li dl dt dd pre blockquote figure figcaption address hr tr td th caption thead tbody tfoot title summary option fieldset legend".split()
@@ -46,6 +54,24 @@ BLOCK_TAGS = REGION_TAGS | frozenset(
 TRACED_CELLS = 1 << 28
 
 
+def _furniture(tag: str, attrs: dict[str, str | None]) -> int | None:
+    """``FURNITURE`` or ``WRAPPER`` if the element is furniture by its own tag, role, class or id."""
+    role = attrs.get("role")
+    if (tag in FURNITURE_TAGS and tag != "form") or (role in FURNITURE_ROLES and role != "form"):
+        return FURNITURE
+    found = WRAPPER if "form" in (tag, role) else None
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+    if FURNITURE_CLASS.search(names):
+        for name in names.lower().split():
+            parts = [part for part in re.split("[-_]+", name) if part]
+            kinds = [part for part in parts if FURNITURE_CLASS.fullmatch(part)]
+            if kinds and all(part in kinds or QUALIFIER.fullmatch(part) for part in parts):
+                if any(COMMENT_OR_ADVERT.fullmatch(part) for part in kinds):
+                    return FURNITURE
+                found = WRAPPER
+    return found
+
+
 class PageLines(HTMLParser):
     """Collects ``lines``: the text of each block with the region it stands in."""
 
@@ -85,12 +111,14 @@ class PageLines(HTMLParser):
     def _region_of(self, tag: str, attrs: dict[str, str | None]) -> int | None:
         if self.region is None or tag in HIDDEN_TAGS:
             return None
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        if self.region == FURNITURE or tag in FURNITURE_TAGS or attrs.get("role") in FURNITURE_ROLES or FURNITURE_CLASS.search(names):
+        own = _furniture(tag, attrs)
+        if FURNITURE in (self.region, own):
             return FURNITURE
+        if tag in ("article", "main"):
+            return ARTICLE
         if tag == "header" and self.region != ARTICLE:
             return FURNITURE
-        return ARTICLE if tag in ("article", "main") else self.region
+        return own or self.region
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())

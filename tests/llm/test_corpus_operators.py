@@ -216,6 +216,19 @@ def test_page_text_without_furniture_and_shared_lines(spark):
                      3: "Text 3", 4: "Text 4", 5: "Text 5", 6: "", 7: "", 8: "Text 5"}
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="post-with-comments"', 'form action="/"', 'div class="sidebar"'])
+def test_articles_inside_wrappers_are_kept(wrapper):
+    inner = '<nav>Menu</nav><article>Story<div class="comment-list"><article>Reply</article></div></article><article class="advert">Buy</article>'
+    regions, lines = zip(*page_differencing.page_lines(f"<{wrapper}>{inner}</{wrapper.split()[0]}>"))
+    assert page_differencing.main_text(regions, lines, []) == "Story"
+
+
+def test_whole_class_names_make_furniture():
+    region = lambda name: page_differencing.page_lines(f'<div class="{name}">Text</div>')[0][0]
+    assert all(region(n) == page_differencing.OTHER for n in ("has-sidebar", "post-with-comments", "no-ads", "story"))
+    assert all(region(n) != page_differencing.OTHER for n in ("site-footer", "comment-list", "Cookie-Notice", "big nav"))
+
+
 def test_url_rules_and_models(spark):
     made = [(i, f"https://{'casino' if i % 2 else 'garden'}{i}.{'net' if i % 2 else 'org'}/{'' if i % 2 else 'fr/'}{i}") for i in range(400)]
     made += [(1_000, "http://CASINO7.com/9?x"), (1_001, "http://garden8.com/fr/2"), (1_002, None), (1_003, "no scheme"), (1_004, "a://net#/b")]
