@@ -17,9 +17,12 @@ from shelterstar.llm import (
     fingerprint_trie as ft,
     forced_boundary_bpe as bpe,
     license_join as lj,
+    orchard_clustering as oc,
     page_differencing as pd,
     prefix_hashes as ph,
     repeated_text as rt,
+    text_index as ti,
+    token_alignment as ta,
     toxicity_grammar as tg,
     url_language_model as ul,
     window_packing as wp,
@@ -28,6 +31,7 @@ from shelterstar.workspace import shared_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def vocabulary_path(name: str) -> str:
@@ -137,3 +141,24 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_prefix"
     )
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the clusters' inertia."""
+    found = oc.with_inertia(*oc.cluster_vectors(read(spark, base_dir, "embeddings")))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs = read(spark, base_dir, "documents")
+    found = ta.align_documents(docs, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_VOCABULARY), carry={"groups_sha256": groups})
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document kept of every group of equal texts."""
+    found = ti.equal_texts(read(spark, base_dir, "documents"), carry={"text_sha256": F.sha2("text", 256)})
+    kept = F.col("id").eqNullSafe(F.col("keep_id"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
