@@ -22,6 +22,7 @@ import json
 import os
 import re
 from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +68,13 @@ class ForcedBoundaryEncoder:
     """Encodes texts fragment by fragment; equal to encoding each text whole with the same vocabulary."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
+        self.vocabulary = vocabulary
         spec = json.loads(vocabulary)
         self.word_end = spec["model"].get("end_of_word_suffix")
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
         pairs = inner_pairs(list(tokens), self.word_end)
         before_space = {x for x, y in pairs if y == " "}
-        self.library = Tokenizer.from_str(vocabulary)
-        self.library.no_truncation()
-        self.library.no_padding()
         self.known: dict[str, bytes] = {}
         self.ranked = None
         if self.word_end and not any(x.isspace() or y.isspace() for x, y in pairs):
@@ -89,6 +85,17 @@ class ForcedBoundaryEncoder:
         else:
             self.cut, self.uncertain = (lambda text: [text] if text else []), re.compile(r"(?!)")
 
+    @cached_property
+    def library(self):
+        """The library's tokenizer, which texts are decoded with and, without ranked merges, encoded."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.vocabulary)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:

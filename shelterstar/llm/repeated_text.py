@@ -32,9 +32,9 @@ LENGTH = 50
 GRAM = 16
 STEP = 10
 # Bytes of text in a batch of documents, windows in a run, and bytes that are merged at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 RUN_WINDOWS = 200
-MERGE_BYTES = 1 << 20
+MERGE_BYTES = 1 << 19
 CHUNK = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
 FACTOR, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
@@ -133,7 +133,8 @@ def _slots(names: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+    """Ranks of the values; a merge has far fewer than 2 ** 32 positions."""
+    return np.unique(values, return_inverse=True)[1].astype(np.uint32)
 
 
 class Transform:
@@ -143,8 +144,8 @@ class Transform:
         rank, known = codes, step
         while known < length:
             more = min(known, length - known)
-            rank, known = _dense(rank * (int(rank.max()) + 1) + np.roll(rank, -more)), known + more
-        self.order = np.argsort(rank, kind="stable")
+            rank, known = _dense(rank * np.uint64(int(rank.max()) + 1) + np.roll(rank, -more)), known + more
+        self.order = np.argsort(rank, kind="stable").astype(np.uint32)
         self.symbols = np.roll(codes, step)[self.order]
 
 
@@ -156,7 +157,7 @@ def merge_transforms(shards: list[Transform], passes: int) -> tuple[np.ndarray,
         for number, shard in enumerate(shards):
             symbols[source == number] = shard.symbols
         dealt = np.argsort(symbols.astype(np.uint16), kind="stable")
-        dealt = dealt[np.argsort((symbols >> np.uint32(16)).astype(np.uint16)[dealt], kind="stable")]
+        dealt = dealt[np.argsort((symbols >> np.uint32(16)).astype(np.uint16)[dealt], kind="stable")].astype(np.uint32)
         source, before, symbol = source[dealt], interval[dealt], symbols[dealt]
         interval = np.r_[0, np.cumsum((symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1]), dtype=np.int32)].astype(np.int32)
     return source, interval
@@ -172,7 +173,7 @@ def smallest_ids(texts: list[bytes], first: np.ndarray, length: int, shards: int
     parts = np.split(codes, np.cumsum([len(r) for r in raws])[:-1])
     transforms = [Transform(part, length, step) for part in parts]
     source, interval = merge_transforms(transforms, length // step)
-    place = np.empty(len(source), dtype=np.int64)
+    place = np.empty(len(source), dtype=np.int32)
     for number, (shard, offset) in enumerate(zip(transforms, np.cumsum([0, *map(len, parts)]))):
         place[source == number] = shard.order + offset
     at = np.empty(len(source), dtype=np.int32)

@@ -1,16 +1,13 @@
 """Alignment of two tokenizers over the same texts.
 
 Both token sequences of a text spell the same bytes, so each is a rising list of byte offsets at which its tokens end. The shorter
-list is looked up in the longer one by galloping: from the last place found, steps double until they pass the wanted offset, and a
+list is looked up in the longer one by galloping: from the place of an earlier offset, steps double until they pass the wanted one, and a
 binary search settles the rest. Offsets in both lists cut the tokens into groups; the ranks found for two neighbouring
 offsets give the range of tokens that overlap the token between them, so every overlapping pair is listed without comparing others.
 
 How many documents hold a pair of ids linked is counted over the whole corpus. Documents are aligned in batches, written once to the
 shared folder; a batch asks only once for each of its distinct pairs and its documents then look them up.
 
-Texts are cut before spaces that follow another character, where neither vocabulary has a token across the cut, and each worker
-remembers the ids of up to ``REMEMBERED`` such fragments.
-
 Defined results: null and empty texts, and texts whose tokens do not spell them exactly, have no tokens and an empty group text;
 texts of any length are aligned whole; repeated rows count as documents of their own; an empty table gives an empty result.
 """
@@ -32,14 +29,14 @@ from shelterstar.llm.batches import arrow_schema, pieces, record_batch
 from shelterstar.llm.forced_boundary_bpe import BYTE_LEVEL_PATTERN, byte_alphabet, read_vocabulary
 from shelterstar.workspace import run_dir
 
-REMEMBERED = 100_000
-LONGEST_REMEMBERED = 32
 # Texts of a batch, in characters; a longer text is a batch of its own.
-BATCH_CHARS = 2 << 20
-GALLOP = 8_192
+BATCH_CHARS = 1 << 20
+# Offsets between two whose places are found first.
+STRIDE = 16
 BATCHES_PER_TASK = 1 << 36
 ALIGNED = "id long, batch long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, pairs array<long>, holding array<long>"
 SPACE_MARK = "▁"
+NOTHING = np.empty(0, dtype=np.uint32)
 
 
 class TokenPair:
@@ -60,71 +57,40 @@ class TokenPair:
         self.a_size = np.zeros(max(self.a_bytes) + 1, dtype=np.int64)
         self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
         self.b_size = np.array([len(t) for t in self.b_bytes], dtype=np.int64)
-        self.space = [self.b.piece_to_id(SPACE_MARK)]
-        self.cuts = not any(SPACE_MARK in n.lstrip(SPACE_MARK) for n in names)
-        self.known: dict[str, tuple[list[int], list[int], bool]] = {}
 
     def _spell(self, piece: str) -> bytes:
         code = re.fullmatch(r"<0x([0-9A-F]{2})>", piece)
         return bytes([int(code[1], 16)]) if code else piece.replace(SPACE_MARK, " ").encode()
 
-    def _fragment(self, fragment: str) -> tuple[list[int], list[int], bool]:
-        """Ids of a fragment that starts with a space, and whether both spell it."""
-        # the piece vocabulary adds the first space itself, except to an empty text
-        a, b, raw = self.a.encode_ordinary(fragment), self.b.encode(fragment[1:]) or self.space, fragment.encode("utf-8", "replace")
-        exact = b"".join(self.b_bytes[i] for i in b) == raw == b"".join(self.a_bytes[i] for i in a)
-        return a, b, exact
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text in both vocabularies, after an added space; none if they do not spell it."""
-        if not text:
-            return [], []
-        text, all_a, all_b = " " + text, [], []
-        if not self.cuts:
-            fragments = [text]
-        elif re.search(r"[\s\x1c-\x1f] ", text):
-            fragments = re.split(r"(?<=[^\s\x1c-\x1f])(?= )", text)
-        else:
-            fragments = [" " + word for word in text.split(" ")[1:]]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for fragment in fragments:
-            found = known.get(fragment)
-            if found is None:
-                found = self._fragment(fragment)
-                if len(fragment) <= LONGEST_REMEMBERED:
-                    known[fragment] = found
-            if not found[2]:
-                return [], []
-            all_a += found[0]
-            all_b += found[1]
-        return all_a, all_b
+        if text:
+            a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+            raw = (" " + text).encode("utf-8", "surrogatepass")
+            if b"".join([self.a_bytes[i] for i in a]) == raw == b"".join([self.b_bytes[i] for i in b]):
+                return np.array(a, dtype=np.uint32), np.array(b, dtype=np.uint32)
+        return NOTHING, NOTHING
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each offset of ``short`` the rank of the first one in ``long`` that is not smaller; ``long`` ends no earlier."""
-    ranks, last = np.empty(len(short), dtype=np.int64), 0
-    for start in range(0, len(short), GALLOP):
-        wanted = short[start : start + GALLOP]
-        low, step = np.full(len(wanted), last), np.ones(len(wanted), dtype=np.int64)
-        behind = np.flatnonzero(long[low] < wanted)
-        high = low.copy()
-        while len(behind):
-            low[behind] = high[behind] + 1
-            high[behind] = np.minimum(low[behind] + step[behind], len(long)) - 1
-            step[behind] *= 2
-            behind = behind[long[high[behind]] < wanted[behind]]
-        open_ = np.flatnonzero(low < high)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            smaller = long[middle] < wanted[open_]
-            low[open_] = np.where(smaller, middle + 1, low[open_])
-            high[open_] = np.where(smaller, high[open_], middle)
-            open_ = open_[low[open_] < high[open_]]
-        ranks[start : start + GALLOP] = low
-        last = int(low[-1])
-    return ranks
+    if len(short) > STRIDE:
+        low = np.repeat(gallop(short[::STRIDE], long), STRIDE)[: len(short)]
+    else:
+        low = np.zeros(len(short), dtype=np.int64)
+    high, behind, step = low.copy(), np.flatnonzero(long[low] < short), 1
+    while len(behind):
+        low[behind] = high[behind] + 1
+        high[behind] = np.minimum(high[behind] + step, len(long) - 1)
+        behind, step = behind[long[high[behind]] < short[behind]], 2 * step
+    between = np.flatnonzero(low < high)
+    while len(between):
+        middle = (low[between] + high[between]) // 2
+        smaller = long[middle] < short[between]
+        low[between[smaller]] = middle[smaller] + 1
+        high[between[~smaller]] = middle[~smaller]
+        between = between[low[between] < high[between]]
+    return low
 
 
 def overlaps(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -147,27 +113,27 @@ def group_text(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndar
     group = np.r_[2 * (np.cumsum(a_ends) - a_ends), 2 * (np.cumsum(b_ends) - b_ends) + 1]
     order = np.argsort(group, kind="stable")
     ids = np.r_[a, b][order]
-    digits = max(1, len(str(int(ids.max(initial=0)))))
-    powers = 10 ** np.arange(digits - 1, -1, -1)
-    text = np.empty((len(ids), digits + 1), dtype=np.uint8)
-    text[:, :-1] = ids[:, None] // powers % 10 + ord("0")
+    digits = len(str(int(ids.max(initial=0))))
+    text, shown = np.empty((len(ids), digits + 1), dtype=np.uint8), np.ones((len(ids), digits + 1), dtype=bool)
+    for place in range(digits):
+        power = np.uint32(10 ** (digits - 1 - place))
+        text[:, place] = ids // power % np.uint32(10) + np.uint32(ord("0"))
+        shown[:, place] = (ids >= power) | (power == 1)
     text[:, -1] = np.r_[np.where(a_ends, ord("|"), ord(",")), np.where(b_ends, ord(";"), ord(","))][order]
-    shown = np.ones(text.shape, dtype=bool)
-    shown[:, :-2] = ids[:, None] >= powers[:-1]
     return text[shown].tobytes(), np.bincount(group[order] // 2, weights=shown.sum(axis=1)).astype(np.int64)
 
 
-def align_batch(encoded: list[tuple[list[int], list[int]]], a_size: np.ndarray, b_size: np.ndarray) -> dict[str, list]:
+def align_batch(encoded: list[tuple[np.ndarray, np.ndarray]], a_size: np.ndarray, b_size: np.ndarray) -> dict[str, list]:
     """Tokens, groups and links of a batch of texts; links are positions in the rising list of the batch's distinct pairs."""
     n_a, n_b = (np.array([len(e[side]) for e in encoded], dtype=np.int64) for side in (0, 1))
-    a, b = (np.fromiter((i for e in encoded for i in e[side]), dtype=np.int64) for side in (0, 1))
+    a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
     a_at, b_at = np.cumsum(a_size[a]), np.cumsum(b_size[b])
     if len(a) <= len(b):
         x, y, a_ends, b_ends = overlaps(a_at, b_at)
     else:
         y, x, b_ends, a_ends = overlaps(b_at, a_at)
     doc = np.repeat(np.arange(len(encoded)), n_a)
-    pairs, link = np.unique(a[x] << 32 | b[y], return_inverse=True)
+    pairs, link = np.unique(a[x].astype(np.int64) << 32 | b[y], return_inverse=True)
     link_doc = doc[x]
     holding = np.bincount(np.unique(link_doc * max(1, len(pairs)) + link) % max(1, len(pairs)), minlength=len(pairs))
     n_links = np.bincount(link_doc, minlength=len(encoded))

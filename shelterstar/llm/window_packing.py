@@ -117,6 +117,7 @@ def pack_documents(
             for doc_id, ids in zip(piece.column(0).to_pylist(), bpe.encode_batch(piece.column(1).to_pylist())):
                 packer.add(doc_id, np.frombuffer(ids + end, dtype="<u4"))
             yield _rows(packer, schema)
+        bpe.known.clear()
         packer.finish()
         yield _rows(packer, schema)
 

@@ -90,7 +90,6 @@ def whole_tokens(vocabularies, texts):
 
 def test_alignment_equals_comparing_all_tokens(spark, vocabularies, monkeypatch):
     monkeypatch.setattr(token_alignment, "BATCH_CHARS", 300)
-    monkeypatch.setattr(token_alignment, "GALLOP", 7)
     texts, expected, held = made_texts(), {}, Counter()
     for number, sides in enumerate(whole_tokens(vocabularies, texts)):
         spans = []
@@ -115,8 +114,7 @@ def test_alignment_equals_comparing_all_tokens(spark, vocabularies, monkeypatch)
         assert (r.n_best, r.count_sum) == (sum(held[p] == highest[p[0]] for p in links), sum(held[p] for p in links))
 
 
-def test_galloping_finds_what_a_full_search_finds(monkeypatch):
-    monkeypatch.setattr(token_alignment, "GALLOP", 5)
+def test_galloping_finds_what_a_full_search_finds():
     rng = np.random.default_rng(1)
     for _ in range(200):
         long = np.unique(rng.integers(1, 400, rng.integers(1, 90)))
