@@ -346,20 +346,23 @@ def snapshot_monthly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract every landed day's API pages into a dated CSV snapshot; return the snapshot rows."""
-    pages = api_pages(spark, base_dir)
     root = run_dir(spark, "snapshot_extract")
-    api.extract_snapshot(spark, pages, f"{root}/snapshots", f"{root}/quarantine")
-    return api.snapshot_extract(pages)
+    api.extract_snapshot(spark, api_pages(spark, base_dir), f"{root}/snapshots", f"{root}/quarantine")
+    return api.read_snapshot_csv(spark, f"{root}/snapshots")
+
+
+def _parsed_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return api.store_fetches(api_pages(spark, base_dir), run_dir(spark, "parsed_fetches"))
 
 
 def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health of each feed's daily API scan."""
-    return api.feed_fetch_health(api_pages(spark, base_dir))
+    return api.feed_fetch_health(_parsed_fetches(spark, base_dir))
 
 
 def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records served twice across a page boundary."""
-    return api.page_edge_repeats(api_pages(spark, base_dir))
+    return api.page_edge_repeats(_parsed_fetches(spark, base_dir))
 
 
 # -- loading star A ----------------------------------------------------------------------------

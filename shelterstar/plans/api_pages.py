@@ -8,20 +8,27 @@ JSON array body), takes the pages from offset 0 up to the first empty page,
 and turns every object of those pages into one snapshot row.
 
 The page bodies are parsed on the executors with ``from_json`` into arrays of
-string maps, so a page's records never pass through the driver.
+string maps, so a page's records never pass through the driver. ``store_fetches``
+parses each body once and stores the result; every function here takes stored
+fetches as well as raw ones, and reads only the columns it needs from them.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelterstar.functions import run_date_in_zone
+from shelterstar.sources.dated_store import read_days, write_days
+from shelterstar.sources.paged_api import register
 from shelterstar.sources.tables import RECORD_FIELDS
+from shelterstar.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +40,12 @@ PAGE_KEY: tuple[str, ...] = ("feed", "snapshot_date", "page_offset")
 
 
 def classify_fetches(pages: DataFrame) -> DataFrame:
-    """Every fetch with its parsed objects (null unless good) and a quarantine ``reason``."""
+    """Every fetch with its parsed objects (null unless good), their number and a quarantine ``reason``.
+
+    Fetches that ``store_fetches`` parsed are returned as they are.
+    """
+    if "objects" in pages.columns:
+        return pages
     body = F.col("body")
     # one JSON value that is an array: text before or after it would break one of the two wrappings
     one_array = (
@@ -53,12 +65,20 @@ def classify_fetches(pages: DataFrame) -> DataFrame:
     ).withColumn(
         "reason",
         F.when(~status_ok, F.lit("http_status")).when(F.col("objects").isNull(), F.lit("malformed")),
-    )
+    ).withColumn("objects_on_page", F.when(F.col("objects").isNotNull(), F.size("objects")))
+
+
+def store_fetches(pages: DataFrame, folder: str) -> DataFrame:
+    """Parse every body once and store the fetches by day under ``folder``; only rejected fetches keep their body."""
+    parsed = classify_fetches(pages)
+    kept = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    kept.write.mode("overwrite").partitionBy("snapshot_date").parquet(folder)
+    return pages.sparkSession.read.schema(parsed.schema).parquet(folder).select(*parsed.columns)
 
 
 def quarantined_fetches(classified: DataFrame) -> DataFrame:
     """Failed and malformed fetches, with their reason (bodies kept as landed)."""
-    return classified.where("reason IS NOT NULL").drop("objects")
+    return classified.where("reason IS NOT NULL").drop("objects", "objects_on_page")
 
 
 def used_pages(classified: DataFrame, offset_bound: int = OFFSET_BOUND) -> DataFrame:
@@ -68,7 +88,7 @@ def used_pages(classified: DataFrame, offset_bound: int = OFFSET_BOUND) -> DataF
     return (
         good.withColumn("_r", F.row_number().over(latest))
         .where("_r = 1")
-        .select(*PAGE_KEY, "page_limit", "fetch_id", "objects", F.size("objects").alias("objects_on_page"))
+        .select(*PAGE_KEY, "page_limit", "fetch_id", "objects", "objects_on_page")
     )
 
 
@@ -147,65 +167,50 @@ def snapshot_rows(pages: DataFrame, snapshot_date=None, offset_bound: int = OFFS
 SNAPSHOT_COLUMNS: tuple[str, ...] = ("feed", "snapshot_date") + RECORD_FIELDS
 
 
-def write_snapshot_csv(rows: DataFrame, snapshot_root: str) -> None:
-    """Write snapshot rows to the headed CSV dataset, replacing only the days that they hold."""
-    (
-        rows.select(*SNAPSHOT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(snapshot_root)
-    )
+SNAPSHOT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("feed",) + RECORD_FIELDS] + [T.StructField("snapshot_date", T.DateType())]
+)
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_snapshot_csv(rows: DataFrame, snapshot_root: str, days: list[date]) -> None:
+    """Store the snapshot rows of ``days`` as headed CSV, each day replacing its earlier rows, even if it has none now."""
+    write_days(rows.select(*SNAPSHOT_COLUMNS), snapshot_root, days, "csv", emptyValue='""', **CSV_OPTIONS)
+
+
+def read_snapshot_csv(spark: SparkSession, snapshot_root: str, days: list[date] | None = None) -> DataFrame:
+    """The current snapshot of ``days`` (default: every day), with text columns as written."""
+    rows = read_days(spark, snapshot_root, SNAPSHOT_SCHEMA, "csv", days, emptyValue="", multiLine=True, **CSV_OPTIONS)
+    return rows.select(*SNAPSHOT_COLUMNS)
 
 
 def extract_snapshot(
     spark: SparkSession, pages: DataFrame, snapshot_root: str, quarantine_root: str, snapshot_date=None,
     offset_bound: int = OFFSET_BOUND,
 ) -> DataFrame:
-    """Write the day's snapshot as a headed CSV dataset partitioned by ``snapshot_date``.
+    """Write the day's snapshot to the headed CSV dataset, and its failed and malformed fetches with their reason.
 
-    A rerun replaces only the partitions of the days it extracts. Failed and
-    malformed fetches go to ``quarantine_root`` with their reason. Scans with
-    a missing page are left out and logged; a scan that hits the offset bound
-    with a full page is logged as a warning. Returns records per feed and day.
+    Without ``snapshot_date`` every day that has fetches is extracted. A rerun
+    replaces the days it extracts and no others; a day that now has no
+    records is empty afterwards. Scans with a missing page are left out and
+    logged; a scan that hits the offset bound with a full page is logged as a
+    warning. Returns records per feed and day.
     """
-    rows, quarantine, status = snapshot_rows(pages, snapshot_date, offset_bound)
+    if snapshot_date is not None:
+        pages = pages.where(F.col("snapshot_date") == F.lit(snapshot_date))
+    fetches = store_fetches(pages, run_dir(spark, "parsed_fetches"))
+    days = [snapshot_date] if snapshot_date else [r[0] for r in fetches.select("snapshot_date").distinct().collect()]
+    rows, quarantine, status = snapshot_rows(fetches, offset_bound=offset_bound)
     for r in status.where("NOT contiguous OR bound_reached_full").collect():
         if not r["contiguous"]:
             log.error("scan of %s on %s has a missing page; left out", r["feed"], r["snapshot_date"])
         else:
             log.warning("scan of %s on %s reached the offset bound with a full page", r["feed"], r["snapshot_date"])
-    (
-        quarantine.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(quarantine_root)
-    )
-    write_snapshot_csv(rows.sortWithinPartitions("feed", "page_offset", "position"), snapshot_root)
-    report = rows.groupBy("feed", "snapshot_date").agg(F.count(F.lit(1)).alias("records"))
-    return report
-
-
-def read_snapshot_csv(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """A snapshot dataset written by ``extract_snapshot``, with text columns as written."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("feed",) + RECORD_FIELDS])
-    schema = schema.add("snapshot_date", T.DateType())
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(snapshot_root)
-        .select(*SNAPSHOT_COLUMNS)
-    )
+    write_days(quarantine, quarantine_root, days)
+    write_snapshot_csv(rows.sortWithinPartitions("feed", "page_offset", "position"), snapshot_root, days)
+    return extracted_pages(used_pages(fetches, offset_bound), status).groupBy("feed", "snapshot_date").agg(
+        F.sum("objects_on_page").cast("long").alias("records")
+    ).where("records > 0")
 
 
 def snapshot_extract(pages: DataFrame, snapshot_date=None, offset_bound: int = OFFSET_BOUND) -> DataFrame:
@@ -366,30 +371,16 @@ def extract_api_snapshot(
     order: str = "animal_id",
     offset_bound: int = OFFSET_BOUND,
     zone: str = "America/Denver",
-) -> str:
-    """Read the API page by page on the executors and file the rows under today's date in ``zone``.
+) -> date:
+    """Request the API's records below ``offset_bound`` and file them under today's date in ``zone``.
 
-    The rows go to the headed CSV snapshot dataset, partitioned by
-    ``snapshot_date``; rerunning on the same day replaces only that day's
-    partition. Returns the snapshot date used.
+    Rerunning on the same day replaces that day's snapshot, also when the API has no
+    records any more. Returns the snapshot date used.
     """
-    from shelterstar.functions import run_date_in_zone
-    from shelterstar.sources.paged_api import register
-
-    register(spark)
-    day = spark.range(1).select(run_date_in_zone(zone)).first()[0]
-    rows = (
-        spark.read.format("paged_json")
-        .option("url", url)
-        .option("limit", limit)
-        .option("order", order)
-        .option("offset_bound", offset_bound)
-        .load()
-    )
-    feed = F.lit(url.split("?")[0])
-    write_snapshot_csv(
-        rows.withColumns({"feed": feed, "snapshot_date": F.lit(day).cast("date")}), snapshot_root
-    )
+    day = spark.range(1).select(run_date_in_zone(zone).cast("date")).first()[0]
+    feed = url.split("?")[0]
+    rows, _ = fetch_all_records(spark, {feed: url}, run_dir(spark, "api_answers"), limit, order=order, offset_bound=offset_bound)
+    write_snapshot_csv(rows.withColumn("snapshot_date", F.lit(day)), snapshot_root, [day])
     return day
 
 
@@ -400,38 +391,39 @@ def fetch_all_records(
     limit: int = 50_000,
     headers: dict[str, str] | None = None,
     order: str = "animal_id",
-) -> dict[str, int]:
-    """Request every record of each feed's API and store them as Parquet under ``folder``; records per feed.
+    offset_bound: int | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Request every record of each feed's API; the records, stored under ``folder``, and their number per feed.
 
     ``urls`` maps a feed to its page address (see ``sources.paged_api``).
-    Pages are read in waves, one page per core at a time, and a feed is
-    finished once a whole wave of its pages is empty, so no number of records
-    is assumed. ``headers`` go with every request.
+    Pages are requested in waves of 1, 2, 4, ... pages, in parallel within a
+    wave, until a wave holds an empty answer. So no number of records is assumed, and at
+    most about twice the pages that exist are requested. Records after the
+    first empty answer do not count. Offsets at or beyond ``offset_bound``
+    are not requested, and a full page right below it fails the read. ``headers`` go with every request.
     """
-    from shelterstar.sources.paged_api import register
-
     register(spark)
-    span = limit * spark.sparkContext.defaultParallelism
-    records = dict.fromkeys(urls, 0)
-    active, start = list(urls), 0
-    while active:
-        pages = (
+    ends: dict[str, int] = {}
+    start, pages = 0, 1
+    while len(ends) < len(urls):
+        stop = start + pages * limit if offset_bound is None else min(start + pages * limit, offset_bound)
+        asked = (
             spark.read.format("paged_json")
-            .option("limit", limit)
-            .option("order", order)
-            .option("headers", json.dumps(headers or {}))
-            .option("offset_start", start)
-            .option("offset_bound", start + span)
-            .option("open_end", True)
-        )
-        wave = reduce(
-            DataFrame.unionByName,
-            [pages.option("url", urls[feed]).load().withColumn("feed", F.lit(feed)) for feed in active],
+            .options(limit=limit, order=order, headers=json.dumps(headers or {}), offset_start=start, offset_bound=stop)
+            .options(open_end=stop != offset_bound, with_offset=True)
         )
+        active = [feed for feed in urls if feed not in ends]
+        wave = reduce(DataFrame.unionByName, [asked.option("url", urls[feed]).load().withColumn("feed", F.lit(feed)) for feed in active])
         wave.write.parquet(f"{folder}/from_offset={start}")
-        found = spark.read.parquet(f"{folder}/from_offset={start}").groupBy("feed").count().collect()
-        active = [r["feed"] for r in found]
-        for r in found:
-            records[r["feed"]] += r["count"]
-        start += span
-    return records
+        answered = spark.read.parquet(f"{folder}/from_offset={start}").select("feed", "page_offset").distinct()
+        last = Window.partitionBy("feed").orderBy("page_offset")
+        gap = answered.withColumn("n", F.row_number().over(last)).where(F.col("page_offset") == F.lit(start) + (F.col("n") - 1) * limit)
+        full = {r["feed"]: r["n"] for r in gap.groupBy("feed").agg(F.max("n").alias("n")).collect()}
+        planned = len(range(start, stop, limit))
+        for feed in active:
+            if full.get(feed, 0) < planned or stop == offset_bound:
+                ends[feed] = start + full.get(feed, 0) * limit
+        start, pages = stop, 2 * pages
+    known = spark.createDataFrame(list(ends.items()), "feed string, _end long")
+    rows = spark.read.parquet(folder).join(known, "feed").where("page_offset < _end").select("feed", *RECORD_FIELDS)
+    return rows, dict.fromkeys(urls, 0) | {r["feed"]: r["count"] for r in rows.groupBy("feed").count().collect()}

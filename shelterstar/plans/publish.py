@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path``, and ``path`` as that file system names it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -31,7 +32,7 @@ def new_version_id() -> str:
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version ids under ``root``, oldest first."""
-    fs, p = _path(spark, f"{root}/commits")
+    fs, p = hadoop_path(spark, f"{root}/commits")
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
@@ -51,7 +52,7 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def commit(spark: SparkSession, root: str, version: str) -> None:
-    fs, p = _path(spark, f"{root}/commits/{version}")
+    fs, p = hadoop_path(spark, f"{root}/commits/{version}")
     fs.create(p, False).close()
 
 

@@ -71,7 +71,7 @@ def daily_refresh(
         return {f"{r['feed']}": int(r["records"]) for r in records.collect()}
 
     report["extract"] = with_retry("extract", extract)
-    rows = api.read_snapshot_csv(spark, snapshots).where(F.col("snapshot_date") == F.lit(run_date))
+    rows = api.read_snapshot_csv(spark, snapshots, [run_date])
     report["star_b"] = with_retry("star_b", lambda: refresh_star_b(spark, rows, star))
     tables = {t: read_current(spark, star, t) for t in STAR_B_TABLES}
     if publish is not None:
@@ -99,14 +99,12 @@ def live_refresh(
     day = spark.range(1).select(run_date_in_zone(zone).cast("date")).first()[0]
 
     def fetch():
-        folder = f"{root}/fetched/{new_version_id()}"
-        records = api.fetch_all_records(spark, urls, folder, limit, headers)
-        fetched = spark.read.parquet(folder).withColumn("snapshot_date", F.lit(day))
-        api.write_snapshot_csv(fetched, snapshots)
+        rows, records = api.fetch_all_records(spark, urls, f"{root}/fetched/{new_version_id()}", limit, headers)
+        api.write_snapshot_csv(rows.withColumn("snapshot_date", F.lit(day)), snapshots, [day])
         return records
 
     report = {"records": with_retry("fetch", fetch)}
-    rows = api.read_snapshot_csv(spark, snapshots).where(F.col("snapshot_date") == F.lit(day))
+    rows = api.read_snapshot_csv(spark, snapshots, [day])
     report["star_b"] = with_retry("star_b", lambda: refresh_star_b(spark, rows, star))
     log.info("live refresh %s: %s", day, report)
     return resolved_facts({t: read_current(spark, star, t) for t in STAR_B_TABLES}), report

@@ -20,7 +20,8 @@ Register once per session and read::
 
 ``offset_bound`` is required. A full last page means that records lie beyond the bound, and fails
 the read, unless ``open_end`` is set because the caller goes on reading from there with
-``offset_start``. ``headers`` takes request headers as a JSON object.
+``offset_start``. ``headers`` takes request headers as a JSON object. With ``with_offset`` each record
+carries the offset of its page in ``page_offset``, which shows the pages that were empty.
 """
 
 from __future__ import annotations
@@ -65,6 +66,7 @@ class PagedJsonReader(DataSourceReader):
         self.start = int(options.get("offset_start", 0))
         self.bound = int(options["offset_bound"])
         self.open_end = options.get("open_end", "false").lower() == "true"
+        self.with_offset = options.get("with_offset", "false").lower() == "true"
         self.headers = {"accept": "application/json"} | json.loads(options.get("headers", "{}"))
         self.timeout = float(options.get("timeout_seconds", 60))
 
@@ -89,8 +91,9 @@ class PagedJsonReader(DataSourceReader):
             raise ValueError(f"page at offset {partition.offset} is not a JSON array")
         if not self.open_end and partition.offset + self.limit >= self.bound and len(records) >= self.limit:
             raise ValueError(f"the last planned page (offset {partition.offset}) is full: raise offset_bound ({self.bound})")
+        place = (partition.offset,) if self.with_offset else ()
         for record in records:
-            yield tuple(None if record.get(k) is None else str(record.get(k)) for k in FIELDS)
+            yield tuple(None if record.get(k) is None else str(record.get(k)) for k in FIELDS) + place
 
 
 class PagedJsonDataSource(DataSource):
@@ -101,7 +104,8 @@ class PagedJsonDataSource(DataSource):
         return "paged_json"
 
     def schema(self) -> str:
-        return ", ".join(f"{f} string" for f in FIELDS)
+        with_offset = self.options.get("with_offset", "false").lower() == "true"
+        return ", ".join(f"{f} string" for f in FIELDS) + (", page_offset long" if with_offset else "")
 
     def reader(self, schema) -> DataSourceReader:
         return PagedJsonReader(self.options)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from shelterstar.plans import api_pages as api
 from shelterstar.plans.cleaning import validate_outcomes
+from shelterstar.sources.dated_store import read_days, write_days
 from shelterstar.sources.tables import EXPORT_COLUMNS, RECORD_FIELDS
 
 log = logging.getLogger(__name__)
@@ -200,9 +201,10 @@ def page_ingest(
 ) -> DataFrame:
     """Records of every complete page scan, kept equal to the batch extract of all fetches that have arrived.
 
-    Each micro-batch lands its fetches under its own number, so a replayed batch replaces itself, and quarantines the failed and
-    malformed ones. The days that it touched are then extracted anew from all their landed fetches, by the same page choice as
-    the batch extract, and replace their partition of the snapshot dataset. Repeats and late fetches count however late they come.
+    Each micro-batch parses its fetches once and stores them by day under its own number, so a replayed batch replaces
+    itself, and quarantines the failed and malformed ones. The days that it touched are then extracted anew from their
+    stored fetches, by the same page choice as the batch extract, and replaced as a whole, even by nothing. Repeats and
+    late fetches count however late they come.
     """
     fetches = (
         spark.readStream.schema(PAGE_SCHEMA)
@@ -212,20 +214,12 @@ def page_ingest(
     )
 
     def land(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/fetches/batch={number}")
-        own = session.read.schema(PAGE_SCHEMA).parquet(f"{root}/fetches/batch={number}")
-        api.quarantined_fetches(api.classify_fetches(own)).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
-        landed = session.read.schema(PAGE_SCHEMA).parquet(f"{root}/fetches")
-        touched = landed.join(F.broadcast(own.select("snapshot_date").distinct()), "snapshot_date", "left_semi")
-        rows, _, _ = api.snapshot_rows(touched, offset_bound=offset_bound)
-        (
-            rows.select("feed", "snapshot_date", "page_offset", *RECORD_FIELDS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(f"{root}/snapshots")
-        )
+        own = api.store_fetches(batch, f"{root}/fetches/batch={number}")
+        api.quarantined_fetches(own).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
+        days = [r[0] for r in own.select("snapshot_date").distinct().collect()]
+        landed = batch.sparkSession.read.schema(own.schema).parquet(f"{root}/fetches").where(F.col("snapshot_date").isin(days))
+        rows, _, _ = api.snapshot_rows(landed, offset_bound=offset_bound)
+        write_days(rows.select("feed", "page_offset", *RECORD_FIELDS, "snapshot_date"), f"{root}/snapshots", days)
 
     _run(
         fetches.writeStream.foreachBatch(land)
@@ -234,7 +228,7 @@ def page_ingest(
         .start()
     )
     columns = ["feed string", "page_offset long", *(f"{c} string" for c in RECORD_FIELDS), "snapshot_date date"]
-    snapshots = spark.read.schema(", ".join(columns)).parquet(f"{root}/snapshots")
+    snapshots = read_days(spark, f"{root}/snapshots", T.StructType.fromDDL(", ".join(columns)))
     return snapshots.select("feed", "snapshot_date", "page_offset", *RECORD_FIELDS)
 
 

@@ -4,8 +4,12 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelterstar.plans import api_pages as api
+from shelterstar.sources.dated_store import read_days
+from shelterstar.streaming import exports
 
 SCHEMA = (
     "fetch_id bigint, feed string, snapshot_date date, page_offset bigint, page_limit int, "
@@ -72,7 +76,37 @@ def test_snapshot_csv_round_trip_is_exact(spark, odd, tmp_path):
     written = api.read_snapshot_csv(spark, root + "/snapshots")
     expected = api.snapshot_extract(pages)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
-    quarantined = spark.read.schema("fetch_id bigint, snapshot_date date").parquet(root + "/quarantine")
+    quarantined = read_days(spark, root + "/quarantine", T.StructType.fromDDL("fetch_id bigint, snapshot_date date"))
     assert quarantined.count() == pages.where("http_status <> 200").count() + (
         api.classify_fetches(pages).where("reason = 'malformed'").count()
     )
+
+
+def test_a_rerun_replaces_only_its_day_even_by_nothing(spark, tmp_path):
+    root, other = str(tmp_path / "out"), date(2026, 12, 6)
+    both = _pages(spark, 3).unionByName(_pages(spark, 3).withColumn("snapshot_date", F.lit(other)))
+    extract = lambda pages, day=None: api.extract_snapshot(spark, pages, f"{root}/snapshots", f"{root}/quarantine", day, offset_bound=5)
+    assert {r.snapshot_date: r.records for r in extract(both).collect()} == {DAY: 3, other: 3}
+    before = api.read_snapshot_csv(spark, f"{root}/snapshots")
+    assert extract(_pages(spark, 0), DAY).count() == 0
+    assert [r.snapshot_date for r in api.read_snapshot_csv(spark, f"{root}/snapshots").select("snapshot_date").distinct().collect()] == [other]
+    assert api.read_snapshot_csv(spark, f"{root}/snapshots", [DAY]).count() == 0
+    assert before.count() == 6  # a reader that began before the rerun still sees whole days
+
+
+def test_stored_fetches_are_parsed_once(spark, tmp_path):
+    stored = api.store_fetches(_pages(spark, 3), str(tmp_path / "parsed"))
+    for frame in (api.snapshot_extract(stored, offset_bound=5), api.feed_fetch_health(stored, offset_bound=5), api.page_edge_repeats(stored, offset_bound=5)):
+        assert "from_json" not in frame._jdf.queryExecution().optimizedPlan().toString()
+    assert api.snapshot_extract(stored, offset_bound=5).count() == 3
+    health = api.feed_fetch_health(stored, offset_bound=5)
+    assert "objects:array" not in health._jdf.queryExecution().executedPlan().toString()  # counts alone need no records
+
+
+def test_streamed_day_whose_first_page_is_now_empty_has_no_rows(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    _pages(spark, 3).coalesce(1).write.parquet(f"{landing}/1")
+    assert exports.page_ingest(spark, landing, root, offset_bound=5).count() == 3
+    again = [(99, "feed-000", DAY, 0, 2, "animal_id", datetime(2026, 12, 5, 14, 0, 0), 200, "[]")]
+    spark.createDataFrame(again, SCHEMA).coalesce(1).write.parquet(f"{landing}/2")
+    assert exports.page_ingest(spark, landing, root, offset_bound=5).count() == 0

@@ -52,13 +52,34 @@ def test_snapshot_extract_writes_one_dated_partition(spark, tmp_path):
     assert snap.select("name").distinct().first().name == 'Kiwi "K", Jr'
 
 
+def test_a_rerun_without_records_leaves_an_empty_day(spark, tmp_path):
+    root = str(tmp_path / "snapshots")
+    url = _pages(str(tmp_path / "pages"), 3)
+    day = api_pages.extract_api_snapshot(spark, url, root, limit=2, offset_bound=5)
+    assert api_pages.read_snapshot_csv(spark, root, [day]).count() == 3
+    _pages(str(tmp_path / "pages"), 0)
+    assert api_pages.extract_api_snapshot(spark, url, root, limit=2, offset_bound=5) == day
+    assert api_pages.read_snapshot_csv(spark, root).count() == 0
+
+
+def test_records_after_the_first_empty_answer_do_not_count(spark, tmp_path):
+    url = _pages(str(tmp_path / "pages"), 40, bound=64)
+    for offset in (10, 12):
+        with open(url.format(offset=offset), "w", encoding="utf-8") as f:
+            f.write("[]")
+    for offset in range(30, 64, 2):  # 15 pages are asked for: 1, 2, 4 and 8
+        os.remove(url.format(offset=offset))
+    rows, counts = api_pages.fetch_all_records(spark, {"feed": url}, str(tmp_path / "out"), limit=2)
+    assert counts == {"feed": 10} and sorted(r.animal_id for r in rows.collect()) == [f"A{i:03d}" for i in range(10)]
+
+
 def test_all_records_are_requested_until_the_answers_are_empty(spark, tmp_path):
     span = 2 * spark.sparkContext.defaultParallelism
     url = _pages(str(tmp_path / "long"), span + 3, bound=3 * span)
     short = _pages(str(tmp_path / "short"), 1, bound=3 * span)
-    counts = api_pages.fetch_all_records(spark, {"long": url, "short": short}, str(tmp_path / "out"), limit=2)
+    rows, counts = api_pages.fetch_all_records(spark, {"long": url, "short": short}, str(tmp_path / "out"), limit=2)
     assert counts == {"long": span + 3, "short": 1}
-    ids = spark.read.parquet(str(tmp_path / "out")).where("feed = 'long'").select("animal_id")
+    ids = rows.where("feed = 'long'").select("animal_id")
     assert ids.distinct().count() == span + 3
 
 
