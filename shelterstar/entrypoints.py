@@ -36,6 +36,8 @@ from shelterstar.workspace import run_dir
 DEFAULT_AS_OF = date(2026, 12, 31)
 # Start of the twelve months that the registered forecast covers; the recorded outcomes show how good it is.
 FORECAST_START = date(2025, 12, 1)
+# Last year of export files in the first of the two deliveries that the reports on a growing star compare.
+FIRST_DELIVERY = 2025
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,13 +373,13 @@ def page_edge_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the exports and load them into an empty star A in a fresh folder; the resolved fact rows."""
     root, accepted = _write_clean(spark, base_dir, "warehouse_load")
-    return warehouse_jobs.warehouse_load(spark, accepted, f"{root}/star")
+    return warehouse_jobs.warehouse_load(spark, accepted, f"{root}/star", stored=True)
 
 
 def star_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load star A into a fresh folder and run its nine integrity checks."""
     root, accepted = _write_clean(spark, base_dir, "star_integrity_checks")
-    warehouse_jobs.load_star_a(spark, accepted, f"{root}/star")
+    warehouse_jobs.load_star_a(spark, accepted, f"{root}/star", stored=True)
     return warehouse_jobs.star_integrity_checks(spark, f"{root}/star")
 
 
@@ -393,10 +395,22 @@ def warehouse_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load and store star A, then answer the five standard reports from its stored tables alone."""
     root, accepted = _write_clean(spark, base_dir, "stored_star_reports")
-    star_a.load_star_a(spark, accepted, f"{root}/star")
+    star_a.load_star_a(spark, accepted, f"{root}/star", stored=True)
     return warehouse_reports.stored_star_reports(star_a.read_star_a(spark, f"{root}/star"), DEFAULT_AS_OF)
 
 
+def appended_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the export files up to ``FIRST_DELIVERY``, then the later ones; the five standard reports after each delivery."""
+    root, raw = run_dir(spark, "appended_star_reports"), outcome_records(spark, base_dir)
+    year = F.regexp_extract("source_file", r"outcomes_(\d{4})_\d\d\.csv$", 1).cast("int")
+    reports = []
+    for loaded_to, files in ((FIRST_DELIVERY, year <= FIRST_DELIVERY), (FIRST_DELIVERY + 1, year > FIRST_DELIVERY)):
+        warehouse_jobs.incremental_load(spark, raw.where(files), root)
+        lines = warehouse_reports.stored_star_reports(warehouse_jobs.read_appended_star(spark, root), DEFAULT_AS_OF)
+        reports.append(lines.select(F.lit(loaded_to).alias("loaded_to"), *lines.columns))
+    return reports[0].unionByName(reports[1])
+
+
 def outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected outcomes per animal type for the twelve months from ``FORECAST_START`` on."""
     return forecast.outcome_forecast(_events(spark, base_dir), FORECAST_START)

@@ -20,6 +20,9 @@ A global ``row_number()`` sends every row to one task. Instead:
 The numbering depends only on the data (hash and sort of the row's values),
 not on partitioning, so a rerun gives the same keys; identical rows are
 interchangeable.
+
+Rows that are already stored as Parquet need none of this: ``with_stored_keys``
+numbers them by their position in their file, without a sort or shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY_BUCKETS = 1 << 14
+# The most stored files whose offsets are sent to every executor; with more, rows are joined with them.
+BROADCAST_FILES = 100_000
 COPY_CHUNK = 1 << 16
 
 
@@ -99,3 +104,19 @@ def with_dense_keys(
     return numbered.select(*cols, "_first", offset.alias("_i")).select(
         (F.col("_first") + F.col("_i")).alias(key), *cols
     )
+
+
+def with_stored_keys(stored: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add ``key`` numbering stored rows ``start, start + 1, ...`` densely by file and position in the file.
+
+    ``stored`` reads Parquet files and may leave out columns or whole
+    partitions, but not single rows. Counting the rows per file reads no
+    column; the files' offsets are the only other input.
+    """
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = bucket_offsets(sizes, "_file", "_size")
+    if len(stored.inputFiles()) <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    number = F.lit(int(start)).cast("long") + F.col("_offset") + F.col("_row")
+    return rows.join(offsets, "_file").select(number.alias(key), *[F.col(f"`{c}`") for c in stored.columns])

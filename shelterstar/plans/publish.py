@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,32 @@ def commit(spark: SparkSession, root: str, version: str) -> None:
     fs.create(p, False).close()
 
 
+class CommitConflict(Exception):
+    """Another writer has taken the log number that this one wanted."""
+
+
+def append_to_log(spark: SparkSession, folder: str, number: int, line: str) -> None:
+    """Create the log entry ``number`` holding ``line``, or raise ``CommitConflict`` if it exists.
+
+    The entry is written under another name first and appears complete or not at all.
+    """
+    fs, draft = hadoop_path(spark, f"{folder}/_{uuid.uuid4().hex}")
+    _, entry = hadoop_path(spark, f"{folder}/{number:012d}")
+    out = fs.create(draft, False)
+    out.write(bytearray(f"{line}\n".encode()))
+    out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(entry), no_overwrite)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise CommitConflict(f"{folder}: entry {number} exists") from None
+        raise
+
+
 def publish_tables(
     spark: SparkSession,
     root: str,

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelterstar.operators.keys import with_dense_keys
+from shelterstar.operators.keys import with_dense_keys, with_stored_keys
 from shelterstar.plans.cleaning import CLEAN_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -106,12 +106,18 @@ def number_facts(pairs: DataFrame) -> DataFrame:
     ).select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key")
 
 
+def pairing_key(clean: DataFrame) -> list[str]:
+    """Columns on which staging rows meet animal rows; rows that carry their ``source_file`` meet within it."""
+    return [*EVENT_KEY, *(["source_file"] if "source_file" in clean.columns else [])]
+
+
 def event_key_counts(clean: DataFrame) -> DataFrame:
     """Number of staging rows per non-null animal id, type and time (``k``)."""
+    key = pairing_key(clean)
     return (
-        clean.select(*EVENT_KEY)
+        clean.select(*key)
         .where(" AND ".join(f"{c} IS NOT NULL" for c in EVENT_KEY))
-        .groupBy(*EVENT_KEY)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("k"))
     )
 
@@ -125,17 +131,14 @@ def weighted_facts(clean: DataFrame) -> DataFrame:
     and time.
     """
     good = clean.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS))
-    return good.join(event_key_counts(clean), list(EVENT_KEY))
+    return good.join(event_key_counts(clean), pairing_key(clean))
 
 
 def animals_with_facts(clean: DataFrame) -> DataFrame:
     """Animal rows (one per staging row) that have at least one outcome fact."""
-    good_keys = (
-        clean.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS))
-        .select(*EVENT_KEY)
-        .distinct()
-    )
-    return clean.select(*ANIMAL_COLUMNS).join(good_keys, list(EVENT_KEY), "left_semi")
+    key = pairing_key(clean)
+    good_keys = clean.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS)).select(*key).distinct()
+    return clean.join(good_keys, key, "left_semi").select(*ANIMAL_COLUMNS)
 
 
 def _write(df: DataFrame, path: str, mode: str, **metrics) -> int | dict[str, int]:
@@ -148,10 +151,11 @@ def _write(df: DataFrame, path: str, mode: str, **metrics) -> int | dict[str, in
     return int(obs.get["rows"])
 
 
-def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, int]:
+def load_star_a(spark: SparkSession, clean: DataFrame, root: str, stored: bool = False) -> dict[str, int]:
     """Load cleaned rows into an empty star A published under ``root``; return rows per table.
 
-    The tables are written as a new version: staging and the three
+    Rows are stored before they are numbered, so that keys come from their
+    positions; set ``stored`` when ``clean`` reads whole Parquet files already. The tables are written as a new version: staging and the three
     dimensions first, then the fact, built from the written tables so it
     references exactly the stored keys. The primary-key and foreign-key
     checks then run on the written tables, and only if they pass is the
@@ -164,7 +168,11 @@ def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, i
     version = new_version_id()
     out_dir = f"{root}/versions/{version}"
     counts: dict[str, int] = {}
-    staging = with_dense_keys(clean.select(*STAGING_COLUMNS), "temp_key")
+    rows = clean.select(*STAGING_COLUMNS)
+    if not stored:
+        rows.write.parquet(f"{out_dir}/staged_rows")
+        rows = spark.read.parquet(f"{out_dir}/staged_rows")
+    staging = with_stored_keys(rows, "temp_key")
     without_fact = F.sum(F.expr(" OR ".join(f"{c} IS NULL" for c in FACT_JOIN_COLUMNS)).cast("long"))
     written = _write(staging, f"{out_dir}/temp_table", "overwrite", staging_without_fact=without_fact)
     counts["temp_table"] = written["rows"]
@@ -185,9 +193,8 @@ def load_star_a(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, i
         spark.read.parquet(f"{out_dir}/outcome_dim"),
         spark.read.parquet(f"{out_dir}/timing_dim"),
     )
-    # numbering reads the pairs twice; store them so that the join runs once
-    pairs.write.parquet(f"{out_dir}/fact_pairs")
-    fact = number_facts(spark.read.parquet(f"{out_dir}/fact_pairs"))
+    pairs.select("outcome_dim_key", "animal_dim_key", "time_dim_key").write.parquet(f"{out_dir}/fact_pairs")
+    fact = with_stored_keys(spark.read.parquet(f"{out_dir}/fact_pairs"), "outcomesfact_key")
     counts["outcome_fact"] = _write(fact, f"{out_dir}/outcome_fact", "overwrite")
     star = _read_version(spark, out_dir)
     summary = checks.run_checks(spark, star_a_key_checks(star), f"{out_dir}/offending")

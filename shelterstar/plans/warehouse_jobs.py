@@ -1,40 +1,40 @@
 """Loading star A: a full load into an empty star, integrity checks, and an incremental load.
 
-The incremental load appends export files to an existing star. Each run
-takes the files not yet in the load ledger, builds their staging, animal and
-fact rows (a file's facts match only its own animal rows, so a reloaded or
-late file never multiplies facts of earlier files), adds only unseen
-outcome and timing values to the two small dimensions, and writes every
-table into a partition named by a new batch id. The batch becomes visible
-only when its row is added to the ledger, which is the last write of the
-run; readers filter each table to committed batches. A run that stops
-before that leaves nothing visible, and the next run loads the same files
-again under a new batch id, so no row is lost or doubled.
-
-A corrected export file is sent again as a later delivery. Its batch replaces
+The incremental load appends export files to an existing star, in ascending
+name order. A file's facts match only its own animal rows, so a reloaded or
+late file never multiplies facts of earlier files, and only unseen outcome
+and timing values are added to the two small dimensions. Several files share
+the Spark jobs that write them, but each file is committed on its own: it becomes
+visible, in all tables at once, when its entry appears in the load log.
+Entries are numbered and never overwritten. Of two loads at a time only one
+gets the next number; the other starts again from the new state, so no file
+is loaded twice and no key is given twice. An entry also holds the highest keys given
+so far, so the star itself is not searched for them. A run that stops loses the files not yet in the log, which the next run loads
+again.
+
+A corrected export file is sent again as a later delivery. Its entry replaces
 the file's earlier one: readers take a file's rows from its latest delivery
-in the ledger, so they see the old rows or the new ones. Keys of replaced
-rows are not used again.
+in the log, so they see the old rows or the new ones. Keys of replaced
+rows are not used again. A file that arrives in parts has one entry per part.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelterstar.operators.keys import with_dense_keys
+from shelterstar.operators.keys import with_dense_keys, with_stored_keys
 from shelterstar.plans import checks
 from shelterstar.plans.cleaning import (
     CLEAN_OUTCOMES_CTES,
     read_accepted,
-    validate_outcomes,
-    with_reasons,
     write_clean_outcomes,
 )
-from shelterstar.plans.publish import new_version_id
+from shelterstar.plans.publish import CommitConflict, append_to_log, hadoop_path, new_version_id
 from shelterstar.plans.star_a import (
     ANIMAL_COLUMNS,
     EVENT_KEY,
@@ -54,13 +54,13 @@ LOAD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def warehouse_load(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
-    """Load cleaned rows into an empty star A published under ``root``; the fact rows, resolved.
+def warehouse_load(spark: SparkSession, clean: DataFrame, root: str, stored: bool = False) -> DataFrame:
+    """Load cleaned rows (see ``load_star_a``) into an empty star A published under ``root``; the fact rows, resolved.
 
     Rows written per table and staging rows without a fact are logged by
     ``load_star_a``; ``load_report`` gives them as a table.
     """
-    load_star_a(spark, clean, root)
+    load_star_a(spark, clean, root, stored)
     return resolved_facts(read_star_a(spark, root))
 
 
@@ -72,7 +72,7 @@ def load_export_folder(spark: SparkSession, folder: str, root: str) -> DataFrame
     table is published.
     """
     write_clean_outcomes(read_export_csv(spark, folder), f"{root}/clean")
-    return warehouse_load(spark, read_accepted(spark, f"{root}/clean"), f"{root}/star")
+    return warehouse_load(spark, read_accepted(spark, f"{root}/clean"), f"{root}/star", stored=True)
 
 
 def load_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -158,10 +158,11 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("fact_rows", T.LongType(), False),
         T.StructField("delivery", T.IntegerType(), False),
         T.StructField("replaced_rows", T.LongType(), False),
+        T.StructField("part", T.LongType(), False),
     ]
 )
 INCREMENTAL_TABLES: tuple[str, ...] = ("temp_table", "animal_dim_info", "outcome_dim", "timing_dim", "outcome_fact")
-# Export files loaded per committed batch by the registered incremental job.
+# Export files that share the jobs writing them.
 FILES_PER_BATCH = 64
 KEY_OF = {
     "temp_table": "temp_key",
@@ -172,75 +173,81 @@ KEY_OF = {
 }
 
 
+LOG_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField(key, T.LongType()) for key in sorted(set(KEY_OF.values()))])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def _read_log(spark: SparkSession, root: str) -> DataFrame:
+    if not _exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).json(f"{root}/log")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every committed delivery of a file, with its batch, its rows and the staging rows that it replaced."""
-    path = f"{root}/ledger"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path).fillna({"delivery": 1, "replaced_rows": 0})
+    return _read_log(spark, root).select(*LEDGER_SCHEMA.names)
 
 
 def latest_deliveries(ledger: DataFrame) -> DataFrame:
-    """The ledger row of each file's latest delivery."""
-    latest = Window.partitionBy("source_file").orderBy(F.desc("delivery"))
+    """The ledger row of the latest delivery of each file, or of each part of it."""
+    latest = Window.partitionBy("source_file", "part").orderBy(F.desc("delivery"))
     return ledger.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
 
 
-def read_committed(
-    spark: SparkSession, root: str, table: str, ledger: DataFrame | None = None, replaced: bool = False
-) -> DataFrame | None:
-    """A table of an incrementally loaded star, restricted to committed batches.
+def read_committed(spark: SparkSession, root: str, table: str, ledger: DataFrame | None = None) -> DataFrame | None:
+    """A table of an incrementally loaded star, restricted to committed files.
 
-    Rows of replaced deliveries are left out unless ``replaced`` is set.
+    Rows of replaced deliveries are left out, but their dimension values stay.
     Tables read with the same ``ledger`` belong to the same state of the star.
     """
     path = f"{root}/tables/{table}"
     if not _exists(spark, path):
         return None
     ledger = read_ledger(spark, root) if ledger is None else ledger
-    rows = spark.read.parquet(path)
-    if "source_file" in rows.columns and not replaced:
-        return rows.join(latest_deliveries(ledger), ["batch", "source_file"], "left_semi").drop("batch")
-    return rows.join(ledger.select("batch").distinct(), "batch", "left_semi").drop("batch")
+    dimension = table in ("outcome_dim", "timing_dim")
+    known = ledger if dimension else latest_deliveries(ledger)
+    rows = spark.read.parquet(path).join(known.select("batch", "source_file").distinct(), ["batch", "source_file"], "left_semi")
+    return rows.drop("batch", "source_file") if dimension else rows.drop("batch")
 
 
-def _next_key(df: DataFrame | None, key: str) -> int:
-    if df is None:
-        return 1
-    top = df.agg(F.max(key)).first()[0]
-    return int(top or 0) + 1
+def read_appended_star(spark: SparkSession, root: str) -> StarA:
+    """The tables of an incrementally loaded star in one state; staging and animal rows carry their ``source_file``."""
+    ledger = _read_log(spark, root).select(*LEDGER_SCHEMA.names)
+    state = spark.createDataFrame(ledger.collect(), LEDGER_SCHEMA)  # one row per export file
+    tables = {t: read_committed(spark, root, t, state) for t in INCREMENTAL_TABLES}
+    if None in tables.values():
+        raise FileNotFoundError(f"no export file has been loaded under {root}")
+    return StarA(**tables)
 
 
 def incremental_load(
-    spark: SparkSession, raw: DataFrame, root: str, files_per_batch: int | None = None, delivery: int = 1
+    spark: SparkSession, raw: DataFrame, root: str, files_per_batch: int | None = None, delivery: int = 1, part: int = 0
 ) -> DataFrame:
     """Append the export files of ``raw`` not yet in the ledger to the star A under ``root``.
 
-    Pending files are taken in ascending name order, ``files_per_batch`` at a
-    time (default: all of them in one batch). Each batch is committed on its
-    own, so a stop loses at most the batch in progress, which the next run
-    loads again. Files sent again, corrected, are loaded with the next
+    Pending files are taken in ascending name order and committed one by one;
+    ``files_per_batch`` of them (default: all) are written by the same jobs. Files sent again, corrected, are loaded with the next
     ``delivery`` number and replace their earlier rows; a delivery already
-    loaded, or older than the one loaded, is skipped. Returns the ledger rows
-    written by this run.
+    loaded, or older than the one loaded, is skipped. Files that arrive in parts are
+    told apart by ``part``. Returns the ledger rows written by this run.
     """
-    done = read_ledger(spark, root).where(F.col("delivery") >= delivery).select("source_file").distinct()
-    names = raw.select("source_file").distinct().join(done, "source_file", "left_anti")
-    pending = sorted(r[0] for r in names.collect())
-    if not pending:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    size = files_per_batch or len(pending)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
     batches = []
-    for i in range(0, len(pending), size):
-        files = pending[i : i + size]
-        batches.append(_load_batch(spark, raw.where(F.col("source_file").isin(files)), root, delivery))
-    return read_ledger(spark, root).where(F.col("batch").isin(batches))
+    while True:
+        done = read_ledger(spark, root).where((F.col("delivery") >= delivery) & (F.col("part") == part))
+        loaded = {r[0] for r in done.select("source_file").collect()}
+        files = [n for n in names if n not in loaded][:files_per_batch]
+        if not files:
+            return read_ledger(spark, root).where(F.col("batch").isin(batches))
+        batches.append(new_version_id())
+        try:
+            _load_batch(spark, raw.where(F.col("source_file").isin(files)), root, batches[-1], delivery, part)
+        except CommitConflict:
+            log.warning("another load has committed files to %s; going on from there", root)
 
 
 def _check_references(spark: SparkSession, fact: DataFrame, dimensions: dict[str, DataFrame], offending: str) -> None:
@@ -251,94 +258,58 @@ def _check_references(spark: SparkSession, fact: DataFrame, dimensions: dict[str
         raise ValueError(f"star A checks failed, batch not committed: {failed}")
 
 
-def _load_batch(spark: SparkSession, rows: DataFrame, root: str, delivery: int) -> str:
-    """Load one batch of export files; commit it by appending its ledger rows last. Returns the batch id."""
-    batch = new_version_id()
-    validated = validate_outcomes(rows)
-    clean = validated.where(F.size("reasons") == 0).select("source_file", *STAGING_COLUMNS)
+def _load_batch(spark: SparkSession, rows: DataFrame, root: str, batch: str, delivery: int, part: int) -> None:
+    """Write the rows of some export files to all tables, then commit the files one by one."""
+    entries = _read_log(spark, root).collect()  # one row per export file
+    top = {key: max((e[key] for e in entries), default=0) for key in set(KEY_OF.values())}
+    ledger = spark.createDataFrame([tuple(e)[: len(LEDGER_SCHEMA)] for e in entries], LEDGER_SCHEMA)
+    write_clean_outcomes(rows, f"{root}/batches/{batch}")
+    cleaned = spark.read.parquet(f"{root}/batches/{batch}/rows")
+    accepted = cleaned.where("status = 'accepted'").select("source_file", *[F.col(f"clean_{c}").alias(c) for c in STAGING_COLUMNS])
 
-    ledger = read_ledger(spark, root)
-    existing = {t: read_committed(spark, root, t, ledger, replaced=True) for t in INCREMENTAL_TABLES}
-    staging = with_dense_keys(clean, "temp_key", start=_next_key(existing["temp_table"], "temp_key"))
-    out = f"{root}/tables"
-
-    def append(table: str, df: DataFrame) -> None:
-        df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{out}/{table}")
-
-    def this_batch(table: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/{table}").where(F.col("batch") == batch).drop("batch")
-
-    append("rejected", with_reasons(rows).where(F.size("reasons") > 0))
-    append("temp_table", staging)
-    staged = this_batch("temp_table")
-    append("animal_dim_info", staged.select("source_file", F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS))
+    def append(table: str, df: DataFrame) -> DataFrame:
+        rows = df.withColumn("batch", F.lit(batch))
+        rows.write.mode("append").partitionBy("batch").parquet(f"{root}/tables/{table}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/tables/{table}").where(F.col("batch") == batch).drop("batch")
 
+    staged = append("temp_table", with_stored_keys(accepted, "temp_key", top["temp_key"] + 1))
+    animal = append("animal_dim_info", staged.select("source_file", F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS))
+    whole = {}
     for table, cols in (("outcome_dim", ["outcome_type", "outcome_subtype"]), ("timing_dim", ["monthh", "yearr"])):
-        values = staged.select(*cols).distinct()
-        if existing[table] is not None:
-            known = existing[table].select(*cols)
-            values = values.join(known, [values[c].eqNullSafe(known[c]) for c in cols], "left_anti")
-        start = _next_key(existing[table], KEY_OF[table])
-        append(table, with_dense_keys(values, KEY_OF[table], start=start, rows_unique=True))
-
-    def whole(table: str) -> DataFrame:
-        new = this_batch(table)
-        return new if existing[table] is None else existing[table].unionByName(new)
-
-    keyed = (
-        staged.select("temp_key", "source_file", *EVENT_KEY, "outcome_type", "outcome_subtype", "monthh", "yearr")
-        .join(whole("outcome_dim"), ["outcome_type", "outcome_subtype"])
-        .join(whole("timing_dim"), ["monthh", "yearr"])
-    )
-    animal = this_batch("animal_dim_info")
-    pairs = keyed.join(
-        animal.select("animal_dim_key", "source_file", *EVENT_KEY), ["source_file", *EVENT_KEY]
-    ).select("source_file", "temp_key", "animal_dim_key", "outcome_dim_key", "time_dim_key")
-    fact = with_dense_keys(
-        pairs,
-        "outcomesfact_key",
-        order_by=["temp_key", "animal_dim_key"],
-        start=_next_key(existing["outcome_fact"], "outcomesfact_key"),
-        rows_unique=True,
-    ).select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key", "source_file")
-    append("outcome_fact", fact)
-    dimensions = {"outcome_dim": whole("outcome_dim"), "timing_dim": whole("timing_dim"), "animal_dim_info": animal}
-    _check_references(spark, this_batch("outcome_fact"), dimensions, f"{root}/offending/{batch}")
-
-    files = rows.select("source_file").distinct()
-    per_file = (
-        files.join(
-            validated.groupBy("source_file").agg(
-                F.sum((F.size("reasons") == 0).cast("long")).alias("staging_rows"),
-                F.sum((F.size("reasons") > 0).cast("long")).alias("rejected_rows"),
-            ),
-            "source_file",
-            "left",
-        )
-        .join(
-            this_batch("outcome_fact").groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows")),
-            "source_file",
-            "left",
-        )
-        .join(
-            latest_deliveries(ledger).select("source_file", F.col("staging_rows").alias("replaced_rows")),
-            "source_file",
-            "left",
-        )
-        .select(
-            "source_file",
-            F.lit(batch).alias("batch"),
-            F.coalesce("staging_rows", F.lit(0)).cast("long").alias("staging_rows"),
-            F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"),
-            F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
-            F.lit(delivery).alias("delivery"),
-            F.coalesce("replaced_rows", F.lit(0)).cast("long").alias("replaced_rows"),
-        )
+        known, key = read_committed(spark, root, table, ledger), KEY_OF[table]
+        values = staged.groupBy(*cols).agg(F.min("source_file").alias("source_file"))
+        if known is not None:
+            values = values.join(known.select(*cols).alias("k"), [values[c].eqNullSafe(F.col(f"k.{c}")) for c in cols], "left_anti")
+        new = append(table, with_dense_keys(values, key, start=top[key] + 1, rows_unique=True))
+        top[key] += new.count()
+        whole[table] = new.drop("source_file") if known is None else known.unionByName(new.drop("source_file"))
+
+    pairs = (
+        staged.select("source_file", *EVENT_KEY, "outcome_type", "outcome_subtype", "monthh", "yearr")
+        .join(whole["outcome_dim"], ["outcome_type", "outcome_subtype"])
+        .join(whole["timing_dim"], ["monthh", "yearr"])
+        .join(animal.select("animal_dim_key", "source_file", *EVENT_KEY), ["source_file", *EVENT_KEY])
+        .select("outcome_dim_key", "animal_dim_key", "time_dim_key", "source_file")
     )
-    # one file, so that the batch becomes visible as a whole
-    per_file.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
-    log.info("incremental load: committed batch %s", batch)
-    return batch
+    pairs.write.parquet(f"{root}/batches/{batch}/fact_pairs")
+    stored_pairs = spark.read.parquet(f"{root}/batches/{batch}/fact_pairs")
+    fact = append("outcome_fact", with_stored_keys(stored_pairs, "outcomesfact_key", top["outcomesfact_key"] + 1))
+    _check_references(spark, fact, whole | {"animal_dim_info": animal}, f"{root}/offending/{batch}")
+
+    counted = cleaned.groupBy("source_file").pivot("status", ["accepted", "rejected"]).count().fillna(0)
+    facts = fact.groupBy("source_file").agg(F.count(F.lit(1)).alias("facts"))
+    files = counted.join(facts, "source_file", "left").fillna(0).orderBy("source_file").collect()
+    top["temp_key"] = top["animal_dim_key"] = top["temp_key"] + sum(f["accepted"] for f in files)
+    top["outcomesfact_key"] += sum(f["facts"] for f in files)
+    latest: dict[str, tuple[int, int]] = {}
+    for e in entries:
+        if e["part"] == part:
+            latest[e["source_file"]] = max(latest.get(e["source_file"], (0, 0)), (e["delivery"], e["staging_rows"]))
+    for number, f in enumerate(files, start=len(entries) + 1):
+        replaced = latest.get(f["source_file"], (0, 0))[1]
+        values = (f["source_file"], batch, f["accepted"], f["rejected"], f["facts"], delivery, replaced, part)
+        append_to_log(spark, f"{root}/log", number, json.dumps(dict(zip(LEDGER_SCHEMA.names, values)) | top))
+    log.info("incremental load: committed %d files of batch %s", len(files), batch)
 
 
 INCREMENTAL_FACT_COLUMNS: tuple[str, ...] = (
@@ -371,7 +342,7 @@ def incremental_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_facts(spark: SparkSession, root: str) -> DataFrame:
     """``incremental_facts`` with the number of the delivery that each file's rows come from."""
-    deliveries = latest_deliveries(read_ledger(spark, root)).select("source_file", "delivery")
+    deliveries = latest_deliveries(read_ledger(spark, root)).select("source_file", "delivery").distinct()
     key, file, *values = INCREMENTAL_FACT_COLUMNS
     return incremental_facts(spark, root).join(deliveries, "source_file").select(key, file, "delivery", *values)
 

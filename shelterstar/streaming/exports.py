@@ -237,13 +237,14 @@ def star_load(
 ) -> DataFrame:
     """Append each micro-batch of export files to star A with the ledger-based incremental load.
 
-    A replayed batch finds its files in the ledger and adds nothing, so the
-    star is loaded exactly once. Returns the ledger.
+    What a micro-batch holds of an export file is a part of its own, numbered by the micro-batch, so
+    an export that arrives in several files is loaded whole. A replayed batch finds its parts in the ledger and adds
+    nothing, so the star is loaded exactly once. Returns the ledger.
     """
     from shelterstar.plans import warehouse_jobs
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse_jobs.incremental_load(batch.sparkSession, batch, f"{root}/star")
+        warehouse_jobs.incremental_load(batch.sparkSession, batch, f"{root}/star", part=batch_id)
 
     with state_partitions(spark, partitions):
         q = (

@@ -142,7 +142,7 @@ def test_incremental_load_matches_per_file_counts_and_reruns_add_nothing(spark,
     first = warehouse_jobs.incremental_load(spark, raw, root, files_per_batch=100)
     assert first.select("batch").distinct().count() == 2
     assert warehouse_jobs.incremental_load(spark, raw, root, files_per_batch=100).count() == 0
-    ledger = warehouse_jobs.read_ledger(spark, root).drop("batch", "delivery", "replaced_rows")
+    ledger = warehouse_jobs.read_ledger(spark, root).drop("batch", "delivery", "replaced_rows", "part")
     _, want = duckdb_rows(warehouse_jobs.INCREMENTAL_LOAD_LEDGER_SQL, odd)
     assert normalise([tuple(r) for r in ledger.collect()]) == normalise(want)
     facts = warehouse_jobs.incremental_facts(spark, root)
