@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterstar.llm.batches import arrow_schema
+from shelterstar.llm.batches import arrow_schema, release_memory
 
 LENGTH = 50
 GRAM = 16
@@ -70,6 +70,7 @@ class Batch:
     """Documents of one batch with their runs of equally named windows."""
 
     def __init__(self, table: pa.Table, length: int):
+        release_memory()
         ids, texts = table.column("id").to_pylist(), table.column("text").to_pylist()
         order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i] or ""))
         raw = [(texts[i] or "").encode("utf-8", "surrogatepass") for i in order]
@@ -187,6 +188,7 @@ def smallest_ids(texts: list[bytes], first: np.ndarray, length: int, shards: int
 
 def _marks(table: pa.Table, length: int) -> pa.Table:
     """Smallest ids of the windows of every batch's runs, as stretches of equal id."""
+    release_memory()
     columns = {c: table.column(c).to_pylist() for c in ("names", "sizes", "firsts", "text")}
     sizes = [np.frombuffer(s, dtype=np.uint8).astype(np.int64) + length - 1 for s in columns["sizes"]]
     texts = []

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelterstar.llm.batches import arrow_schema, pieces, record_batch
+from shelterstar.llm.batches import arrow_schema, bound_batches, pieces, record_batch, release_memory
 from shelterstar.llm.forced_boundary_bpe import BYTE_LEVEL_PATTERN, byte_alphabet, read_vocabulary
 from shelterstar.workspace import run_dir
 
@@ -152,6 +152,7 @@ def align_batch(encoded: list[tuple[np.ndarray, np.ndarray]], a_size: np.ndarray
 def write_alignment(docs: DataFrame, folder: str, byte_level: str, pieces_model: str, id_col: str, text_col: str, carry: dict[str, Column]) -> DataFrame:
     """One stored row per document, and one per batch with its distinct pairs and the number of documents holding each."""
     spark, schema = docs.sparkSession, arrow_schema(ALIGNED)
+    bound_batches(spark)
     with open(pieces_model, "rb") as f:
         shared = spark.sparkContext.broadcast((read_vocabulary(byte_level), f.read()))
 
@@ -168,6 +169,7 @@ def write_alignment(docs: DataFrame, folder: str, byte_level: str, pieces_model:
                 chars += len(text or "")
         if ids:
             yield batch_rows(ids, encoded, number)
+        release_memory()
 
     def batch_rows(ids: list, encoded: list, number: int) -> pa.RecordBatch:
         found, n = align_batch(encoded, *sizes.value), len(ids)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelterstar.llm.batches import map_rows
+from shelterstar.llm.batches import map_rows, release_memory
 
 THRESHOLD = 0.3
 # Labelled rows that the lexicon and the weights are learned from, at most.
@@ -265,6 +265,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
     def keep(batches):
         for batch in batches:
             yield batch.filter(pa.array([model.score(t) < threshold for t in batch.column(at).to_pylist()], type=pa.bool_()))
+        release_memory()
 
     return docs.mapInArrow(keep, docs.schema)
 

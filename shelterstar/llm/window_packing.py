@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelterstar.llm.batches import arrow_schema, pieces, record_batch
+from shelterstar.llm.batches import arrow_schema, pieces, record_batch, release_memory
 from shelterstar.llm.forced_boundary_bpe import encoder, read_vocabulary
 
 WINDOW = 1024
@@ -120,6 +120,7 @@ def pack_documents(
         bpe.known.clear()
         packer.finish()
         yield _rows(packer, schema)
+        release_memory()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(pack, PIECES)
