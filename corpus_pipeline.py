@@ -10,27 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterstar.llm import fingerprint_trie, queries, repeated_text, toxicity_grammar, window_packing
+from shelterstar.llm.batches import bound_batches
 from shelterstar.workspace import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
+    bound_batches(spark)
     model = queries.toxicity_model(docs, queries.read(spark, base_dir, "labels"))
     return toxicity_grammar.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return fingerprint_trie.one_per_group(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without passages that an earlier one holds."""
+    bound_batches(spark)
     return repeated_text.without_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Training sequences, one row per piece of a document."""
+    bound_batches(spark)
     return queries.piece_digests(window_packing.pack_documents(docs, queries.vocabulary_path(queries.BYTE_VOCABULARY)))
 
 
