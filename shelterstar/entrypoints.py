@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shelterstar.plans import api_pages as api
 from shelterstar.plans import (
+    archive,
     cleaning,
+    cube,
     event_reports,
     forecast,
     prediction,
@@ -196,6 +198,11 @@ def outcomes_per_animal_histogram(spark: SparkSession, base_dir: str) -> DataFra
     return event_reports.outcomes_per_animal_histogram(_events(spark, base_dir))
 
 
+def outcome_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and animals for every combination of year, month, animal type and outcome type, with all subtotals."""
+    return cube.outcome_cube(_events(spark, base_dir))
+
+
 def conflicting_animal_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Animal ids whose rows disagree on type, birth date or breed."""
     return event_reports.conflicting_animal_attributes(_clean(spark, base_dir))
@@ -321,6 +328,15 @@ def animal_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.animal_history_scd2(outcome_snapshots(spark, base_dir))
 
 
+def snapshot_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every landed snapshot day by day, then the last day again (a no-op); the archive's runs."""
+    root, snaps = run_dir(spark, "snapshot_archive"), outcome_snapshots(spark, base_dir)
+    days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    for day in [*days, *days[-1:]]:
+        archive.archive_day(spark, snaps.where(F.col("snapshot_date") == F.lit(day)), root, day)
+    return archive.archived_runs(spark, root)
+
+
 def ordered_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second page (offset 1000, limit 1000) of feed-000's snapshot of 2026-12-04."""
     return snapshots.ordered_page(outcome_snapshots(spark, base_dir), "feed-000", DEFAULT_SNAPSHOT_DATE, 1000, 1000)
@@ -403,12 +419,11 @@ def appended_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the export files up to ``FIRST_DELIVERY``, then the later ones; the five standard reports after each delivery."""
     root, raw = run_dir(spark, "appended_star_reports"), outcome_records(spark, base_dir)
     year = F.regexp_extract("source_file", r"outcomes_(\d{4})_\d\d\.csv$", 1).cast("int")
-    reports = []
     for loaded_to, files in ((FIRST_DELIVERY, year <= FIRST_DELIVERY), (FIRST_DELIVERY + 1, year > FIRST_DELIVERY)):
         warehouse_jobs.incremental_load(spark, raw.where(files), root)
         lines = warehouse_reports.stored_star_reports(warehouse_jobs.read_appended_star(spark, root), DEFAULT_AS_OF)
-        reports.append(lines.select(F.lit(loaded_to).alias("loaded_to"), *lines.columns))
-    return reports[0].unionByName(reports[1])
+        lines.write.parquet(f"{root}/reports/loaded_to={loaded_to}")
+    return spark.read.parquet(f"{root}/reports").select("loaded_to", "report", "item", "total", "percentage")
 
 
 def outcome_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -215,7 +215,11 @@ def read_committed(spark: SparkSession, root: str, table: str, ledger: DataFrame
 
 
 def read_appended_star(spark: SparkSession, root: str) -> StarA:
-    """The tables of an incrementally loaded star in one state; staging and animal rows carry their ``source_file``."""
+    """The tables of an incrementally loaded star in one state; staging and animal rows carry their ``source_file``.
+
+    Store what is computed from one state before reading the next one: within one plan Spark takes two reads of a folder for
+    the same, even if files were added between them.
+    """
     ledger = _read_log(spark, root).select(*LEDGER_SCHEMA.names)
     state = spark.createDataFrame(ledger.collect(), LEDGER_SCHEMA)  # one row per export file
     tables = {t: read_committed(spark, root, t, state) for t in INCREMENTAL_TABLES}

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelterstar import entrypoints
 from shelterstar.operators.keys import with_stored_keys
-from shelterstar.plans import publish, warehouse_jobs, warehouse_reports
+from shelterstar.plans import cleaning, publish, warehouse_jobs, warehouse_reports
 from shelterstar.sources.tables import EXPORT_COLUMNS
 from shelterstar.streaming import exports
 
@@ -96,6 +97,18 @@ def test_reports_on_a_growing_star_pair_rows_within_their_file(spark, tmp_path,
     assert report() == second
 
 
+def test_registered_reports_tell_deliveries_apart(spark, odd):
+    found = {(r.loaded_to, r.report, r.item): r.total for r in entrypoints.appended_star_reports(spark, odd).collect()}
+    files = entrypoints.outcome_records(spark, odd)
+    for year in (2025, 2026):
+        rows = cleaning.clean_outcomes(files.where(F.regexp_extract("source_file", r"_(\d{4})_", 1) <= str(year)))
+        expected = warehouse_reports.animals_by_type(rows).collect()
+        assert {(year, "animals_by_type", r.animal_type): r.number_of_animals for r in expected}.items() <= found.items()
+        stamps = rows.where("timestmp is not null").select("timestmp").distinct().count()
+        assert max(n for (y, report, _), n in found.items() if (y, report) == (year, "cumulative_timestamps")) <= stamps
+    assert found[2026, "animals_by_type", "Dog"] > found[2025, "animals_by_type", "Dog"]
+
+
 def test_an_export_that_arrives_in_parts_is_loaded_whole(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "jobs")
     for part in (1, 2):

@@ -9,7 +9,7 @@ import pytest
 from shelterstar import entrypoints as ep
 from shelterstar.oracle import diff
 from shelterstar.plans import api_pages as api
-from shelterstar.plans import cleaning
+from shelterstar.plans import cleaning, cube
 from shelterstar.plans import event_reports as er
 from shelterstar.plans import quality as qu
 from shelterstar.plans import snapshots as sn
@@ -44,6 +44,7 @@ CASES = {
     "intact_at_outcome_rate": (ep.intact_at_outcome_rate, er.INTACT_AT_OUTCOME_RATE_SQL),
     "sex_outcome_crosstab": (ep.sex_outcome_crosstab, er.SEX_OUTCOME_CROSSTAB_SQL),
     "outcomes_per_animal_histogram": (ep.outcomes_per_animal_histogram, er.OUTCOMES_PER_ANIMAL_HISTOGRAM_SQL),
+    "outcome_cube": (ep.outcome_cube, cube.OUTCOME_CUBE_SQL),
     "conflicting_animal_attributes": (ep.conflicting_animal_attributes, er.CONFLICTING_ANIMAL_ATTRIBUTES_SQL),
     "animal_master": (ep.animal_master, er.ANIMAL_MASTER_SQL),
     "latest_outcome_per_animal": (ep.latest_outcome_per_animal, er.LATEST_OUTCOME_PER_ANIMAL_SQL),
