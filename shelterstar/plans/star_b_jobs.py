@@ -24,14 +24,11 @@ from shelterstar.plans import checks
 from shelterstar.plans.publish import commit, committed_versions, new_version_id, read_current
 from shelterstar.plans.star_b import (
     STAR_B_TABLES,
-    build_star_b,
     refresh_star_b,
-    rejected_snapshot_rows,
     resolved_facts,
     star_b_checks,
     validate_snapshot_rows,
 )
-from shelterstar.schemas import STAR_B_SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -124,35 +121,24 @@ BACKFILL_REPORT = T.StructType(
 
 def completed_dates(spark: SparkSession, root: str) -> list[str]:
     """Snapshot dates whose star B version is complete (one marker file each)."""
-    return committed_versions(spark, f"{root}/done")
+    return committed_versions(spark, root)
 
 
 def snapshot_backfill(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
-    """Build one star B version per snapshot date not yet done, in one job; report every date's versions.
+    """Build one star B version per snapshot date not yet done, oldest first; report every date's versions.
 
-    Pending dates are built together with ``snapshot_date`` as a version
-    column: keys are unique across the run, dimensions distinct per date.
-    Tables are written partitioned by date with dynamic overwrite, so a rerun
-    after a stop replaces the partitions of unfinished dates only. A date is
-    marked done after all its tables are written; done dates are skipped.
+    Each date is refreshed, checked and published by itself under ``<root>/dates/<date>``. Its row counts are stored next,
+    and its marker comes last, so a run that stops loses at most the date it was working on. Rows without a snapshot date are left out.
     """
-    done = completed_dates(spark, root)
-    pending = snapshots.where(~F.col("snapshot_date").cast("string").isin(done)) if done else snapshots
-    dates = [r[0] for r in pending.select("snapshot_date").distinct().collect()]
-    if dates:
-        validated = validate_snapshot_rows(pending)
-        tables = build_star_b(validated, ["snapshot_date"])
-        tables = {"rejected": rejected_snapshot_rows(validated), **tables}
-        for name, df in tables.items():
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_date")
-                .parquet(f"{root}/tables/{name}")
-            )
-        for d in dates:
-            commit(spark, f"{root}/done", d.isoformat())
-        log.info("backfill built %d dates: %s", len(dates), sorted(dates))
+    done = set(completed_dates(spark, root))
+    dates = [r[0] for r in snapshots.where("snapshot_date IS NOT NULL").select("snapshot_date").distinct().collect()]
+    for day in sorted(d for d in dates if d.isoformat() not in done):
+        rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
+        counts = refresh_star_b(spark, rows, f"{root}/dates/{day.isoformat()}")
+        report = [(day, table, counts[table], counts["rejected"]) for table in STAR_B_TABLES]
+        spark.createDataFrame(report, BACKFILL_REPORT).coalesce(1).write.mode("overwrite").parquet(f"{root}/report/{day.isoformat()}")
+        commit(spark, root, day.isoformat())
+        log.info("backfill built %s: %s", day, counts)
     return backfill_report(spark, root)
 
 
@@ -161,26 +147,7 @@ def backfill_report(spark: SparkSession, root: str) -> DataFrame:
     done = completed_dates(spark, root)
     if not done:
         return spark.createDataFrame([], BACKFILL_REPORT)
-    counts = None
-    for name in STAR_B_TABLES:
-        per = (
-            spark.read.schema(T.StructType(STAR_B_SCHEMAS[name].fields + [T.StructField("snapshot_date", T.DateType())]))
-            .parquet(f"{root}/tables/{name}")
-            .where(F.col("snapshot_date").cast("string").isin(done))
-            .groupBy("snapshot_date")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("table_name", F.lit(name))
-        )
-        counts = per if counts is None else counts.unionByName(per)
-    rejected = (
-        spark.read.schema("feed string, snapshot_date date")
-        .parquet(f"{root}/tables/rejected")
-        .groupBy("snapshot_date")
-        .agg(F.count(F.lit(1)).alias("rejected"))
-    )
-    return counts.join(rejected, "snapshot_date", "left").select(
-        "snapshot_date", "table_name", "rows", F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")
-    )
+    return spark.read.schema(BACKFILL_REPORT).parquet(*[f"{root}/report/{day}" for day in done])
 
 
 # -- incremental merge ----------------------------------------------------------------------------

@@ -7,6 +7,8 @@ harmless, so a stop and restart neither loses nor repeats rows:
 - counts are a complete-mode aggregation whose every batch overwrites the
   result table;
 - appended rows go to the file sink, which commits each batch in its own log;
+- daily counts and page fetches are stored under the number of their micro-batch,
+  which a replay overwrites;
 - the star load runs the ledger-based incremental load per batch, which
   skips export files already in the ledger.
 
@@ -147,53 +149,49 @@ def dedupe_exports(spark: SparkSession, folder: str, root: str, partitions: int
     return spark.read.parquet(f"{root}/distinct")
 
 
-def _as_utc(wall_clock: Column) -> Column:
-    """A wall-clock time as the same time in UTC, whatever the session time zone."""
-    of_day = F.hour(wall_clock) * 3_600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
-    return F.timestamp_seconds(F.unix_date(wall_clock.cast("date")).cast("long") * 86_400 + of_day)
+def late_window_counts(
+    spark: SparkSession, folder: str, root: str, lateness: str = "30 days", files_per_trigger: int = 4
+) -> DataFrame:
+    """Accepted outcomes per event day: those counted, those that came too late, and whether the day is still open.
 
+    A day closes once it lies before the latest event time seen minus ``lateness``. Rows of a micro-batch whose day earlier
+    micro-batches have closed are late: they are kept in ``<root>/late`` for review and do not change the day's count. Every
+    accepted row with a time is therefore either counted or late.
 
-def late_window_counts(
-    spark: SparkSession,
-    folder: str,
-    root: str,
-    lateness: str = "30 days",
-    files_per_trigger: int = 4,
-    partitions: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Accepted outcomes per event day, closing a day once event time passes it by ``lateness``.
-
-    The watermark (latest event time seen minus ``lateness``) advances between
-    micro-batches; a row older than the previous batch's watermark is dropped,
-    and a day is written once the watermark passes its end. The number of
-    dropped rows is taken from the query's progress reports and returned with
-    the counts.
+    A micro-batch stores its late rows, its counts per day and the latest event time so far under its own number, so a replayed one
+    replaces itself.
     """
     validated = validate_outcomes(read_export_stream(spark, folder, files_per_trigger))
-    daily = (
-        validated.where((F.size("reasons") == 0) & F.col("timestmp").isNotNull())
-        .select(_as_utc(F.col("timestmp")).alias("event_time"))
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("outcomes"))
-        .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86_400).cast("int")).alias("day"), "outcomes")
+    accepted = validated.where((F.size("reasons") == 0) & F.col("timestmp").isNotNull())
+
+    def closed_before(latest: Column) -> Column:
+        return F.to_date(latest - F.expr(f"INTERVAL {lateness}"))
+
+    def count(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        seen = session.read.parquet(f"{root}/latest/batch={number - 1}").first()["latest"] if number else None
+        late = F.coalesce(F.col("day") < closed_before(F.lit(seen).cast("timestamp_ntz")), F.lit(False))
+        rows = batch.withColumn("day", F.to_date("timestmp")).withColumn("late", late).persist()
+        rows.where("late").drop("late").write.mode("overwrite").parquet(f"{root}/late/batch={number}")
+        days = rows.groupBy("day", "late").agg(F.count(F.lit(1)).alias("rows"))
+        days.write.mode("overwrite").parquet(f"{root}/days/batch={number}")
+        newest = rows.agg(F.greatest(F.max("timestmp").cast("timestamp_ntz"), F.lit(seen).cast("timestamp_ntz")).alias("latest"))
+        newest.write.mode("overwrite").parquet(f"{root}/latest/batch={number}")
+        rows.unpersist()
+
+    _run(
+        accepted.writeStream.foreachBatch(count)
+        .option("checkpointLocation", f"{root}/checkpoints/daily")
+        .trigger(availableNow=True)
+        .start()
     )
-    with state_partitions(spark, partitions):
-        q = (
-            daily.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", f"{root}/daily")
-            .option("checkpointLocation", f"{root}/checkpoints/daily")
-            .trigger(availableNow=True)
-            .start()
-        )
-    _run(q)
-    dropped = 0
-    for progress in q.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            dropped += int(op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    log.info("late window counts: %d rows arrived after their day closed", dropped)
-    return spark.read.parquet(f"{root}/daily"), dropped
+    latest = spark.read.schema("latest timestamp_ntz").parquet(f"{root}/latest").agg(F.max("latest")).first()[0]
+    is_open = F.coalesce(F.col("day") >= closed_before(F.lit(latest).cast("timestamp_ntz")), F.lit(True))
+    counted = spark.read.schema("day date, late boolean, rows long").parquet(f"{root}/days").groupBy("day").agg(
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("rows"))).alias("outcomes"),
+        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).alias("late_rows"),
+    )
+    return counted.withColumn("is_open", is_open)
 
 
 def page_ingest(

@@ -97,7 +97,7 @@ def test_clean_rows_written_once_split_by_status(spark, tmp_path):
     assert rejected.reasons == ["sex_upon_outcome"] and rejected.source_file == "f.csv"
 
 
-def test_late_window_counts_drop_only_rows_past_the_limit(spark, tmp_path):
+def test_late_window_counts_hold_every_row_as_counted_or_late(spark, tmp_path):
     import datetime as dt
 
     def row(i, when):
@@ -113,13 +113,18 @@ def test_late_window_counts_drop_only_rows_past_the_limit(spark, tmp_path):
     folder = str(tmp_path / "landing")
     for name, rows in (("01", first), ("03", second), ("04", third), ("05", fourth)):
         _land(spark, folder, [(f"site00/outcomes_2023_{name}.csv", rows)])
-    daily, dropped = exports.late_window_counts(spark, folder, str(tmp_path / "late"), lateness="10 days", files_per_trigger=1)
-    counts = {r.day.isoformat(): r.outcomes for r in daily.collect()}
-    # a row is late once it is older than the previous micro-batch's watermark: the watermark
-    # reaches 2023-02-20 with the second file, so the 2023-01-02 row of the fourth file is dropped;
-    # the closed January days are complete and the March days are still open
-    assert counts == {f"2023-01-0{d}": 1 for d in range(1, 6)}
-    assert dropped == 1
+    root = str(tmp_path / "late")
+    daily = exports.late_window_counts(spark, folder, root, lateness="10 days", files_per_trigger=1)
+    counts = {r.day.isoformat(): (r.outcomes, r.late_rows, r.is_open) for r in daily.collect()}
+    # the second file moves the limit to 2023-02-20, so the row of 2023-01-02 in the fourth file is late; the March days are still open
+    closed = {f"2023-01-0{d}": (1, int(d == 2), False) for d in range(1, 6)}
+    assert counts == {**closed, "2023-03-02": (1, 0, True), "2023-03-03": (1, 0, True)}
+    assert [r.animal_id for r in spark.read.parquet(f"{root}/late").collect()] == ["A12"]
+    # after a restart, a file without any accepted row changes nothing, and a later row still finds the closed days
+    _land(spark, folder, [("site00/outcomes_2023_06.csv", [ROWS[1]])])
+    _land(spark, folder, [("site00/outcomes_2023_07.csv", [row(13, start)])])
+    again = {r.day.isoformat(): (r.outcomes, r.late_rows) for r in exports.late_window_counts(spark, folder, root, "10 days", 1).collect()}
+    assert again["2023-01-01"] == (1, 1) and sum(map(sum, again.values())) == 9
 
 
 def test_csv_keeps_quoted_line_breaks(spark, tmp_path):

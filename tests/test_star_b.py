@@ -66,6 +66,30 @@ def test_backfill_counts_match_per_date_refreshes_and_rerun_skips(spark, snaps,
     assert rerun == report
 
 
+def test_backfill_resumes_after_a_stop_and_reports_empty_tables(spark, snaps, tmp_path, monkeypatch):
+    root = str(tmp_path / "backfill")
+    first, second = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())[:2]
+    # every row of the second date is made unreadable for the test, so its tables are empty
+    unreadable = F.when(F.col("snapshot_date") == F.lit(first), F.col("datetime")).otherwise("no time")
+    rows = snaps.where(F.col("snapshot_date").isin(first, second)).withColumn("datetime", unreadable)
+    built, refresh = [], star_b_jobs.refresh_star_b
+
+    def stop_at_second(spark, day, folder):
+        built.append(folder.rsplit("/", 1)[1])
+        if len(built) == 2:
+            raise RuntimeError("stopped")
+        return refresh(spark, day, folder)
+
+    monkeypatch.setattr(star_b_jobs, "refresh_star_b", stop_at_second)
+    with pytest.raises(RuntimeError):
+        star_b_jobs.snapshot_backfill(spark, rows, root)
+    assert {r.snapshot_date for r in star_b_jobs.backfill_report(spark, root).collect()} == {first}
+    report = star_b_jobs.snapshot_backfill(spark, rows, root).collect()
+    assert built == [first.isoformat(), second.isoformat(), second.isoformat()]
+    n = rows.where(F.col("snapshot_date") == F.lit(second)).count()
+    assert len(report) == 8 and {(r.rows, r.rejected) for r in report if r.snapshot_date == second} == {(0, n)}
+
+
 def test_incremental_merge_ends_equal_to_a_refresh_and_keeps_keys(spark, snaps, tmp_path):
     root = str(tmp_path / "merge")
     merged = star_b_jobs.incremental_star_merge(spark, snaps, root)
