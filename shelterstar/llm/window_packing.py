@@ -8,9 +8,9 @@ windows at that level) squared becomes smallest. The counts live in a level
 array, so placing a piece costs one pass over the array, however many documents
 came before.
 
-Windows that are still partly filled when a task's documents end are emptied into
-one another by cutting their pieces, and what is left after the last full window is laid
-out as sequences whose lengths are powers of two, which need no padding.
+Windows that are still partly filled when they take up ``OPEN_BYTES``, or when a task's
+documents end, are emptied into one another by cutting their pieces. What is left after the last full window stays open,
+and at the end it is laid out as sequences whose lengths are powers of two, which need no padding.
 
 Each task packs its own documents, so nothing is shuffled, and a task that is
 run again packs the same documents the same way.
@@ -23,7 +23,7 @@ null id stays null; an empty table gives no pieces.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,17 @@ END_ID = 0
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # Sequence numbers that one task may use; the task's number stands above them.
 SEQUENCES_PER_TASK = 1 << 36
+# Memory that a task's partly filled windows may take, and what each piece takes beside its ids.
+OPEN_BYTES = 16 << 20
+PIECE_BYTES = 300
 
 
 class WindowPacker:
     """Places pieces into windows; ``out`` receives ``(id, start, ids, doc_tokens, sequence, offset)``."""
 
-    def __init__(self, size: int, first_sequence: int):
-        self.size, self.next = size, first_sequence
+    def __init__(self, size: int, first_sequence: int, open_bytes: int = OPEN_BYTES):
+        self.size, self.next, self.open_bytes = size, first_sequence, open_bytes
+        self.held = 0
         self.levels = np.zeros(size + 1, dtype=np.int64)
         self.open: dict[int, list[list]] = defaultdict(list)
         self.out: list[tuple] = []
@@ -55,7 +59,9 @@ class WindowPacker:
         for start in range(0, whole, self.size):
             self._emit([(doc_id, start, ids[start : start + self.size], len(ids))])
         if whole < len(ids):
-            self._place((doc_id, whole, ids[whole:], len(ids)))
+            self._place((doc_id, whole, ids[whole:].copy(), len(ids)))
+            if self.held > self.open_bytes:
+                self._merge_open(lambda tokens: self.size)
 
     def _place(self, piece: tuple) -> None:
         n, counts = len(piece[2]), self.levels
@@ -67,9 +73,11 @@ class WindowPacker:
         level = len(change) - 1 - int(np.argmin(change[::-1]))
         window = self.open[level].pop() if level else []
         window.append(piece)
+        self.held += piece[2].nbytes + PIECE_BYTES
         if level:
             counts[level] -= 1
         if level + n == self.size:
+            self.held -= sum(p[2].nbytes + PIECE_BYTES for p in window)
             self._emit(window)
         else:
             counts[level + n] += 1
@@ -84,9 +92,15 @@ class WindowPacker:
 
     def finish(self) -> None:
         """Empty the partly filled windows into full ones and a last few whose lengths are powers of two."""
+        self._merge_open(self._length)
+
+    def _merge_open(self, length: Callable[[int], int]) -> None:
+        """Lay the pieces of all open windows end to end, cut to sequences of ``length(tokens left)``; an unfilled last one stays open."""
         left = [piece for level in sorted(self.open) for window in self.open[level] for piece in window]
+        self.open.clear()
+        self.levels[:] = 0
         tokens = sum(len(piece[2]) for piece in left)
-        window, room = [], self._length(tokens)
+        window, room = [], length(tokens)
         for doc_id, start, ids, total in left:
             while len(ids):
                 part = ids[:room]
@@ -94,9 +108,11 @@ class WindowPacker:
                 start, ids, room, tokens = start + len(part), ids[len(part) :], room - len(part), tokens - len(part)
                 if not room:
                     self._emit(window)
-                    window, room = [], self._length(tokens)
-        self.open.clear()
-        self.levels[:] = 0
+                    window, room = [], length(tokens)
+        self.held = sum(p[2].nbytes + PIECE_BYTES for p in window)
+        if window:
+            self.open[self.size - room].append(window)
+            self.levels[self.size - room] = 1
 
     def _length(self, tokens: int) -> int:
         return self.size if tokens >= self.size else 1 << (tokens.bit_length() - 1) if tokens else 0
