@@ -6,8 +6,9 @@ interpolating each context with the next shorter one (Witten-Bell). A URL withou
 difference of its log-likelihoods under both models, divided by its length, against a threshold that is calibrated on
 examples left out of the counts.
 
-Characters are folded to ``ALPHABET`` symbols and contexts are at most ``ORDER`` long, so a model never has more than
-``len(ALPHABET) ** (ORDER + 1)`` entries, however many URLs it was counted from.
+The models are one Spark table with a row for every string of ``ORDER + 1`` characters in the URLs, just as they are
+written. It grows with the URLs, and their strings are joined with it. Strings that stand in very many URLs, such as the start of a common host,
+make large join partitions, which adaptive execution splits.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path and no rule, and is judged by the models
 like any other; without examples of both kinds every URL without a rule is allowed; repeated rows each get their
@@ -16,18 +17,22 @@ own result; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelterstar.llm.batches import map_rows
-
-ORDER = 3
-ALPHABET = "^$abcdefghijklmnopqrstuvwxyz0./-_?"
+from shelterstar.workspace import shared_dir
+
+ORDER = 5
+START, END = "\x02", "\x03"
+# Unicode's code points: a character without any context is at least one in so many.
+SYMBOLS = 0x110000
+# Log-likelihoods are added up as whole numbers, so that a sum does not depend on the order of its parts.
+UNIT = 1e-9
 # (host, path) of each rule, and its verdict.
 RULES = {
     ("net", "/"): "block",
@@ -60,80 +65,75 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], str])
     return found
 
 
-def symbols(host: str, path: str) -> str:
-    """The URL in the model's alphabet, between a start and an end mark."""
-    folded = "".join(c if c in ALPHABET[2:] else "0" if c.isdigit() else "_" for c in (host + path).lower())
-    return "^" * ORDER + folded + "$"
-
-
-class MarkovModel:
-    """Interpolated character model from counts of up to ``ORDER + 1`` consecutive symbols."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.counts = counts
-        self.totals: Counter = Counter()
-        self.kinds: Counter = Counter()
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-        self.known: dict[str, float] = {}
-
-    def probability(self, gram: str) -> float:
-        """Probability of the last symbol after the others."""
-        if gram not in self.known:
-            context = gram[:-1]
-            shorter = self.probability(gram[1:]) if context else 1 / len(ALPHABET)
-            kinds, total = self.kinds[context], self.totals[context]
-            self.known[gram] = (self.counts.get(gram, 0) + kinds * shorter) / (total + kinds) if total else shorter
-        return self.known[gram]
+def grams(host: str, path: str) -> Counter:
+    """How often each string of ``ORDER + 1`` characters stands in the URL between its start and end marks."""
+    text = START * ORDER + host + path + END
+    return Counter(text[i - ORDER : i + 1] for i in range(ORDER, len(text)))
 
-    def log_likelihood(self, text: str) -> float:
-        return sum(math.log(self.probability(text[i - ORDER : i + 1])) for i in range(ORDER, len(text)))
 
+def with_fold(urls: DataFrame) -> DataFrame:
+    """``urls`` with ``calibrates`` added: whether an example sets the threshold (a fifth do) or is counted."""
+    return urls.withColumn("calibrates", F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0)
 
-class UrlModel:
-    """Both language models and the calibrated threshold."""
 
-    def __init__(self, accepted: dict[str, int], rejected: dict[str, int], threshold: float = 0.0):
-        self.accepted, self.rejected, self.threshold = MarkovModel(accepted), MarkovModel(rejected), threshold
-        self.usable = bool(accepted and rejected)
-
-    def ratio(self, host: str, path: str) -> float:
-        """Log-likelihood difference per symbol; above the threshold the URL looks accepted."""
-        if not self.usable:
-            return 0.0
-        text = symbols(host, path)
-        return (self.accepted.log_likelihood(text) - self.rejected.log_likelihood(text)) / (len(text) - ORDER)
-
-
-def fit(examples: DataFrame) -> UrlModel:
-    """Models counted from ``examples`` (``host``, ``path``, ``verdict``); a fifth of them calibrates the threshold."""
-    fold = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+def count_grams(urls: DataFrame) -> DataFrame:
+    """``(gram, allow, block)`` for every string in ``urls``: its places in counted examples of either verdict, which may be none."""
 
     def count(piece: pa.RecordBatch) -> dict[str, list]:
-        seen: Counter = Counter()
+        seen = {"allow": Counter(), "block": Counter(), None: Counter()}
         for host, path, verdict in zip(*(c.to_pylist() for c in piece.columns)):
-            text = symbols(host, path)
-            seen.update((text[i - n : i + 1], verdict) for i in range(ORDER, len(text)) for n in range(ORDER + 1))
-        return {"gram": [g for g, _ in seen], "verdict": [v for _, v in seen], "n": list(seen.values())}
-
-    counted = map_rows(examples.where(~fold), "gram string, verdict string, n long", count, rows=5_000)
-    counts: dict[str, dict[str, int]] = {"allow": {}, "block": {}}
-    for row in counted.groupBy("gram", "verdict").agg(F.sum("n").alias("n")).toLocalIterator():  # bounded by the alphabet and the order
-        counts[row["verdict"]][row["gram"]] = row["n"]
-    model = UrlModel(counts["allow"], counts["block"])
-    if model.usable:
-        model.threshold = _calibrated(examples.where(fold), model)
-    return model
-
-
-def _calibrated(examples: DataFrame, model: UrlModel) -> float:
-    """The threshold with the highest mean accuracy over both verdicts, from a histogram of ratios."""
+            seen[verdict].update(grams(host, path))
+        found = list(set().union(*seen.values()))
+        return {"gram": found, "allow": [seen["allow"][g] for g in found], "block": [seen["block"][g] for g in found]}
+
+    examples = urls.select("host", "path", F.when(~F.col("calibrates"), F.col("example")).alias("verdict"))
+    counted = map_rows(examples, "gram string, allow long, block long", count, rows=5_000)
+    return counted.groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+
+
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """``(gram, units)``: log of the last character's probability after the others if accepted, less that if rejected, in ``UNIT``."""
+    levels = [counts]
+    for _ in range(ORDER):
+        shorter = levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram"))
+        levels.append(shorter.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
+    # a context is followed by at most SYMBOLS different characters, and usually by few
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    known = None
+    for level in reversed(levels):
+        if known is None:
+            level = level.withColumns({f"{v}_shorter": F.lit(1 / SYMBOLS) for v in ("allow", "block")})
+        else:
+            known = known.select(F.col("gram").alias("tail"), F.col("allow").alias("allow_shorter"), F.col("block").alias("block_shorter"))
+            level = level.join(known, F.expr("substring(gram, 2)") == F.col("tail"))
+        known = level.select("gram", *(_smoothed(v, context).alias(v) for v in ("allow", "block")))
+    return known.select("gram", F.round(F.log(F.col("allow") / F.col("block")) / UNIT).cast("long").alias("units"))
+
+
+def _smoothed(verdict: str, context: WindowSpec) -> Column:
+    places, shorter = F.col(verdict), F.col(f"{verdict}_shorter")
+    total, kinds = F.sum(places).over(context), F.sum((places > 0).cast("long")).over(context)
+    return F.when(total > 0, (places + kinds * shorter) / (total + kinds)).otherwise(shorter)
+
+
+def with_ratio(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``urls`` (all columns, ``row`` unique) with ``ratio`` added: log-likelihood difference per character; high if it looks accepted."""
+
+    def split(piece: pa.RecordBatch) -> dict[str, list]:
+        found = [(row, gram, n) for row, host, path in zip(*(c.to_pylist() for c in piece.columns)) for gram, n in grams(host, path).items()]
+        return dict(zip(("row", "gram", "n"), zip(*found)))
+
+    parts = map_rows(urls.select("row", "host", "path"), "row long, gram string, n long", split, rows=1_000)
+    ratio = F.sum(F.col("n") * F.col("units")) / F.sum("n") * UNIT
+    return urls.join(parts.join(ratios, "gram").groupBy("row").agg(ratio.alias("ratio")), "row")
+
+
+def calibrated(examples: DataFrame) -> float:
+    """The threshold with the highest mean accuracy over both verdicts, from a histogram of the examples' ratios."""
     bins = F.round(F.greatest(F.lit(0), F.least(F.lit(CALIBRATION_BINS), F.col("ratio") / BIN_WIDTH + CALIBRATION_BINS / 2))).cast("int")
-    scored = with_ratio(examples, model).groupBy(bins.alias("bin"), "verdict").count().collect()
     shares = np.zeros((2, CALIBRATION_BINS + 1))
-    for row in scored:
-        shares[int(row["verdict"] == "allow"), row["bin"]] = row["count"]
+    for row in examples.groupBy(bins.alias("bin"), "example").count().collect():
+        shares[int(row["example"] == "allow"), row["bin"]] = row["count"]
     if not shares.sum(axis=1).all():
         return 0.0
     blocked, allowed = np.cumsum(shares / shares.sum(axis=1, keepdims=True), axis=1)
@@ -141,18 +141,18 @@ def _calibrated(examples: DataFrame, model: UrlModel) -> float:
     return (float(np.median(best)) + 0.5 - CALIBRATION_BINS / 2) * BIN_WIDTH
 
 
-def with_ratio(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """``urls`` (all columns) with ``ratio`` added, from ``host`` and ``path``."""
-    ratio = F.pandas_udf(lambda hosts, paths: hosts.combine(paths, model.ratio).astype(float), "double")
-    return urls.withColumn("ratio", ratio("host", "path"))
-
-
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: dict[tuple[str, str], str] = RULES) -> DataFrame:
     """``(id, host, path, rule, ratio, verdict)`` per row."""
+    shared_dir(pages.sparkSession)
     urls = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*(F.lit(x) for (host, path), verdict in rules.items() for x in (host + path, verdict)))
-    examples = urls.where("rule is not null").select("host", "path", by_rule[F.col("rule")].alias("verdict"))
-    model = fit(examples)
-    other = F.when(F.col("ratio") >= model.threshold, "allow").otherwise("block")
-    return with_ratio(urls, model).withColumn("verdict", F.coalesce(by_rule[F.col("rule")], other))
+    urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("example", by_rule[F.col("rule")])
+    urls = with_fold(urls).withColumn("row", F.monotonically_increasing_id()).checkpoint()  # the numbers must stay as they are
+    kinds = {r[0] for r in urls.where("NOT calibrates AND example IS NOT NULL").select("example").distinct().collect()}
+    if len(kinds) == 2:
+        judged = with_ratio(urls, log_ratios(count_grams(urls).checkpoint())).checkpoint()
+        threshold = calibrated(judged.where("calibrates AND example IS NOT NULL"))
+    else:
+        judged, threshold = urls.withColumn("ratio", F.lit(0.0)), 0.0
+    other = F.when(F.col("ratio") >= threshold, "allow").otherwise("block")
+    return judged.select("id", "host", "path", "rule", "ratio", F.coalesce("example", other).alias("verdict"))

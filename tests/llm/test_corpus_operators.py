@@ -150,6 +150,24 @@ def test_packed_pieces_hold_every_id_once_without_padding(docs, texts):
         assert sum(r.length for r in pieces) in (1, 2, 4, 8, 16, 32, 64)
 
 
+def test_open_windows_stay_within_their_memory():
+    # 600 ids never fit a window twice, so without the limit every document would leave a window open
+    packer = window_packing.WindowPacker(1024, 0, open_bytes=100_000)
+    for i in range(2_000):
+        packer.add(i, np.arange(600, dtype="<u4") + i)
+        assert packer.held <= 100_000 and sum(map(len, packer.open.values())) <= 40
+    packer.finish()
+    assert not packer.held and not any(packer.open.values())
+    found, lengths = defaultdict(dict), defaultdict(int)
+    for doc_id, start, ids, total, sequence, offset in packer.out:
+        found[doc_id][start] = ids
+        assert total == 600 and offset == lengths[sequence]
+        lengths[sequence] += len(ids)
+    for i in range(2_000):
+        assert np.array_equal(np.concatenate([found[i][k] for k in sorted(found[i])]), np.arange(600) + i)
+    assert sum(n < 1024 for n in lengths.values()) <= 10
+
+
 def test_edits_take_the_next_document_over_range_borders(docs, texts):
     found = {r.id: r for r in prefix_hashes.compare_with_next(docs, parts=7).collect()}
     ordered = [(i, t or "") for i, t in sorted(texts)]
@@ -240,6 +258,43 @@ def test_url_rules_and_models(spark):
     assert (found[1_004].host, found[1_004].path, found[1_004].rule) == ("net", "", None)
 
 
+def test_url_ratios_equal_counting_by_hand(spark):
+    order, rng = url_language_model.ORDER, random.Random(4)
+    made = [f"http://{rng.choice(['abé', 'ba7', 'b8'])}.{rng.choice(['net', 'org', 'com'])}/fr/{rng.choice('ab日')}{rng.randrange(30)}" for _ in range(300)]
+    urls = spark.createDataFrame(list(enumerate(made)), "page_id long, url string").repartition(3)
+    found = url_language_model.judge_urls(urls.withColumns({"row": F.lit(1), "gram": F.lit("x")})).collect()
+    stored = url_language_model.with_fold(spark.createDataFrame(found)).collect()
+    text = lambda r: "\x02" * order + r.host + r.path + "\x03"
+    counts = {"allow": defaultdict(int), "block": defaultdict(int)}
+    for r in stored:
+        if r.rule and not r.calibrates:
+            t = text(r)
+            for i in range(order, len(t)):
+                for n in range(order + 1):
+                    counts[r.verdict][t[i - n : i + 1]] += 1
+
+    def probability(seen, gram):
+        if not gram:
+            return 1 / url_language_model.SYMBOLS
+        after = [n for g, n in seen.items() if len(g) == len(gram) and g[:-1] == gram[:-1]]
+        shorter = probability(seen, gram[1:])
+        return (seen.get(gram, 0) + len(after) * shorter) / (sum(after) + len(after)) if after else shorter
+
+    assert len(found) == 300
+    for r in found[:25]:
+        t = text(r)
+        grams = [t[i - order : i + 1] for i in range(order, len(t))]
+        by_hand = sum(np.log(probability(counts["allow"], g) / probability(counts["block"], g)) for g in grams) / len(grams)
+        assert r.ratio == pytest.approx(by_hand, abs=1e-6)
+
+
+def test_digits_and_letters_of_any_script_tell_urls_apart(spark):
+    made = [(i, f"http://x.{'org/fr' if i % 2 else 'net'}/{'77' if i % 2 else '33'}{'日本' if i % 2 else '中国'}/{i % 50}") for i in range(400)]
+    made += [(1_000, "http://x.com/77/1"), (1_001, "http://x.com/33/1"), (1_002, "http://x.com/日本/"), (1_003, "http://x.com/中国/")]
+    found = {r.id: r.ratio for r in url_language_model.judge_urls(spark.createDataFrame(made, "page_id long, url string")).collect()}
+    assert found[1_000] > found[1_001] and found[1_002] > found[1_003]
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(8)
     plain = ["".join(rng.choices("aeioustrn", k=rng.randint(2, 7))) for _ in range(300)]
