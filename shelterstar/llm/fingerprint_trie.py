@@ -126,21 +126,29 @@ def trie_links(leaves: DataFrame, budget: int = MAX_DISTANCE) -> DataFrame:
     # one number per task: 22 bits of block and subtree, then 20 bits for each part
     number = F.shiftleft(F.shiftleft(F.col("task.block").cast("long"), width) + F.col("task.subtree"), 40)
     number = number + F.shiftleft(F.col("task.a").cast("long"), 20) + F.col("task.b")
-    dealt = tasks.select(number.alias("task"), "bits", "node").repartition("task")
+    dealt = tasks.select(number.alias("task"), "bits", "node").repartition("task").sortWithinPartitions("task")
+
+    def links(task: np.ndarray, bits: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        root = _join_subtrees(task, bits.view(np.uint64), node, width, budget)
+        return pa.RecordBatch.from_pydict({"node": node[root != node], "root": root[root != node]})
 
     def join(batches):
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
-            table = table.sort_by("task")
-            task, bits, node = (table.column(i).to_numpy() for i in range(3))
-            stops = np.r_[np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)]
-            at = 0
-            while at < len(task):  # whole tasks together, up to about SUBTREE rows
-                to = int(stops[max(np.searchsorted(stops, at + SUBTREE, "right") - 1, np.searchsorted(stops, at, "right"))])
-                some = node[at:to]
-                root = _join_subtrees(task[at:to], bits[at:to].view(np.uint64), some, width, budget)
-                yield pa.RecordBatch.from_pydict({"node": some[root != some], "root": root[root != some]})
-                at = to
+        # rows come sorted by task: join whole tasks as soon as SUBTREE more rows have arrived, and hold only the unfinished one
+        held, rows, limit = [], 0, SUBTREE
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= limit:
+                table = pa.Table.from_batches(held)
+                columns = [table.column(i).to_numpy() for i in range(3)]
+                whole = int(np.searchsorted(columns[0], columns[0][-1]))
+                if whole:
+                    yield links(*(c[:whole] for c in columns))
+                held = table.slice(whole).combine_chunks().to_batches()
+                rows -= whole
+                limit = rows + SUBTREE
+        if rows:
+            yield links(*(pa.Table.from_batches(held).column(i).to_numpy() for i in range(3)))
 
     found = dealt.mapInArrow(join, "node long, root long")
     return found.union(leaves.select("node", F.col("node").alias("root")))
