@@ -74,10 +74,11 @@ def test_repeated_text_equals_comparing_every_string(monkeypatch, docs, texts):
 
 
 @pytest.mark.parametrize("subtree", [100_000, 3])
-def test_fingerprint_groups_equal_comparing_all_pairs(spark, docs, texts, monkeypatch, subtree):
+def test_fingerprint_groups_equal_comparing_all_pairs(spark, docs, texts, monkeypatch, request, subtree):
     monkeypatch.setattr(fingerprint_trie, "LEAF_PAIRS", 2)
     # small subtrees are cut into parts, and a partition is joined in many steps
     monkeypatch.setattr(fingerprint_trie, "SUBTREE", subtree)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7" if subtree == 3 else "10000")
     rng = random.Random(2)
     prints = {}
