@@ -505,28 +505,23 @@ def _ordered_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _step_order() -> list[F.Column]:
-    return [
-        F.col("timestmp").asc(),
-        F.col("outcome_type").asc_nulls_last(),
-        F.col("outcome_subtype").asc_nulls_last(),
-    ]
+def _step() -> F.Column:
+    """A step as a struct that sorts by time, then outcome type and subtype, nulls last."""
+    return F.struct(
+        F.col("timestmp").alias("t"),
+        F.col("outcome_type").isNull().alias("type_missing"),
+        F.col("outcome_type").alias("type"),
+        F.col("outcome_subtype").isNull().alias("sub_missing"),
+        F.col("outcome_subtype").alias("sub"),
+        F.col("copies").alias("n"),
+    )
 
 
 def outcome_sequences(events: DataFrame) -> DataFrame:
     """The ordered outcome types of every animal with two or more events, as one array per animal."""
     steps = _ordered_steps(events)
     ordered = F.array_sort(
-        F.collect_list(
-            F.struct(
-                F.col("timestmp").alias("t"),
-                F.col("outcome_type").isNull().alias("type_missing"),
-                F.col("outcome_type").alias("type"),
-                F.col("outcome_subtype").isNull().alias("sub_missing"),
-                F.col("outcome_subtype").alias("sub"),
-                F.col("copies").alias("n"),
-            )
-        )
+        F.collect_list(_step())
     )
     per_animal = steps.groupBy("animal_id").agg(
         F.sum("copies").alias("events"),
@@ -551,25 +546,36 @@ GROUP BY 1 HAVING COUNT(*) >= 2"""
 
 
 def time_between_outcomes(events: DataFrame) -> DataFrame:
-    """Transitions between consecutive outcomes of an animal: how often each pair occurs and the gaps."""
-    steps = _ordered_steps(events)
-    prev = Window.partitionBy("animal_id").orderBy(*_step_order())
-    between = steps.select(
-        F.lag("outcome_type").over(prev).alias("from_outcome"),
-        F.col("outcome_type").alias("to_outcome"),
-        days_between(F.lag("timestmp").over(prev), F.col("timestmp")).alias("gap_days"),
-        F.row_number().over(prev).alias("_pos"),
-    ).filter(F.col("_pos") > 1)
-    within = steps.filter(F.col("copies") > 1).select(
-        F.col("outcome_type").alias("from_outcome"),
-        F.col("outcome_type").alias("to_outcome"),
-        F.lit(0).alias("gap_days"),
-        (F.col("copies") - 1).alias("_n"),
-    )
-    pairs = between.select("from_outcome", "to_outcome", "gap_days", F.lit(1).cast("long").alias("_n")).unionByName(
-        within
-    )
-    return pairs.groupBy("from_outcome", "to_outcome").agg(
+    """Transitions between consecutive outcomes of an animal: how often each pair occurs and the gaps.
+
+    Events are put in order within one day of one animal; between days only each day's first and last outcome matter. So an
+    id with very many events is spread over its days, and its ordered window holds one short line per day.
+    """
+    days = (
+        _ordered_steps(events)
+        .groupBy("animal_id", F.to_date("timestmp").alias("day"))
+        .agg(F.array_sort(F.collect_list(_step())).alias("steps"))
+    )
+    ordered = Window.partitionBy("animal_id").orderBy("day")
+    edges = days.select(
+        "animal_id", "day", F.get("steps", F.lit(0))["type"].alias("first"), F.element_at("steps", -1)["type"].alias("last")
+    )
+    between = edges.select(
+        F.lag("last").over(ordered).alias("from_outcome"),
+        F.col("first").alias("to_outcome"),
+        F.datediff("day", F.lag("day").over(ordered)).alias("gap_days"),
+        F.lit(1).cast("long").alias("_n"),
+    ).where("gap_days IS NOT NULL")
+
+    def pair(before: F.Column, after: F.Column, times: F.Column) -> F.Column:
+        return F.struct(before["type"].alias("from_outcome"), after["type"].alias("to_outcome"), times.alias("_n"))
+
+    changes = F.transform(
+        F.slice("steps", F.lit(2), F.size("steps")), lambda s, i: pair(F.get("steps", i), s, F.lit(1).cast("long"))
+    )
+    repeats = F.transform(F.filter("steps", lambda s: s["n"] > 1), lambda s: pair(s, s, s["n"] - 1))
+    within = days.select(F.inline(F.concat(changes, repeats))).withColumn("gap_days", F.lit(0))
+    return between.unionByName(within).groupBy("from_outcome", "to_outcome").agg(
         F.sum("_n").cast("long").alias("transitions"),
         (F.sum(F.col("gap_days") * F.col("_n")) / F.sum("_n")).cast("double").alias("avg_gap_days"),
         F.max("gap_days").cast("int").alias("max_gap_days"),
@@ -596,17 +602,18 @@ FROM o WHERE pos > 1 GROUP BY 1, 2"""
 def return_after_adoption(events: DataFrame, within_days: int = 180) -> DataFrame:
     """Share of adoptions followed by another outcome of the same animal within ``within_days`` days.
 
-    The next later time of an animal is found on its distinct times, so the
-    window's work per animal is bounded by how many distinct times it has.
+    An adoption's next outcome is on the same day if that day has a later one, else it is the first of the animal's next day
+    with outcomes. So an animal's window holds one line per day, however many events it has.
     """
-    e = events.where("animal_id IS NOT NULL AND timestmp IS NOT NULL")
-    times = e.select("animal_id", "timestmp").distinct()
-    nxt = Window.partitionBy("animal_id").orderBy("timestmp")
-    following = times.withColumn("_next", F.lead("timestmp").over(nxt))
-    adoptions = e.where(F.col("outcome_type") == "Adoption").select("animal_id", "animal_type", "timestmp")
+    e = events.where("animal_id IS NOT NULL AND timestmp IS NOT NULL").withColumn("_day", F.to_date("timestmp"))
+    days = e.groupBy("animal_id", "_day").agg(F.min("timestmp").alias("_first"), F.max("timestmp").alias("_last"))
+    following = days.select(
+        "animal_id", "_day", "_last", F.lead("_first").over(Window.partitionBy("animal_id").orderBy("_day")).alias("_later")
+    )
+    adoptions = e.where(F.col("outcome_type") == "Adoption").select("animal_id", "animal_type", "timestmp", "_day")
     limit = F.col("timestmp") + F.make_dt_interval(F.lit(within_days))
-    joined = adoptions.join(following, ["animal_id", "timestmp"])
-    returned = F.col("_next").isNotNull() & (F.col("_next") <= limit)
+    joined = adoptions.join(following, ["animal_id", "_day"])
+    returned = (F.col("_last") > F.col("timestmp")) | F.coalesce(F.col("_later") <= limit, F.lit(False))
     return (
         joined.groupBy("animal_type", F.year("timestmp").alias("adoption_year"))
         .agg(F.count(F.lit(1)).alias("adoptions"), _count_if(returned).alias("returned"))

@@ -13,7 +13,7 @@ facts.
 Reports that only count facts do not need those pairs: a staging row with
 all join columns present yields exactly ``k`` facts, where ``k`` is the
 number of staging rows with its animal id, type and time. ``weighted_facts``
-gives those rows with their weight, which keeps report work linear in the
+gives the columns that a report needs with that weight, which keeps report work linear in the
 input even where event keys repeat heavily.
 """
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelterstar.operators.keys import with_dense_keys, with_stored_keys
@@ -111,34 +111,32 @@ def pairing_key(clean: DataFrame) -> list[str]:
     return [*EVENT_KEY, *(["source_file"] if "source_file" in clean.columns else [])]
 
 
-def event_key_counts(clean: DataFrame) -> DataFrame:
-    """Number of staging rows per non-null animal id, type and time (``k``)."""
-    key = pairing_key(clean)
-    return (
-        clean.select(*key)
-        .where(" AND ".join(f"{c} IS NOT NULL" for c in EVENT_KEY))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
+def _event_groups(clean: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Staging rows with a known event key, counted per event key, ``columns`` and whether they produce facts."""
+    wanted = list(dict.fromkeys([*pairing_key(clean), *columns]))
+    produces = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS))
+    known = clean.where(" AND ".join(f"{c} IS NOT NULL" for c in EVENT_KEY))
+    return known.select(*wanted, produces.alias("_produces")).groupBy(*wanted, "_produces").agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def weighted_facts(clean: DataFrame) -> DataFrame:
-    """Staging rows that produce facts, each with ``k``, the number of facts it produces.
+def weighted_facts(clean: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the staging rows that produce facts, with ``k``, the number of facts behind each line.
 
-    Summing ``k`` over any grouping of these rows counts outcome facts exactly as
+    Summing ``k`` over any grouping of these lines counts outcome facts exactly as
     the materialised fact table would. The outcome and timing columns come from
     the staging row; the animal row of each of its facts has the same id, type
-    and time.
+    and time. The input is read once: rows are counted per event key and
+    ``columns`` before they are exchanged, and the event's total comes from a window over those counts.
     """
-    good = clean.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS))
-    return good.join(event_key_counts(clean), pairing_key(clean))
+    event_rows = F.sum("_rows").over(Window.partitionBy(*pairing_key(clean)))
+    counted = _event_groups(clean, columns).withColumn("k", F.col("_rows") * event_rows)
+    return counted.where("_produces").select(*columns, "k")
 
 
-def animals_with_facts(clean: DataFrame) -> DataFrame:
-    """Animal rows (one per staging row) that have at least one outcome fact."""
-    key = pairing_key(clean)
-    good_keys = clean.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_JOIN_COLUMNS)).select(*key).distinct()
-    return clean.join(good_keys, key, "left_semi").select(*ANIMAL_COLUMNS)
+def animals_with_facts(clean: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the animal rows that have at least one outcome fact; rows alike in event and ``columns`` come once or twice."""
+    matched = F.bool_or("_produces").over(Window.partitionBy(*pairing_key(clean)))
+    return _event_groups(clean, columns).withColumn("_matched", matched).where("_matched").select(*columns)
 
 
 def _write(df: DataFrame, path: str, mode: str, **metrics) -> int | dict[str, int]:

@@ -2,8 +2,8 @@
 
 Every function takes the cleaned staging rows (``clean_outcomes``) and
 answers as if it read the loaded star A tables. Fact counts come from
-``weighted_facts``: each staging row that produces facts carries ``k``, the
-number of facts it produces, so no report needs the ``k * k`` fact join.
+``weighted_facts``: staging rows that produce facts carry ``k``, the
+number of facts they produce, so no report needs the ``k * k`` fact join.
 
 Each report has a DuckDB statement beside it (``*_SQL``) that computes the
 same result the long way, over ``outcome_records`` with the fact join
@@ -29,7 +29,7 @@ from shelterstar.functions import (
 from shelterstar.operators.running import running_total
 from shelterstar.operators.topk import top_k_per_group
 from shelterstar.plans.cleaning import CLEAN_OUTCOMES_CTES
-from shelterstar.plans.star_a import EVENT_KEY, StarA, animals_with_facts, weighted_facts
+from shelterstar.plans.star_a import EVENT_KEY, FACT_JOIN_COLUMNS, StarA, animals_with_facts, weighted_facts
 
 # DuckDB: the outcome facts of star A, one row per fact, with the outcome and
 # timing columns of the staging row and the animal columns of the matched
@@ -84,7 +84,7 @@ FROM (SELECT animal_id FROM clean GROUP BY animal_id HAVING COUNT(*) > 1)"""
 
 def top_months(clean: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` month names with most outcome facts, pooling years; ties by month text."""
-    per_month = weighted_facts(clean).groupBy("monthh").agg(_facts_sum().alias("total_outcomes"))
+    per_month = weighted_facts(clean, "monthh").groupBy("monthh").agg(_facts_sum().alias("total_outcomes"))
     return per_month.orderBy(F.desc("total_outcomes"), F.asc("monthh")).limit(n)
 
 
@@ -100,7 +100,7 @@ ORDER BY total_outcomes DESC, monthh LIMIT 5"""
 def top_months_by_year(clean: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` busiest month names of each year by outcome facts; ties by month text."""
     per_month = (
-        weighted_facts(clean).groupBy("yearr", "monthh").agg(_facts_sum().alias("total_outcomes"))
+        weighted_facts(clean, "yearr", "monthh").groupBy("yearr", "monthh").agg(_facts_sum().alias("total_outcomes"))
     )
     return top_k_per_group(
         per_month, ["yearr"], [F.desc("total_outcomes"), F.asc("monthh")], n
@@ -125,7 +125,7 @@ def cat_age_distribution(clean: DataFrame, as_of: date | str | None = None) -> D
 
     A cat counts once per stage its animal rows fall in; a null birth date is Senior.
     """
-    cats = animals_with_facts(clean).filter(F.col("animal_type") == "Cat")
+    cats = animals_with_facts(clean.where("animal_type = 'Cat'"), "animal_id", "dob")
     staged = cats.select(
         "animal_id", life_stage(calendar_age_key(F.col("dob"), as_of_column(as_of))).alias("catage")
     )
@@ -176,7 +176,7 @@ SELECT catage, total_cats, """
 
 def age_group_distribution(clean: DataFrame, as_of: date | str | None = None) -> DataFrame:
     """Distinct animals with an outcome fact per animal type and life stage, with shares within the type."""
-    staged = animals_with_facts(clean).select(
+    staged = animals_with_facts(clean, "animal_type", "animal_id", "dob").select(
         "animal_type",
         "animal_id",
         life_stage(calendar_age_key(F.col("dob"), as_of_column(as_of))).alias("age_group"),
@@ -212,7 +212,8 @@ SELECT animal_type, age_group, animals, """
 
 def cumulative_timestamps(clean: DataFrame) -> DataFrame:
     """Each distinct fact timestamp with its position in time order (1, 2, 3, ...)."""
-    stamps = weighted_facts(clean).select("timestmp").distinct().withColumn("_one", F.lit(1))
+    # a row with all join columns has at least the fact with its own animal row
+    stamps = clean.dropna(subset=list(FACT_JOIN_COLUMNS)).select("timestmp").distinct().withColumn("_one", F.lit(1))
     return (
         running_total(stamps, "timestmp", "_one", "cumulative_total")
         .select("timestmp", "cumulative_total")
@@ -232,7 +233,7 @@ FROM fact GROUP BY timestmp ORDER BY timestmp"""
 
 def cumulative_outcomes(clean: DataFrame) -> DataFrame:
     """Each distinct fact timestamp with the number of facts at or before it."""
-    per_stamp = weighted_facts(clean).groupBy("timestmp").agg(_facts_sum().alias("_facts"))
+    per_stamp = weighted_facts(clean, "timestmp").groupBy("timestmp").agg(_facts_sum().alias("_facts"))
     return (
         running_total(per_stamp, "timestmp", "_facts", "cumulative_total")
         .select("timestmp", "cumulative_total")
@@ -256,7 +257,7 @@ FROM per_stamp ORDER BY timestmp"""
 def monthly_outcome_counts(clean: DataFrame) -> DataFrame:
     """Facts per year, month text and outcome type, with a year-to-date running total."""
     counts = (
-        weighted_facts(clean)
+        weighted_facts(clean, "yearr", "monthh", "outcome_type")
         .groupBy("yearr", "monthh", "outcome_type")
         .agg(_facts_sum().alias("outcomes"))
         .withColumn("month_num", month_number(F.col("monthh")))
@@ -308,22 +309,18 @@ FROM counts c"""
 
 def busiest_days(clean: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` calendar days with most facts, each with its busiest outcome type."""
-    facts = weighted_facts(clean).withColumn("day", F.to_date("timestmp"))
-    per_day = facts.groupBy("day").agg(_facts_sum().alias("outcomes"))
-    top_days = per_day.orderBy(F.desc("outcomes"), F.asc("day")).limit(n)
-    ranked_days = top_days.withColumn(
-        "rnk", F.row_number().over(Window.orderBy(F.desc("outcomes"), F.asc("day"))).cast("int")
-    )
-    per_type = (
-        facts.join(top_days.select("day"), "day", "left_semi")
-        .groupBy("day", "outcome_type")
-        .agg(_facts_sum().alias("top_outcome_facts"))
-    )
-    best_type = top_k_per_group(
-        per_type, ["day"], [F.desc("top_outcome_facts"), F.asc("outcome_type")], 1, "_r"
-    ).select("day", F.col("outcome_type").alias("top_outcome_type"), "top_outcome_facts")
-    return ranked_days.join(best_type, "day").select(
-        "rnk", "day", "outcomes", "top_outcome_type", "top_outcome_facts"
+    facts = weighted_facts(clean, "timestmp", "outcome_type")
+    per_type = facts.groupBy(F.to_date("timestmp").alias("day"), "outcome_type").agg(_facts_sum().alias("n"))
+    # the smallest of (-facts, type) is the type with most facts, ties by name
+    best = F.min(F.struct((-F.col("n")).alias("less"), F.col("outcome_type")))
+    per_day = per_type.groupBy("day").agg(F.sum("n").cast("long").alias("outcomes"), best.alias("best"))
+    order = [F.desc("outcomes"), F.asc("day")]
+    return per_day.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rnk"),
+        "day",
+        "outcomes",
+        F.col("best.outcome_type").alias("top_outcome_type"),
+        (-F.col("best.less")).alias("top_outcome_facts"),
     ).orderBy("rnk")
 
 
@@ -350,7 +347,7 @@ WHERE r.rnk <= 10 ORDER BY r.rnk"""
 def hourly_weekday_profile(clean: DataFrame) -> DataFrame:
     """Facts per ISO weekday (1 = Monday) and hour of the wall-clock time, with the share of all facts."""
     counts = (
-        weighted_facts(clean)
+        weighted_facts(clean, "timestmp")
         .groupBy(
             (F.weekday("timestmp") + 1).alias("weekday"), F.hour("timestmp").alias("hour")
         )
@@ -382,7 +379,7 @@ def daily_counts_moving_average(clean: DataFrame) -> DataFrame:
     the per-day table), and divided by the number of calendar days in the range.
     """
     per_day = (
-        weighted_facts(clean)
+        weighted_facts(clean, "timestmp")
         .groupBy(F.to_date("timestmp").alias("day"))
         .agg(_facts_sum().alias("outcomes"))
     )
@@ -428,7 +425,7 @@ FROM filled"""
 def outcome_subtype_shares(clean: DataFrame) -> DataFrame:
     """Facts per outcome type and subtype, with the share within the type."""
     counts = (
-        weighted_facts(clean)
+        weighted_facts(clean, "outcome_type", "outcome_subtype")
         .groupBy("outcome_type", "outcome_subtype")
         .agg(_facts_sum().alias("facts"))
     )
@@ -453,7 +450,7 @@ PIVOT_TYPES: tuple[str, ...] = ("Dog", "Cat", "Bird", "Other")
 
 def monthly_type_pivot(clean: DataFrame) -> DataFrame:
     """Facts per calendar year and month of the event time, one column per main animal type."""
-    facts = weighted_facts(clean)
+    facts = weighted_facts(clean, "animal_type", "timestmp")
     main = [
         F.sum(F.when(F.col("animal_type") == t, F.col("k")).otherwise(0)).cast("long").alias(t.lower())
         for t in PIVOT_TYPES
@@ -487,7 +484,7 @@ def year_over_year_change(clean: DataFrame) -> DataFrame:
     The previous year is ``yearr - 1`` exactly; when it has no facts of that
     type, ``prev_facts`` is 0 and ``change_pct`` is null.
     """
-    counts = weighted_facts(clean).groupBy("outcome_type", "yearr").agg(_facts_sum().alias("facts"))
+    counts = weighted_facts(clean, "outcome_type", "yearr").groupBy("outcome_type", "yearr").agg(_facts_sum().alias("facts"))
     prev = counts.select("outcome_type", (F.col("yearr").cast("long") + 1).alias("yearr"), F.col("facts").alias("prev_facts"))
     joined = counts.join(prev, ["outcome_type", "yearr"], "left").withColumn(
         "prev_facts", F.coalesce(F.col("prev_facts"), F.lit(0)).cast("long")
@@ -586,6 +583,12 @@ SELECT animal_id, animal_type, timestmp, rows, rows * good AS facts FROM groups"
 # -- the standard reports on a stored star ---------------------------------------------
 
 
+def millis_text(time: Column) -> Column:
+    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSS``."""
+    text = time.cast("string")  # leaves out trailing zeros of the fraction
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 23, "0")
+
+
 def stored_star_reports(star: StarA, as_of: date | str | None = None) -> DataFrame:
     """The five standard reports of a stored star A as lines of one table: report, item, total, percentage."""
     staged = star.temp_table
@@ -599,9 +602,6 @@ def stored_star_reports(star: StarA, as_of: date | str | None = None) -> DataFra
             share.cast("double").alias("percentage"),
         )
 
-    # the text of a wall-clock time leaves out trailing zeros of the fraction
-    stamp = F.col("timestmp").cast("string")
-    millis = F.rpad(F.when(F.contains(stamp, F.lit(".")), stamp).otherwise(F.concat(stamp, F.lit("."))), 23, "0")
     reports = [
         lines("animals_by_type", animals_by_type(star.animal_dim_info), F.col("animal_type"), "number_of_animals"),
         lines(
@@ -618,7 +618,7 @@ def stored_star_reports(star: StarA, as_of: date | str | None = None) -> DataFra
             "total_cats",
             F.col("percentage"),
         ),
-        lines("cumulative_timestamps", cumulative_timestamps(staged), millis, "cumulative_total"),
+        lines("cumulative_timestamps", cumulative_timestamps(staged), millis_text(F.col("timestmp")), "cumulative_total"),
     ]
     return reduce(DataFrame.unionByName, reports)
 
