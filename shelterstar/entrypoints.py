@@ -22,6 +22,7 @@ from shelterstar.plans import (
     forecast,
     prediction,
     quality,
+    report_book,
     snapshots,
     star_a,
     star_b,
@@ -415,6 +416,13 @@ def stored_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse_reports.stored_star_reports(star_a.read_star_a(spark, f"{root}/star"), DEFAULT_AS_OF)
 
 
+def stored_report_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and store star A, then answer and store all further reports from its stored tables alone; their lines."""
+    root, accepted = _write_clean(spark, base_dir, "stored_report_book")
+    star_a.load_star_a(spark, accepted, f"{root}/star", stored=True)
+    return report_book.write_report_book(spark, star_a.read_star_a(spark, f"{root}/star"), f"{root}/reports", DEFAULT_AS_OF)
+
+
 def appended_star_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the export files up to ``FIRST_DELIVERY``, then the later ones; the five standard reports after each delivery."""
     root, raw = run_dir(spark, "appended_star_reports"), outcome_records(spark, base_dir)
