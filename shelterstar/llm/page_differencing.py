@@ -5,13 +5,14 @@ text lines of a page (one per block element) are aligned with those of the next
 differently, by longest common subsequence, and the shared lines are deleted: menus, notices and footers repeat from page to page, the
 article does not.
 
-Two checks follow the alignment. Lines inside the page's ``article`` or ``main`` element stay even where a neighbour repeats them, and only they
-are the main text if the page has such an element. Lines in elements that are furniture by their tag, role or class (menus, footers, adverts,
+Two checks follow the alignment. Lines inside the page's ``article`` or ``main`` element stay even where a neighbour repeats them. Lines in elements
+that are furniture by their tag, role or class (menus, footers, adverts,
 forms, reader comments, ...) go even where no neighbour repeats them. An ``article`` or ``main`` element inside a form, or inside a wrapper that only
-its class makes furniture, is wanted all the same, unless it is a comment or an advert.
+its class makes furniture, is wanted all the same, unless it is a comment or an advert. A page that is alone on its host has nothing to be
+aligned with; of such a page the ``article`` or ``main`` element is the main text, if it has one.
 
-Pages are dealt to tasks by ranges of host and path, so a large host is spread over many tasks; a page at the edge of a
-range is compared with its neighbours inside the range.
+Pages are dealt to tasks by ranges of host and path, so a large host is spread over many tasks. The ranges come from a first pass over the pages'
+addresses. The nearest page with other HTML on either side of a range is sent there too, so pages at the edge have both neighbours.
 
 Defined results: null and empty pages, and pages without text, give an empty text; a null or malformed URL counts as an empty
 host; copies of a page are compared with the nearest page that differs and get equal texts; pages of any length are read whole; an empty table gives
@@ -24,7 +25,8 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterstar.llm.batches import arrow_schema, map_rows, pieces, record_batch
@@ -52,6 +54,9 @@ BLOCK_TAGS = REGION_TAGS | frozenset(
 )
 # Cells of the alignment table (lines times lines) that are kept for tracing back; larger tables are halved first.
 TRACED_CELLS = 1 << 28
+# What pages are put in order by; pages of one address and id are told apart by their HTML.
+KEY = "host string, path string, link string, number long, mark long"
+KEY_NAMES = [column.split()[0] for column in KEY.split(", ")]
 
 
 def _furniture(tag: str, attrs: dict[str, str | None]) -> int | None:
@@ -187,37 +192,91 @@ def _row_lengths(a: list[str], b: list[str]) -> list[int]:
 def main_text(regions: list[int], lines: list[str], neighbours: list[list[str]]) -> str:
     """The page's lines without those that it shares with a neighbour, after the checks by element."""
     shared = {i for other in neighbours for i in common_lines(lines, other)}
-    wanted = ARTICLE if ARTICLE in regions else OTHER
-    kept = [line for i, (region, line) in enumerate(zip(regions, lines)) if region == wanted and (region == ARTICLE or i not in shared)]
+    unshared = neighbours or ARTICLE not in regions
+    kept = [line for i, (region, line) in enumerate(zip(regions, lines)) if region == ARTICLE or (unshared and region == OTHER and i not in shared)]
     return "\n".join(kept)
 
 
+class Ranges:
+    """Ranges of pages in order, from the pages' ``KEY`` columns; ``wanted_by`` names the ranges that need a page of another one."""
+
+    def __init__(self, keys: DataFrame, ranges: int):
+        schema = f"range int, tail boolean, {KEY}"
+        fields = arrow_schema(schema)
+
+        def edges(batches):
+            """The two outermost runs of equal HTML at each end of a range, by their outermost page."""
+            heads, tails = [], []
+            for batch in batches:
+                for row in zip(*(c.to_pylist() for c in batch.columns)):
+                    if tails and (tails[-1][0], tails[-1][-1]) == (row[0], row[-1]):
+                        tails[-1] = row
+                        continue
+                    tails = [*tails[-1:], row]
+                    heads = heads if len(heads) == 2 else [*heads, row]
+            number = TaskContext.get().partitionId()
+            found = [(number, tail, *row) for tail, rows in ((False, heads), (True, tails)) for row in rows]
+            yield record_batch(dict(zip(fields.names, zip(*found) if found else [()] * len(fields))), fields)
+
+        in_order = keys.repartitionByRange(ranges, *keys.columns).sortWithinPartitions(*keys.columns)
+        found: dict[int, tuple[list, list]] = {}
+        for number, tail, *key in in_order.mapInArrow(edges, schema).collect():  # at most four rows a range
+            found.setdefault(number, ([], []))[tail].append(tuple(key))
+        edges_of = [found[number] for number in sorted(found)]
+        self.starts = [heads[0] for heads, _ in edges_of[1:]]
+        self.wanted_by: dict[tuple, list[int]] = {}
+        for number, (heads, tails) in enumerate(edges_of):
+            before = (key for _, rows in reversed(edges_of[:number]) for key in reversed(rows))
+            after = (key for rows, _ in edges_of[number + 1 :] for key in rows)
+            for edge, others in ((heads[0], before), (tails[-1], after)):
+                nearest = next((key for key in others if key[0] != edge[0] or key[-1] != edge[-1]), None)
+                if nearest and nearest[0] == edge[0]:
+                    self.wanted_by.setdefault(nearest, []).append(number)
+
+    def places(self, key: Column) -> Column:
+        """The ranges that a page goes to, each with whether the page is its own."""
+        literal = lambda values: F.struct(*(F.lit(v).alias(name) for name, v in zip(KEY_NAMES, values)))
+        own = F.size(F.filter(F.array(*map(literal, self.starts)), lambda start: start <= key)) if self.starts else F.lit(0)
+        places = F.array(F.struct(own.alias("range"), F.lit(True).alias("own")))
+        if not self.wanted_by:
+            return places
+        wanted = [F.struct(literal(k).alias("key"), F.lit(n).alias("range")) for k, numbers in self.wanted_by.items() for n in numbers]
+        lent = F.filter(F.array(*wanted), lambda w: w["key"] == key)
+        return F.concat(places, F.transform(lent, lambda w: F.struct(w["range"].alias("range"), F.lit(False).alias("own"))))
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", ranges: int | None = None) -> DataFrame:
     """``(id, url, text)`` per row; pages are dealt to ``ranges`` tasks (the session's shuffle partitions when not given)."""
 
     def parse(piece: pa.RecordBatch) -> dict[str, list]:
-        found = [page_lines(h) for h in piece.column(4).to_pylist()]
-        columns = {name: piece.column(i) for i, name in enumerate(("id", "url", "host", "path"))}
+        found = [page_lines(h) for h in piece.column("html").to_pylist()]
+        columns = {name: piece.column(name) for name in ("id", "url", "places", *KEY_NAMES)}
         return columns | {"regions": [[r for r, _ in lines] for lines in found], "lines": [[t for _, t in lines] for lines in found]}
 
-    url = F.col(url_col)
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"), html_col)
-    parsed = map_rows(rows, "id long, url string, host string, path string, regions array<int>, lines array<string>", parse)
+    url, page_id = F.col(url_col), F.col(id_col).cast("long")
+    # a missing address or id sorts first
+    key = [host_of(url), path_of(url), F.coalesce(url, F.lit("")), F.coalesce(page_id, F.lit(-(1 << 63))), F.xxhash64(html_col)]
+    key = [column.alias(name) for name, column in zip(KEY_NAMES, key)]
     ranges = ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["host", "path", "url", "id"]
-    near = parsed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    dealt = Ranges(pages.select(*key), ranges)
+    rows = pages.select(page_id.alias("id"), url.alias("url"), F.col(html_col).alias("html"), *key)
+    rows = rows.withColumn("places", dealt.places(F.struct(*KEY_NAMES)))
+    parsed = map_rows(rows, f"id long, url string, {KEY}, places array<struct<range: int, own: boolean>>, regions array<int>, lines array<string>", parse)
+    placed = parsed.select(F.inline("places"), "id", "url", "regions", "lines", *KEY_NAMES)
+    near = placed.repartitionById(ranges, "range").sortWithinPartitions("range", *KEY_NAMES)
     schema = arrow_schema("id long, url string, text string")
 
     def difference(batches):
         before, here = None, None  # (host, regions, lines, [(id, url), ...]) of the last two pages that read differently
-        for piece in pieces(batches):
+        for piece in pieces(batch.select(["own", "id", "url", "host", "regions", "lines"]) for batch in batches):
             done: list[tuple] = []
-            for doc_id, link, host, _, regions, lines in zip(*(c.to_pylist() for c in piece.columns)):
+            for own, doc_id, link, host, regions, lines in zip(*(c.to_pylist() for c in piece.columns)):
+                copies = [(doc_id, link)] if own else []
                 if here and here[:3] == (host, regions, lines):
-                    here[3].append((doc_id, link))
+                    here[3].extend(copies)
                     continue
                 done += _finished(before, here, (host, regions, lines))
-                before, here = here, (host, regions, lines, [(doc_id, link)])
+                before, here = here, (host, regions, lines, copies)
             yield record_batch(dict(zip(schema.names, zip(*done) if done else [()] * 3)), schema)
         done = _finished(before, here, None)
         yield record_batch(dict(zip(schema.names, zip(*done) if done else [()] * 3)), schema)
@@ -226,7 +285,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
 
 def _finished(before, here, after) -> list[tuple]:
-    if here is None:
+    if here is None or not here[3]:
         return []
     host, regions, lines, copies = here
     text = main_text(regions, lines, [page[2] for page in (before, after) if page and page[0] == host])

@@ -239,6 +239,26 @@ def test_page_text_without_furniture_and_shared_lines(spark):
                      3: "Text 3", 4: "Text 4", 5: "Text 5", 6: "", 7: "", 8: "Text 5"}
 
 
+def test_page_texts_do_not_depend_on_the_ranges(spark):
+    """Made-up pages without an ``article``, with copies in a row, repeated rows, and rows without id or address."""
+    page = "<div>Menu</div><p>Text {0}</p><div>Imprint</div>"
+    made = [(i, f"http://{'ab'[i % 2]}.org/{i:02d}", page.format(i if i < 20 or i > 32 else "copied")) for i in range(40)]
+    made += [made[3], made[3], (None, made[5][1], page.format("x")), (50, None, page.format("y")), (51, None, page.format("z"))]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    expected = sorted(html.split("p>")[1][:-2] for _, _, html in made)
+    for ranges in (1, 3, 8, 45):
+        found = page_differencing.extract_main_text(pages, ranges=ranges).collect()
+        assert sorted(r.text for r in found) == expected, ranges
+        assert {(r.id, r.url) for r in found} == {row[:2] for row in made}
+
+
+def test_story_beside_a_teaser_is_kept():
+    page = "<div>Menu</div><article>Teaser {0}</article><div>Story {0}</div><footer>Imprint</footer>"
+    (regions, lines), (_, other) = (zip(*page_differencing.page_lines(page.format(i))) for i in (1, 2))
+    assert page_differencing.main_text(regions, lines, [other]) == "Teaser 1\nStory 1"
+    assert page_differencing.main_text(regions, lines, []) == "Teaser 1"
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="post-with-comments"', 'form action="/"', 'div class="sidebar"'])
 def test_articles_inside_wrappers_are_kept(wrapper):
     inner = '<nav>Menu</nav><article>Story<div class="comment-list"><article>Reply</article></div></article><article class="advert">Buy</article>'
