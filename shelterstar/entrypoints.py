@@ -355,12 +355,7 @@ def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_monthly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Star B facts of 2026-12-04 per recorded year, month and outcome type."""
     rows = outcome_snapshots(spark, base_dir).where(F.col("snapshot_date") == F.lit(DEFAULT_SNAPSHOT_DATE))
-    tables = star_b.build_star_b(star_b.validate_snapshot_rows(rows))
-    return (
-        star_b.resolved_facts(tables)
-        .groupBy("year_recorded", "month_recorded", "outcome_type")
-        .agg(F.count(F.lit(1)).alias("facts"))
-    )
+    return star_b.monthly_outcomes(star_b.validate_snapshot_rows(rows))
 
 
 def snapshot_extract(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -156,6 +156,16 @@ def resolved_facts(tables: dict[str, DataFrame], version: list[str] | None = Non
     )
 
 
+def monthly_outcomes(validated: DataFrame) -> DataFrame:
+    """Facts per recorded year, month and outcome type; each accepted row is one fact, so no table is built."""
+    year, month = F.year("_ts").cast("smallint"), F.month("_ts").cast("smallint")
+    return (
+        validated.where(F.size("reasons") == 0)
+        .groupBy(year.alias("year_recorded"), month.alias("month_recorded"), "outcome_type")
+        .agg(F.count(F.lit(1)).alias("facts"))
+    )
+
+
 def star_b_checks(tables: dict[str, DataFrame]) -> list[checks.Check]:
     """Unique, not-null and foreign-key checks of the star B declaration."""
     a, o, d, f = (tables[t] for t in STAR_B_TABLES)

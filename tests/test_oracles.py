@@ -13,6 +13,7 @@ from shelterstar.plans import cleaning, cube
 from shelterstar.plans import event_reports as er
 from shelterstar.plans import quality as qu
 from shelterstar.plans import snapshots as sn
+from shelterstar.plans import star_b as sb
 from shelterstar.plans import warehouse_jobs as wj
 from shelterstar.plans import warehouse_reports as wr
 
@@ -64,6 +65,7 @@ CASES = {
     "record_first_seen": (ep.record_first_seen, sn.RECORD_FIRST_SEEN_SQL),
     "snapshot_duplicate_lines": (ep.snapshot_duplicate_lines, sn.SNAPSHOT_DUPLICATE_LINES_SQL),
     "ordered_page": (ep.ordered_page, sn.ORDERED_PAGE_SQL),
+    "snapshot_monthly_outcomes": (ep.snapshot_monthly_outcomes, sb.SNAPSHOT_MONTHLY_OUTCOMES_SQL),
     "field_change_counts": (ep.field_change_counts, sn.FIELD_CHANGE_COUNTS_SQL),
     "animal_history_scd2": (ep.animal_history_scd2, sn.ANIMAL_HISTORY_SCD2_SQL),
     "probable_same_animal": (ep.probable_same_animal, er.PROBABLE_SAME_ANIMAL_SQL),
