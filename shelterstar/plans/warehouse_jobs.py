@@ -162,8 +162,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 INCREMENTAL_TABLES: tuple[str, ...] = ("temp_table", "animal_dim_info", "outcome_dim", "timing_dim", "outcome_fact")
-# Export files that share the jobs writing them.
-FILES_PER_BATCH = 64
+# Export files that share the jobs writing them. A batch costs dozens of jobs however little it holds, so it takes many files.
+FILES_PER_BATCH = 4096
 KEY_OF = {
     "temp_table": "temp_key",
     "animal_dim_info": "animal_dim_key",

@@ -117,3 +117,10 @@ def test_an_export_that_arrives_in_parts_is_loaded_whole(spark, tmp_path):
         exports.star_load(spark, landing, root)
     assert sum(r.staging_rows for r in exports.star_load(spark, landing, root).collect()) == 4
     assert warehouse_jobs.incremental_facts(spark, f"{root}/star").count() == 4
+
+
+def test_many_small_export_files_share_the_jobs_that_write_them(spark, tmp_path):
+    rows = spark.createDataFrame([_row("A1", 1, f"{n:03d}.csv") for n in range(70)], SCHEMA)
+    warehouse_jobs.incremental_load(spark, rows, str(tmp_path / "star"), warehouse_jobs.FILES_PER_BATCH)
+    ledger = warehouse_jobs.read_ledger(spark, str(tmp_path / "star")).collect()
+    assert len(ledger) == 70 and len({r.batch for r in ledger}) == 1
