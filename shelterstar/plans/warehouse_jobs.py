@@ -331,7 +331,7 @@ INCREMENTAL_FACT_COLUMNS: tuple[str, ...] = (
 
 def incremental_facts(spark: SparkSession, root: str) -> DataFrame:
     """Committed facts of an incrementally loaded star A, resolved, with the file of their batch."""
-    ledger = read_ledger(spark, root)
+    ledger = spark.createDataFrame(read_ledger(spark, root).collect(), LEDGER_SCHEMA)  # one row per export file
     fact = read_committed(spark, root, "outcome_fact", ledger)
     if fact is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in INCREMENTAL_FACT_COLUMNS))
