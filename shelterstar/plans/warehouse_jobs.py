@@ -210,7 +210,8 @@ def read_committed(spark: SparkSession, root: str, table: str, ledger: DataFrame
     ledger = read_ledger(spark, root) if ledger is None else ledger
     dimension = table in ("outcome_dim", "timing_dim")
     known = ledger if dimension else latest_deliveries(ledger)
-    rows = spark.read.parquet(path).join(known.select("batch", "source_file").distinct(), ["batch", "source_file"], "left_semi")
+    committed = F.broadcast(known.select("batch", "source_file").distinct())  # one row per export file
+    rows = spark.read.parquet(path).join(committed, ["batch", "source_file"], "left_semi")
     return rows.drop("batch", "source_file") if dimension else rows.drop("batch")
 
 

@@ -124,3 +124,9 @@ def test_many_small_export_files_share_the_jobs_that_write_them(spark, tmp_path)
     warehouse_jobs.incremental_load(spark, rows, str(tmp_path / "star"), warehouse_jobs.FILES_PER_BATCH)
     ledger = warehouse_jobs.read_ledger(spark, str(tmp_path / "star")).collect()
     assert len(ledger) == 70 and len({r.batch for r in ledger}) == 1
+
+
+def test_committed_rows_are_read_without_a_shuffle(spark, tmp_path, exported):
+    warehouse_jobs.incremental_load(spark, exported, str(tmp_path / "star"))
+    plan = warehouse_jobs.read_appended_star(spark, str(tmp_path / "star")).temp_table._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
