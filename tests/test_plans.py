@@ -47,3 +47,7 @@ def test_report_reads_only_needed_columns(spark, odd):
 def test_snapshot_day_filter_reaches_the_scan(spark, odd):
     plan = _plan(ep.snapshot_monthly_outcomes(spark, odd))
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date" in plan
+
+
+def test_cube_does_not_multiply_its_rows(spark, odd):
+    assert "Expand" not in _plan(ep.outcome_cube(spark, odd))
