@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelterstar.operators.keys import with_dense_keys
 from shelterstar.operators.running import running_total
-from shelterstar.plans import checks
+from shelterstar.plans import checks, cleaning
 from shelterstar.schemas import declared_schema
 
 
@@ -38,6 +38,14 @@ def test_checks_find_planted_violations(spark):
     }
 
 
+def test_writes_by_status_do_not_sort_whole_rows(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS by_status (id bigint, status string) USING parquet PARTITIONED BY (status)")
+    insert = "EXPLAIN INSERT INTO by_status SELECT id, CAST(id % 2 AS string) FROM range(4)"
+    with cleaning.unsorted_partition_writes(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0]
+
+
 def test_unknown_table_name_fails():
     with pytest.raises(KeyError, match="unknown table"):
         declared_schema("outcomes")
