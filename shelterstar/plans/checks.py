@@ -1,7 +1,7 @@
 """Integrity checks that stand in for database constraints on Parquet tables.
 
 Each check returns the offending rows; a summary has one row per check with
-its number of violations. Keys are checked with one aggregation each, and
+its number of violations. Keys are counted with one aggregation each, and
 foreign keys with an anti join, so no check gathers a table in one place.
 """
 
@@ -19,15 +19,19 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Check:
+    """The offending rows, and optionally ``counts``, whose column ``_n`` sums to their number at less cost."""
+
     name: str
     offending: DataFrame
+    counts: DataFrame | None = None
 
 
 def primary_key(table: str, df: DataFrame, key: str) -> Check:
     """Rows whose key is null or shared with another row."""
-    shared = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    shared = groups.where("_n > 1").select(key)
     bad = df.where(F.col(key).isNull()).unionByName(df.join(shared, key, "left_semi"))
-    return Check(f"{table} primary key", bad)
+    return Check(f"{table} primary key", bad, groups.where((F.col("_n") > 1) | F.col(key).isNull()))
 
 
 def not_null(table: str, df: DataFrame, cols: list[str]) -> Check:
@@ -48,8 +52,8 @@ def foreign_key(fact_table: str, fact: DataFrame, key: str, dim_table: str, dim:
 def repeated_natural_key(table: str, df: DataFrame, cols: list[str]) -> Check:
     """All rows of groups of more than one row sharing the same non-null natural key."""
     present = df.where(" AND ".join(f"{c} IS NOT NULL" for c in cols))
-    groups = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*cols)
-    return Check(f"{table} natural key", present.join(groups, cols, "left_semi"))
+    groups = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return Check(f"{table} natural key", present.join(groups.select(*cols), cols, "left_semi"), groups)
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -64,18 +68,18 @@ SUMMARY_SCHEMA = T.StructType(
 def run_checks(spark: SparkSession, checks: list[Check], offending_dir: str | None = None) -> DataFrame:
     """Count each check's violations; write offending rows of failed checks under ``offending_dir``.
 
-    All counts come from one job: the offending rows of every check are
-    tagged with the check's number, unioned and counted per number. The
-    summary has one row per check, so it is built on the driver from those
-    counts.
+    All counts come from one job: each check is counted by itself and tagged
+    with its number, and the single rows are unioned. Checks that were unioned
+    before they are counted would share the tasks of one stage, and each task
+    would hold several times as many keys. The summary has one row per check,
+    so it is built on the driver from those counts.
     """
-    tagged = None
+    counted = None
     for i, check in enumerate(checks):
-        part = check.offending.select(F.lit(i).alias("_check"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {}
-    if tagged is not None:
-        counts = {r["_check"]: int(r["n"]) for r in tagged.groupBy("_check").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = F.count(F.lit(1)) if check.counts is None else F.sum("_n")
+        part = (check.offending if check.counts is None else check.counts).agg(total.alias("n")).select(F.lit(i).alias("_check"), "n")
+        counted = part if counted is None else counted.unionByName(part)
+    counts = {} if counted is None else {r["_check"]: int(r["n"] or 0) for r in counted.collect()}
     rows = []
     for i, check in enumerate(checks):
         violations = counts.get(i, 0)

@@ -38,6 +38,14 @@ def test_checks_find_planted_violations(spark):
     }
 
 
+def test_repeated_keys_are_counted_without_a_join(spark):
+    # made-up keys: 2 comes three times, and one is missing
+    table = spark.createDataFrame([(1,), (2,), (2,), (2,), (None,)], "k bigint")
+    for check, violations in ((checks.primary_key("t", table, "k"), 4), (checks.repeated_natural_key("t", table, ["k"]), 3)):
+        assert "Join" not in check.counts._jdf.queryExecution().optimizedPlan().toString()
+        assert check.counts.agg(F.sum("_n")).first()[0] == check.offending.count() == violations
+
+
 def test_writes_by_status_do_not_sort_whole_rows(spark):
     spark.sql("CREATE TABLE IF NOT EXISTS by_status (id bigint, status string) USING parquet PARTITIONED BY (status)")
     insert = "EXPLAIN INSERT INTO by_status SELECT id, CAST(id % 2 AS string) FROM range(4)"
