@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,27 +238,35 @@ def merge_day(spark: SparkSession, state: DataFrame | None, day_rows: DataFrame,
         keyed = with_dense_keys(new, "_key")
         return keyed.withColumn("first_loaded", F.lit(day)).select(*STATE_COLUMNS)
     row = [*MERGE_KEY, *MERGE_VALUES]
-    old_rows = state.groupBy(*row).agg(F.lit(1).alias("_o"), F.lit(0).alias("_n"))
-    new_rows = new.groupBy(*row).agg(F.lit(0).alias("_o"), F.lit(1).alias("_n"))
-    distinct = old_rows.unionByName(new_rows).groupBy(*row).agg(F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
-    kinds = distinct.groupBy(*MERGE_KEY).agg(
-        F.when(F.sum((F.col("_o") != F.col("_n")).cast("int")) == 0, "same")
-        .when((F.sum("_o") == 1) & (F.sum("_n") == 1), "update")
-        .otherwise("replace")
-        .alias("_kind")
+    unknown = {"_key": F.lit(None).cast("long"), "first_loaded": F.lit(None).cast("date"), "_new": F.lit(True)}
+    both = state.select(*STATE_COLUMNS, F.lit(False).alias("_new")).unionByName(new.withColumns(unknown))
+    # dealt out by record once; every window below stays within a record
+    copies, alike, record = Window.partitionBy(*row, "_new").orderBy("_key"), Window.partitionBy(*row), Window.partitionBy(*MERGE_KEY)
+    numbered = (
+        both.repartition(*MERGE_KEY)
+        .withColumn("_copy", F.row_number().over(copies))
+        .withColumn("_one_sided", F.min("_new").over(alike) == F.max("_new").over(alike))
     )
+    first = F.col("_copy") == 1
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        """Rows with their kind and ``_match``: equal on both sides for rows that keep their key."""
-        joined = rows.join(kinds.select(*[F.col(c).alias(f"_k_{c}") for c in MERGE_KEY], "_kind"), [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in MERGE_KEY])
-        copy = F.row_number().over(Window.partitionBy(*row).orderBy("_key" if "_key" in rows.columns else F.lit(1)))
-        values = F.when(F.col("_kind") == "same", F.to_json(F.struct(*MERGE_VALUES)))
-        return joined.withColumn("_match", F.struct(*MERGE_KEY, values.alias("_values"), copy.alias("_copy")))
+    def distinct_rows(condition: Column) -> Column:
+        return F.count(F.when(first & condition, 1)).over(record)
 
-    known = numbered(state).where("_kind <> 'replace'").select("_match", "_key", "first_loaded")
-    matched = numbered(new).join(known, "_match", "left").select("_key", *row, "first_loaded")
-    inserted = matched.where("_key IS NULL").select(*row)
+    compared = numbered.withColumns(
+        {"_differ": distinct_rows(F.col("_one_sided")), "_o": distinct_rows(~F.col("_new")), "_n": distinct_rows(F.col("_new"))}
+    )
+    same, update = F.col("_differ") == 0, (F.col("_o") == 1) & (F.col("_n") == 1)
+    # rows that keep their key meet their earlier copy: by all values if the record is the same, else by record
+    meets = Window.partitionBy(*MERGE_KEY, "_values", "_copy")
+    matched = (
+        compared.withColumn("_values", F.when(same, F.struct(*MERGE_VALUES)))
+        .withColumns({c: F.when(same | update, F.max(c).over(meets)) for c in ("_key", "first_loaded")})
+        .where("_new")
+        .select("_key", *row, "first_loaded")
+    )
     start = int(state.agg(F.max("_key")).first()[0] or 0) + 1
+    # reading the same columns as for the kept rows lets Spark reuse their exchange
+    inserted = matched.where("_key IS NULL AND first_loaded IS NULL").select(*row)
     inserts = with_dense_keys(inserted, "_key", start=start).withColumn("first_loaded", F.lit(day))
     return matched.where("_key IS NOT NULL").select(*STATE_COLUMNS).unionByName(inserts.select(*STATE_COLUMNS))
 
