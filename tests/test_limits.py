@@ -93,3 +93,14 @@ def test_small_page_files_share_a_micro_batch(spark, tmp_path):
         _fetches(spark, folder, [(n, "f", date(2026, 12, 5), n, 1, "animal_id", datetime(2026, 12, 5, 1, n), 200, body)])
     assert exports.page_ingest(spark, folder, root).count() == 9
     assert len(list((tmp_path / "out" / "fetches").glob("batch=*"))) == 1
+
+
+def test_attribute_values_of_animals_are_collected_in_many_tasks(spark):
+    rows = [(f"A{i % 500}", "Dog", date(2020, 1, 1 + i % 2 * (i % 500 == 7)), f"Breed {i % 500}") for i in range(1000)]
+    rows += [("A7", "Cat", date(2020, 1, 3), None), (None, "Cat", None, "Boxer"), ("B1", None, None, None)]
+    clean = spark.createDataFrame(rows, "animal_id string, animal_type string, dob date, breed string").coalesce(1)
+    found = event_reports.conflicting_animal_attributes(clean)
+    assert [tuple(r) for r in found.collect()] == [("A7", 2, 2, 1)]
+    # no values are gathered while the rows are read: the first aggregation stands above the exchange into many tasks
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert f", {event_reports.VALUE_TASKS})" in plan[plan.rindex("HashAggregate"):]
