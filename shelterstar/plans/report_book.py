@@ -1,7 +1,7 @@
 """The report book: the further outcome reports of a stored star A, each kept as a table of its own.
 
 All reports read the stored staging table, never the exports, so they agree with each other and with the
-facts that were loaded. The distinct events that many of them count are stored once.
+facts that were loaded. What many of them count, the distinct events and the staging rows with their numbers of facts, is stored once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from shelterstar.plans import event_reports as er
 from shelterstar.plans import warehouse_reports as wr
 from shelterstar.plans.cleaning import CLEAN_COLUMNS, NAME_FILL
-from shelterstar.plans.star_a import StarA
+from shelterstar.plans.star_a import FACT_JOIN_COLUMNS, StarA, weighted_facts
 
 # Reports over the staging rows, whose counts are outcome facts.
 FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -63,7 +63,9 @@ def write_report_book(spark: SparkSession, star: StarA, folder: str, as_of: date
     staged = star.temp_table.select(*CLEAN_COLUMNS)
     staged.distinct().write.parquet(f"{folder}/events")
     events = spark.read.parquet(f"{folder}/events")
-    reports = {name: report(staged) for name, report in FACT_REPORTS.items()}
+    weighted_facts(staged, *FACT_JOIN_COLUMNS, "outcome_subtype").write.parquet(f"{folder}/weighted_facts")
+    weighted = spark.read.parquet(f"{folder}/weighted_facts")
+    reports = {name: report(weighted) for name, report in FACT_REPORTS.items()}
     reports |= {name: report(events) for name, report in EVENT_REPORTS.items()}
     reports["age_group_distribution"] = wr.age_group_distribution(staged, as_of)
     named = events.withColumns({"has_name": F.col("animal_name") != NAME_FILL, "reasons": F.array().cast("array<string>")})

@@ -127,7 +127,10 @@ def weighted_facts(clean: DataFrame, *columns: str) -> DataFrame:
     the staging row; the animal row of each of its facts has the same id, type
     and time. The input is read once: rows are counted per event key and
     ``columns`` before they are exchanged, and the event's total comes from a window over those counts.
+    Lines that were weighted and stored before, so that several reports share them, are taken as they are.
     """
+    if "k" in clean.columns:
+        return clean.select(*columns, "k")
     event_rows = F.sum("_rows").over(Window.partitionBy(*pairing_key(clean)))
     counted = _event_groups(clean, columns).withColumn("k", F.col("_rows") * event_rows)
     return counted.where("_produces").select(*columns, "k")

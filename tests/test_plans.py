@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, no Cartesian products, filters reach the scan."""
 
+import re
+
 import pytest
 
 from shelterstar import entrypoints as ep
@@ -51,3 +53,10 @@ def test_snapshot_day_filter_reaches_the_scan(spark, odd):
 
 def test_cube_does_not_multiply_its_rows(spark, odd):
     assert "Expand" not in _plan(ep.outcome_cube(spark, odd))
+
+
+def test_code_made_for_cleaning_is_small_enough_to_be_compiled(spark, odd):
+    plan = ep._clean(spark, odd)
+    code = spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000  # bytes; the JVM only interprets larger methods

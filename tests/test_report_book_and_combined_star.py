@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date, datetime
 
 from shelterstar import entrypoints as ep
-from shelterstar.plans import combined_star, report_book
+from shelterstar.plans import combined_star, report_book, star_a
 from shelterstar.sources.tables import EXPORT_COLUMNS, RECORD_FIELDS
 
 
@@ -25,6 +25,14 @@ def test_book_holds_every_report_as_its_own_query_gives_it(spark, odd):
         assert Counter(tuple(r.line) for r in lines if r.report == name) == expected, name
 
 
+def test_fact_reports_share_weighted_facts(spark, odd):
+    clean = ep._clean(spark, odd)
+    weighted = star_a.weighted_facts(clean, *star_a.FACT_JOIN_COLUMNS, "outcome_subtype").localCheckpoint()
+    for name in ("outcome_subtype_shares", "monthly_type_pivot"):
+        report = report_book.FACT_REPORTS[name]
+        assert Counter(map(tuple, report(weighted).collect())) == Counter(map(tuple, report(clean).collect())), name
+
+
 def _export(animal, day, outcome, subtype, breed="Manx"):
     return (animal, "Rex", f"{day} 05:30:00 PM", "Jan 2020", "05/01/2019", outcome, subtype, "Cat", "Neutered Male", "3 years", breed, "Grey", "a.csv")
 
