@@ -7,7 +7,7 @@ events take their export rows. Month and year are those of the outcome time, as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelterstar.operators.keys import with_dense_keys, with_stored_keys
@@ -16,25 +16,19 @@ from shelterstar.plans.cleaning import SUBTYPE_FILL, read_accepted, read_rejecte
 from shelterstar.plans.publish import commit, current_version, new_version_id
 from shelterstar.plans.star_a import ANIMAL_COLUMNS, EVENT_KEY
 from shelterstar.plans.star_b import rejected_snapshot_rows, validate_snapshot_rows
-from shelterstar.workspace import shared_dir
 
-ROW_COLUMNS: tuple[str, ...] = ("source", *ANIMAL_COLUMNS, "outcome_type", "outcome_subtype", "monthh", "yearr")
 FACT_COLUMNS: tuple[str, ...] = (
     "outcomesfact_key", "source", "animal_id", "animal_type", "animal_name", "dob", "breed", "color", "reprod", "gender",
     "timestmp", "outcome_type", "outcome_subtype", "monthh", "yearr",
 )
 
 
-def _known_events(rows: DataFrame, source: str) -> DataFrame:
-    """Distinct rows that name an event, with the month and year of its time."""
-    month_and_year = {"source": F.lit(source), "monthh": F.monthname(F.to_date("timestmp")), "yearr": F.year("timestmp")}
-    columns = [c for c in ROW_COLUMNS if c in rows.columns or c in month_and_year]
-    return rows.dropna(subset=list(EVENT_KEY)).withColumns(month_and_year).select(*columns).distinct()
-
-
 def combine_sources(exports: DataFrame, api: DataFrame) -> DataFrame:
-    """The rows of the combined star from cleaned export rows and validated snapshot rows, each distinct row once."""
-    exported = _known_events(exports, "exports")
+    """The rows of the combined star from cleaned export rows and validated snapshot rows, each distinct row once.
+
+    Rows of both sources are exchanged once, by event. What an event's rows say about each other comes from windows over that
+    exchange, and equal rows, which share an event, meet in it too.
+    """
     typed = api.where(F.size("reasons") == 0).select(
         "animal_id", "animal_type", "breed", "color", "outcome_type",
         F.col("_name").alias("animal_name"),
@@ -42,18 +36,25 @@ def combine_sources(exports: DataFrame, api: DataFrame) -> DataFrame:
         F.col("_reprod").alias("reprod"),
         F.col("_gender").alias("gender"),
         F.col("_ts").alias("timestmp"),
+        F.lit(None).cast("string").alias("outcome_subtype"),
     )
-    served = _known_events(typed, "api")
-    # one subtype is known if the smallest and the greatest are the same
+    columns = [*ANIMAL_COLUMNS, "outcome_type", "outcome_subtype"]
+    exported = exports.select(F.lit(False).alias("_api"), *columns)
+    rows = exported.unionByName(typed.select(F.lit(True).alias("_api"), *columns)).dropna(subset=list(EVENT_KEY))
+    event, outcome = Window.partitionBy(*EVENT_KEY), Window.partitionBy(*EVENT_KEY, "outcome_type")
+    # one subtype is known if the smallest and the greatest are the same; API rows have none of their own
     subtype = F.when(F.col("outcome_subtype") != SUBTYPE_FILL, F.col("outcome_subtype"))
-    subtypes = exported.groupBy(*EVENT_KEY, F.col("outcome_type").alias("_type")).agg(F.min(subtype).alias("_low"), F.max(subtype).alias("_high"))
-    same_event = [served[c] == subtypes[c] for c in EVENT_KEY]
-    only = F.when(F.col("_low") == F.col("_high"), F.col("_low"))
-    completed = served.join(subtypes, [*same_event, served["outcome_type"].eqNullSafe(subtypes["_type"])], "left").select(
-        *[served[c] for c in served.columns], F.coalesce(only, F.lit(SUBTYPE_FILL)).alias("outcome_subtype")
+    known = rows.withColumn("_served", F.max("_api").over(event)).withColumns(
+        {"_low": F.min(subtype).over(outcome), "_high": F.max(subtype).over(outcome)}
+    )
+    only = F.coalesce(F.when(F.col("_low") == F.col("_high"), F.col("_low")), F.lit(SUBTYPE_FILL))
+    kept = known.where(F.col("_api") == F.col("_served")).select(
+        "_api", *ANIMAL_COLUMNS, "outcome_type", F.when(F.col("_api"), only).otherwise(F.col("outcome_subtype")).alias("outcome_subtype")
+    )
+    return kept.distinct().select(
+        F.when(F.col("_api"), "api").otherwise("exports").alias("source"), *columns,
+        F.monthname(F.to_date("timestmp")).alias("monthh"), F.year("timestmp").alias("yearr"),
     )
-    unserved = exported.join(served.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_anti")
-    return completed.select(*ROW_COLUMNS).unionByName(unserved.select(*ROW_COLUMNS))
 
 
 def load_combined_star(spark: SparkSession, records: DataFrame, snapshot: DataFrame, root: str) -> DataFrame:
@@ -63,8 +64,8 @@ def load_combined_star(spark: SparkSession, records: DataFrame, snapshot: DataFr
     facts, and the star becomes current only after its keys and references have been checked.
     """
     write_clean_outcomes(records, f"{root}/clean")
-    shared_dir(spark)
-    validated = validate_snapshot_rows(snapshot).checkpoint()
+    validate_snapshot_rows(snapshot).write.parquet(f"{root}/validated_snapshot")
+    validated = spark.read.parquet(f"{root}/validated_snapshot")
     rejected = read_rejected(spark, f"{root}/clean").withColumn("source", F.lit("exports"))
     rejected = rejected.unionByName(rejected_snapshot_rows(validated).withColumn("source", F.lit("api")), allowMissingColumns=True)
     rejected.write.parquet(f"{root}/quarantine")

@@ -4,8 +4,8 @@ from collections import Counter
 from datetime import date, datetime
 
 from shelterstar import entrypoints as ep
-from shelterstar.plans import combined_star, report_book, star_a
-from shelterstar.sources.tables import EXPORT_COLUMNS, RECORD_FIELDS
+from shelterstar.plans import combined_star, report_book, star_a, star_b
+from shelterstar.sources.tables import EXPORT_COLUMNS, RECORD_FIELDS, outcome_snapshots
 
 
 def _text(value):
@@ -66,3 +66,9 @@ def test_an_outcome_in_both_sources_counts_once(spark, tmp_path):
     }
     rejected = spark.read.parquet(f"{root}/quarantine").collect()
     assert {(r.source, r.animal_id, *r.reasons) for r in rejected} == {("exports", "A5", "datetime"), ("api", "A6", "datetime")}
+
+
+def test_rows_of_both_sources_are_exchanged_once(spark, odd):
+    served = star_b.validate_snapshot_rows(outcome_snapshots(spark, odd))
+    plan = combined_star.combine_sources(ep._clean(spark, odd), served)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
